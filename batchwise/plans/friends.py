@@ -58,3 +58,62 @@ def friend_hops_from(spark: SparkSession, tables_dir: str, source: str | None =
         first = friend_lists(spark, tables_dir).where("person IS NOT NULL").agg({"person": "min"}).first()
         source = first[0] if first else ""
     return graph.hops_from(spark, edges, source)
+
+
+# DuckDB statements stating what the friend queries return, over ``friend_lists``.
+EDGES_SQL = """
+edges AS (
+  SELECT DISTINCT person, friend FROM (SELECT person, unnest(friends) AS friend FROM friend_lists)
+  WHERE friend IS NOT NULL AND person IS NOT NULL),
+pairs AS (
+  SELECT x.person AS a, y.person AS b, x.friend
+  FROM edges x JOIN edges y ON x.friend = y.friend AND x.person < y.person)
+"""
+
+ADJACENCY_TO_EDGES_SQL = f"WITH {EDGES_SQL} SELECT person, friend FROM edges"
+
+SHARED_FRIEND_PAIRS_SQL = f"WITH {EDGES_SQL} SELECT a, b, friend FROM pairs"
+
+COMMON_FRIENDS_SQL = f"""WITH {EDGES_SQL}
+SELECT a, b, list(friend ORDER BY friend) AS friends FROM pairs GROUP BY a, b"""
+
+COMMON_FRIEND_COUNTS_SQL = f"WITH {EDGES_SQL} SELECT a, b, count(*) AS shared FROM pairs GROUP BY a, b"
+
+MUTUAL_FRIENDSHIPS_SQL = f"""WITH {EDGES_SQL}
+SELECT x.person AS a, x.friend AS b FROM edges x JOIN edges y ON x.person = y.friend AND x.friend = y.person
+WHERE x.person < x.friend"""
+
+ONE_WAY_FRIENDSHIPS_SQL = f"""WITH {EDGES_SQL}
+SELECT person, friend FROM edges x WHERE person <> friend
+AND NOT EXISTS (SELECT 1 FROM edges y WHERE y.person = x.friend AND y.friend = x.person)"""
+
+FRIEND_DEGREES_SQL = f"""WITH {EDGES_SQL},
+handles AS (SELECT person AS handle FROM friend_lists WHERE person IS NOT NULL
+            UNION SELECT friend FROM edges)
+SELECT h.handle,
+       (SELECT count(*) FROM edges e WHERE e.person = h.handle) AS listed,
+       (SELECT count(*) FROM edges e WHERE e.friend = h.handle) AS listed_by
+FROM handles h"""
+
+FRIEND_RECOMMENDATIONS_SQL = f"""WITH {EDGES_SQL},
+counts AS (SELECT a, b, count(*) AS shared FROM pairs GROUP BY a, b),
+both_ways AS (SELECT a AS person, b AS candidate, shared FROM counts
+              UNION ALL SELECT b, a, shared FROM counts),
+fresh AS (SELECT * FROM both_ways w WHERE NOT EXISTS (
+            SELECT 1 FROM edges e WHERE e.person = w.person AND e.friend = w.candidate))
+SELECT person, CAST(rank AS INTEGER) AS rank, candidate, shared FROM (
+  SELECT *, row_number() OVER (PARTITION BY person ORDER BY shared DESC, candidate) AS rank FROM fresh)
+WHERE rank <= 3"""
+
+FRIEND_COMPONENTS_SQL = f"""WITH RECURSIVE {EDGES_SQL},
+links AS (SELECT person AS u, friend AS v FROM edges UNION SELECT friend, person FROM edges),
+reach(h, r) AS (SELECT u, u FROM links UNION SELECT reach.h, links.v FROM reach JOIN links ON reach.r = links.u)
+SELECT h AS handle, min(r) AS component, count(*) AS size FROM reach GROUP BY h"""
+
+FRIEND_HOPS_FROM_SQL = f"""WITH RECURSIVE {EDGES_SQL},
+source AS (SELECT min(person) AS s FROM friend_lists WHERE person IS NOT NULL),
+bound AS (SELECT count(*) AS n FROM (SELECT person FROM edges UNION SELECT friend FROM edges)),
+walk(h, d) AS (SELECT s, 0 FROM source
+               UNION SELECT e.friend, walk.d + 1 FROM walk JOIN edges e ON e.person = walk.h
+               WHERE walk.d < (SELECT n FROM bound))
+SELECT h AS handle, CAST(min(d) AS INTEGER) AS hops FROM walk GROUP BY h"""

@@ -54,3 +54,62 @@ def enrich_orders_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 def orders_without_account(spark: SparkSession, tables_dir: str) -> DataFrame:
     return orders.orders_without_account(read_table(spark, tables_dir, "order_heads"),
                                          read_table(spark, tables_dir, "accounts"))
+
+
+def upsert_accounts(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Merge the ``accounts`` change log into a stored current-accounts table and return it.
+    Without ``table`` a fresh table under the session's shared folder is used."""
+    from batchwise.session import fresh_path
+
+    target = table or fresh_path(spark, "current-accounts")
+    return accounts.upsert_accounts(spark, read_table(spark, tables_dir, "accounts"), target)
+
+
+# DuckDB statements stating what the order queries return, over ``purchase_lines``,
+# ``order_heads`` and ``accounts``.
+TOP_LINES_PER_ORDER_SQL = """
+SELECT order_id, user_id, product, price, qty, CAST(price * qty AS DECIMAL(23,2)) AS amount
+FROM purchase_lines WHERE price IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY price * qty DESC, product ASC NULLS LAST,
+                           price, qty, user_id ASC NULLS LAST) <= 3"""
+
+CLUSTER_ORDER_LINES_SQL = """
+SELECT order_id, user_id, product, price, qty, CAST(price * qty AS DECIMAL(23,2)) AS amount
+FROM purchase_lines"""
+
+ORDER_TOTALS_SQL = """
+SELECT order_id, count(*) AS lines, CAST(sum(qty) AS BIGINT) AS units,
+       CAST(sum(price * qty) AS DECIMAL(33,2)) AS amount
+FROM purchase_lines GROUP BY order_id"""
+
+TOP_PRODUCTS_BY_REVENUE_SQL = """
+WITH revenue AS (
+  SELECT product, CAST(sum(price * qty) AS DECIMAL(33,2)) AS revenue, CAST(sum(qty) AS BIGINT) AS units
+  FROM purchase_lines WHERE product IS NOT NULL AND price IS NOT NULL GROUP BY product)
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC, product) AS INTEGER) AS rank, product, revenue, units
+FROM revenue ORDER BY revenue DESC, product LIMIT 10"""
+
+CURRENT_ACCOUNTS_SQL = """
+current_accounts AS (
+  SELECT user_id, name, age, friend, updated_at FROM accounts
+  QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY updated_at DESC, name DESC NULLS LAST,
+                             age DESC NULLS LAST, friend DESC NULLS LAST) = 1)
+"""
+
+UPSERT_ACCOUNTS_SQL = f"WITH {CURRENT_ACCOUNTS_SQL} SELECT * FROM current_accounts"
+
+USER_SPEND_SQL = f"""WITH {CURRENT_ACCOUNTS_SQL},
+spend AS (
+  SELECT user_id, count(DISTINCT order_id) AS orders, CAST(sum(price * qty) AS DECIMAL(33,2)) AS amount
+  FROM purchase_lines WHERE user_id IS NOT NULL GROUP BY user_id)
+SELECT s.user_id, c.name, s.orders, s.amount FROM spend s LEFT JOIN current_accounts c USING (user_id)"""
+
+ENRICH_ORDERS_SQL = f"""WITH {CURRENT_ACCOUNTS_SQL}
+SELECT o.order_id, o.user_id, c.name, c.age, c.friend
+FROM order_heads o JOIN current_accounts c ON o.user_id = c.user_id"""
+
+ORDERS_WITHOUT_ACCOUNT_SQL = """
+SELECT order_id, user_id, source_file,
+       CASE WHEN user_id IS NULL THEN 'no_user' ELSE 'unknown_user' END AS reason
+FROM order_heads o
+WHERE user_id IS NULL OR NOT EXISTS (SELECT 1 FROM accounts a WHERE a.user_id = o.user_id)"""

@@ -44,3 +44,35 @@ def top_pages_per_day(spark: SparkSession, tables_dir: str, n: int = 5) -> DataF
 def top_sites(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """(rank, site, n)."""
     return pages.top_sites(requested_pages(spark, tables_dir).select("page"), n)
+
+
+# DuckDB statements stating what the page queries return, over ``page_requests``.
+REQUEST_FIELDS_SQL = """
+cleaned AS (
+  SELECT ts, rtrim(CASE WHEN suffix(line, chr(13)) THEN line[1:length(line) - 1] ELSE line END, ' ') AS s
+  FROM page_requests),
+fields AS (
+  SELECT ts, CASE WHEN s = '' THEN [''] ELSE string_split(s, ' ') END AS f FROM cleaned),
+requests AS (SELECT f[1] AS day, f[2] AS page, ts FROM fields WHERE len(f) >= 2)
+"""
+
+LOAD_REQUEST_LOG_SQL = f"WITH {REQUEST_FIELDS_SQL} SELECT day, page, ts FROM requests"
+
+PAGE_VIEWS_SQL = f"WITH {REQUEST_FIELDS_SQL} SELECT page, count(*) AS n FROM requests GROUP BY page"
+
+RANK_PAGES_SQL = f"""WITH {REQUEST_FIELDS_SQL}
+SELECT page, count(*) AS n FROM requests GROUP BY page ORDER BY n DESC, page"""
+
+TOP_PAGES_SQL = f"""WITH {REQUEST_FIELDS_SQL}
+SELECT page, count(*) AS n FROM requests GROUP BY page ORDER BY n DESC, page LIMIT 5"""
+
+TOP_PAGES_PER_DAY_SQL = f"""WITH {REQUEST_FIELDS_SQL},
+counts AS (SELECT day, page, count(*) AS n FROM requests GROUP BY day, page)
+SELECT day, CAST(rank AS INTEGER) AS rank, page, n FROM (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY n DESC, page) AS rank FROM counts)
+WHERE rank <= 5"""
+
+TOP_SITES_SQL = f"""WITH {REQUEST_FIELDS_SQL},
+counts AS (SELECT split_part(page, '/', 1) AS site, count(*) AS n FROM requests GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, site) AS INTEGER) AS rank, site, n
+FROM counts ORDER BY n DESC, site LIMIT 5"""

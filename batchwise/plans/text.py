@@ -63,3 +63,45 @@ def search_documents(spark: SparkSession, tables_dir: str,
 def approx_distinct_words_per_doc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(doc, words): estimated vocabulary size per document."""
     return index.approx_distinct_words_per_doc(corpus(spark, tables_dir))
+
+
+# DuckDB statements stating what the text queries return, over the table ``corpus_lines``.
+# Tokens follow Java's split(" "): an empty line is one empty token, trailing spaces none.
+CORPUS_TOKENS_SQL = """
+cut AS (
+  SELECT doc, line_no,
+         CASE WHEN line = '' THEN ['']
+              WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[]
+              ELSE string_split(rtrim(line, ' '), ' ') END AS words
+  FROM corpus_lines),
+tokens AS (
+  SELECT doc, line_no, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS pos FROM cut)
+"""
+
+TOKENIZE_SQL = f"""WITH {CORPUS_TOKENS_SQL}
+SELECT doc, CAST(line_no AS INTEGER) AS line_no, CAST(pos AS INTEGER) AS pos, word FROM tokens"""
+
+WORD_COUNT_SQL = f"""WITH {CORPUS_TOKENS_SQL}
+SELECT word, count(*) AS n FROM tokens GROUP BY word"""
+
+SALTED_PARTIAL_COUNTS_SQL = f"""WITH {CORPUS_TOKENS_SQL}
+SELECT word, CAST(pos % 3 AS INTEGER) AS salt, count(*) AS n FROM tokens GROUP BY 1, 2"""
+
+TERM_FREQUENCY_SQL = f"""WITH {CORPUS_TOKENS_SQL}
+SELECT word, doc, count(*) AS n FROM tokens GROUP BY word, doc"""
+
+INVERTED_INDEX_SQL = f"""WITH {CORPUS_TOKENS_SQL},
+tf AS (SELECT word, doc, count(*) AS n FROM tokens GROUP BY word, doc)
+SELECT word, list({{'doc': doc, 'n': n}} ORDER BY doc) AS postings FROM tf GROUP BY word"""
+
+DOCUMENT_FREQUENCY_SQL = f"""WITH {CORPUS_TOKENS_SQL}
+SELECT word, count(DISTINCT doc) AS docs, count(*) AS n FROM tokens GROUP BY word"""
+
+TOP_WORDS_SQL = f"""WITH {CORPUS_TOKENS_SQL},
+wc AS (SELECT word, count(*) AS n FROM tokens GROUP BY word)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, word) AS INTEGER) AS rank, word, n
+FROM wc ORDER BY n DESC, word LIMIT 10"""
+
+SEARCH_DOCUMENTS_SQL = f"""WITH {CORPUS_TOKENS_SQL},
+hits AS (SELECT doc, word, count(*) AS n FROM tokens WHERE word IN ('lumo', 'vo') GROUP BY doc, word)
+SELECT doc, CAST(sum(n) AS BIGINT) AS hits FROM hits GROUP BY doc HAVING count(*) = 2"""

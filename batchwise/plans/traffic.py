@@ -66,3 +66,75 @@ def daily_traffic_per_phone(spark: SparkSession, tables_dir: str) -> DataFrame:
 def host_traffic_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(host, records, up, down, total)."""
     return traffic.host_traffic_totals(flow_log(spark, tables_dir))
+
+
+def load_traffic_log(spark: SparkSession, tables_dir: str, on_invalid: str = "quarantine") -> DataFrame:
+    """(file, line_no, phone, up, down, total) parsed from the raw ``flow_lines``; invalid
+    lines are set aside so the query completes on dirty input."""
+    rows, _ = traffic.parse_traffic_lines(read_table(spark, tables_dir, "flow_lines"), on_invalid)
+    return rows
+
+
+def dedupe_flow_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct ``flow_log`` row once."""
+    return traffic.dedupe_records(flow_log(spark, tables_dir))
+
+
+# DuckDB statements stating what the traffic queries return, over ``flow_log``,
+# ``flow_lines`` and ``region_prefixes``.
+PHONE_TOTALS_SQL = """
+totals AS (
+  SELECT phone, CAST(sum(up_bytes) AS BIGINT) AS up, CAST(sum(down_bytes) AS BIGINT) AS down,
+         CAST(sum(up_bytes) + sum(down_bytes) AS BIGINT) AS total
+  FROM flow_log GROUP BY phone),
+located AS (
+  SELECT t.*, CAST(coalesce(p.region_id, 9) AS INTEGER) AS region_id
+  FROM totals t LEFT JOIN region_prefixes p
+    ON length(t.phone) >= 3 AND substr(t.phone, 1, 3) = p.prefix)
+"""
+
+TRAFFIC_TOTALS_SQL = f"WITH {PHONE_TOTALS_SQL} SELECT phone, up, down, total FROM totals"
+
+ASSIGN_REGION_SQL = f"WITH {PHONE_TOTALS_SQL} SELECT phone, region_id FROM located"
+
+TRAFFIC_BY_REGION_SQL = f"WITH {PHONE_TOTALS_SQL} SELECT region_id, phone, up, down, total FROM located"
+
+RANK_SUBSCRIBERS_SQL = f"""WITH {PHONE_TOTALS_SQL}
+SELECT phone, up, down, total FROM totals ORDER BY total DESC, phone"""
+
+TOP_SUBSCRIBERS_PER_REGION_SQL = f"""WITH {PHONE_TOTALS_SQL}
+SELECT region_id, CAST(rank AS INTEGER) AS rank, phone, total FROM (
+  SELECT *, row_number() OVER (PARTITION BY region_id ORDER BY total DESC, phone) AS rank
+  FROM located) WHERE rank <= 3"""
+
+TRAFFIC_REGION_SUMMARY_SQL = f"""WITH {PHONE_TOTALS_SQL}
+SELECT region_id, count(*) AS phones, CAST(sum(up) AS BIGINT) AS up, CAST(sum(down) AS BIGINT) AS down,
+       CAST(sum(total) AS BIGINT) AS total
+FROM located GROUP BY region_id"""
+
+DAILY_TRAFFIC_PER_PHONE_SQL = """
+SELECT phone, CAST(to_timestamp(ts_ms / 1000) AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS records,
+       CAST(sum(up_bytes) AS BIGINT) AS up, CAST(sum(down_bytes) AS BIGINT) AS down,
+       CAST(sum(up_bytes) + sum(down_bytes) AS BIGINT) AS total
+FROM flow_log GROUP BY 1, 2"""
+
+HOST_TRAFFIC_TOTALS_SQL = """
+SELECT host, count(*) AS records, CAST(sum(up_bytes) AS BIGINT) AS up,
+       CAST(sum(down_bytes) AS BIGINT) AS down, CAST(sum(up_bytes) + sum(down_bytes) AS BIGINT) AS total
+FROM flow_log WHERE host IS NOT NULL AND host <> '' GROUP BY host"""
+
+DEDUPE_FLOW_LOG_SQL = "SELECT DISTINCT * FROM flow_log"
+
+LOAD_TRAFFIC_LOG_SQL = """
+WITH cleaned AS (
+  SELECT file, line_no,
+         string_split(rtrim(CASE WHEN suffix(line, chr(13)) THEN line[1:length(line) - 1] ELSE line END,
+                            chr(9)), chr(9)) AS f
+  FROM flow_lines),
+parsed AS (
+  SELECT file, line_no, f[2] AS phone,
+         CASE WHEN len(f) >= 9 AND regexp_full_match(f[-3], ' *-?[0-9]+ *') THEN TRY_CAST(trim(f[-3]) AS BIGINT) END AS up,
+         CASE WHEN len(f) >= 9 AND regexp_full_match(f[-2], ' *-?[0-9]+ *') THEN TRY_CAST(trim(f[-2]) AS BIGINT) END AS down
+  FROM cleaned)
+SELECT file, line_no, phone, up, down, up + down AS total FROM parsed
+WHERE up IS NOT NULL AND down IS NOT NULL"""
