@@ -1,0 +1,87 @@
+"""Frequent items in one bounded-memory pass: a mergeable Space-Saving summary per task.
+
+Each task keeps at most ``k = ceil(2 / support)`` counters (Metwally, Agrawal and El Abbadi,
+"Efficient Computation of Frequent and Top-k Elements in Data Streams", ICDT 2005). A counter
+never underestimates, and overestimates by at most the task's smallest counter, which is at
+most ``rows / k``. Merging adds the tasks' counters and, for a task that does not monitor an
+item, that task's smallest counter; the merged error is at most ``T / k <= support * T / 2``.
+
+Reporting items whose merged estimate reaches ``support * T`` therefore finds every item with a
+true count of at least ``support * T``, reports none below ``support * T / 2``, and each
+reported count lies between the true count and the true count plus ``support * T / 2``.
+"""
+
+from __future__ import annotations
+
+import heapq
+import math
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SUMMARY_SCHEMA = "item string, n long, floor long, rows long, meta boolean"
+
+
+def space_saving(capacity: int, column: str):
+    """A ``mapInPandas`` function running Space-Saving over one task's batches; it yields the
+    task's counters and one summary row (its smallest counter when full, and its row count).
+
+    The function is built inside this factory so that it is shipped to the executors by value
+    and needs nothing but pandas there.
+    """
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: dict[str, int] = {}
+        heap: list[tuple[int, str]] = []
+        rows = 0
+        for batch in batches:
+            values = batch[column]
+            rows += len(values)
+            for item, weight in values.value_counts(sort=False, dropna=True).items():
+                weight = int(weight)
+                if item in counts:
+                    counts[item] += weight
+                elif len(counts) < capacity:
+                    counts[item] = weight
+                else:
+                    while True:
+                        low, victim = heapq.heappop(heap)
+                        if counts.get(victim) == low:
+                            break
+                    del counts[victim]
+                    counts[item] = low + weight
+                heapq.heappush(heap, (counts[item], item))
+                if len(heap) > 4 * capacity:
+                    heap = [(c, i) for i, c in counts.items()]
+                    heapq.heapify(heap)
+        floor = min(counts.values()) if len(counts) >= capacity else 0
+        items = list(counts.items())
+        yield pd.DataFrame({
+            "item": [i for i, _ in items] + [None],
+            "n": [c for _, c in items] + [0],
+            "floor": [floor] * (len(items) + 1),
+            "rows": [0] * len(items) + [rows],
+            "meta": [False] * len(items) + [True],
+        })
+
+    return summarise
+
+
+def heavy_hitters(df: DataFrame, column: str, support: float = 0.001) -> DataFrame:
+    """(item, n): items whose estimated count reaches ``support`` times the row count.
+
+    One pass over ``df``: each task summarises its rows in a fixed number of counters; the
+    per-task summaries (at most ``k + 1`` rows each) are checkpointed and merged.
+    """
+    if not 0 < support < 1:
+        raise ValueError("support must lie between 0 and 1")
+    capacity = math.ceil(2 / support)
+    values = df.select(F.col(column).cast("string").alias(column)).where(F.col(column).isNotNull())
+    summaries = values.mapInPandas(space_saving(capacity, column), SUMMARY_SCHEMA).checkpoint()
+    totals = summaries.where("meta").agg(F.sum("floor").alias("floor"), F.sum("rows").alias("rows")).first()
+    floor_total, rows_total = int(totals["floor"] or 0), int(totals["rows"] or 0)
+    estimates = (summaries.where(~F.col("meta")).groupBy("item")
+                 .agg((F.sum(F.col("n") - F.col("floor")) + F.lit(floor_total)).cast("bigint").alias("n")))
+    return estimates.where(F.col("n") >= F.lit(support * rows_total)).select(
+        F.col("item").alias(column), "n")

@@ -76,3 +76,10 @@ TOP_SITES_SQL = f"""WITH {REQUEST_FIELDS_SQL},
 counts AS (SELECT split_part(page, '/', 1) AS site, count(*) AS n FROM requests GROUP BY 1)
 SELECT CAST(row_number() OVER (ORDER BY n DESC, site) AS INTEGER) AS rank, site, n
 FROM counts ORDER BY n DESC, site LIMIT 5"""
+
+
+def approx_top_pages(spark: SparkSession, tables_dir: str, support: float = 0.001) -> DataFrame:
+    """(page, n): heavily requested pages found with a bounded-memory summary per task."""
+    from batchwise.operators.sketches import heavy_hitters
+
+    return heavy_hitters(requested_pages(spark, tables_dir).select("page"), "page", support)

@@ -138,3 +138,11 @@ parsed AS (
   FROM cleaned)
 SELECT file, line_no, phone, up, down, up + down AS total FROM parsed
 WHERE up IS NOT NULL AND down IS NOT NULL"""
+
+
+def traffic_category_labeler(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``flow_log`` with empty or null categories filled from the labelled records, plus
+    category_source (given, host, site or unknown)."""
+    from batchwise.operators.labels import label_categories
+
+    return label_categories(flow_log(spark, tables_dir))
