@@ -98,8 +98,8 @@ def user_spend(lines: DataFrame, current: DataFrame) -> DataFrame:
     """
     per_order = (with_amount(lines.where(F.col("user_id").isNotNull()))
                  .groupBy("user_id", "order_id").agg(F.sum("amount").alias("amount")))
-    per_user = per_order.groupBy("user_id").agg(F.count(F.lit(1)).alias("orders"),
-                                                F.sum("amount").alias("amount"))
+    per_user = per_order.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("amount").cast("decimal(33,2)").alias("amount"))
     names = current.select("user_id", "name")
     return per_user.join(names, "user_id", "left").select("user_id", "name", "orders", "amount")
 
