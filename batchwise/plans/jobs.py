@@ -279,3 +279,22 @@ def common_friends_job(spark: SparkSession, tables_dir: str, out: str | None = N
     shared = friend_queries.common_friends(spark, tables_dir)
     sinks.write_lines(friends.friends_text_line(), out, df=shared)
     return shared
+
+
+# DuckDB statement for the rows of the traffic job in quarantine mode: valid raw lines, summed
+# per phone and placed in the home region.
+TRAFFIC_BY_REGION_JOB_SQL = """
+WITH cleaned AS (
+  SELECT string_split(rtrim(CASE WHEN suffix(line, chr(13)) THEN line[1:length(line) - 1] ELSE line END,
+                            chr(9)), chr(9)) AS f
+  FROM flow_lines),
+parsed AS (
+  SELECT f[2] AS phone,
+         CASE WHEN len(f) >= 9 AND regexp_full_match(f[-3], ' *-?[0-9]+ *') THEN TRY_CAST(trim(f[-3]) AS BIGINT) END AS up,
+         CASE WHEN len(f) >= 9 AND regexp_full_match(f[-2], ' *-?[0-9]+ *') THEN TRY_CAST(trim(f[-2]) AS BIGINT) END AS down
+  FROM cleaned),
+totals AS (
+  SELECT phone, CAST(sum(up) AS BIGINT) AS up, CAST(sum(down) AS BIGINT) AS down
+  FROM parsed WHERE up IS NOT NULL AND down IS NOT NULL GROUP BY phone)
+SELECT CAST(coalesce(p.region_id, 9) AS INTEGER) AS region_id, t.phone, t.up, t.down, t.up + t.down AS total
+FROM totals t LEFT JOIN region_prefixes p ON length(t.phone) >= 3 AND substr(t.phone, 1, 3) = p.prefix"""

@@ -47,3 +47,10 @@ def write_sharded(spark: SparkSession, tables_dir: str, out: str | None = None,
     sinks.write_sharded(text.word_count(spark, tables_dir), out, "word", shards,
                         line=key_value_line("word", "n"))
     return read_key_counts(spark, out).withColumnRenamed("key", "word")
+
+
+# DuckDB statements stating what the writer queries read back.
+WRITE_LABELLED_RECORDS_SQL = """
+SELECT format('phone={}, upFlow={}, downFlow={}, amountFlow={}', phone, up, down, up + down) AS line
+FROM (SELECT phone, CAST(sum(up_bytes) AS BIGINT) AS up, CAST(sum(down_bytes) AS BIGINT) AS down
+      FROM flow_log GROUP BY phone)"""
