@@ -140,3 +140,14 @@ def dedupe_records(records: DataFrame) -> DataFrame:
     """Each distinct row once; nulls compare equal. Copies collapse in the map-side partial
     aggregate, so a row repeated a million times costs one row per task in the shuffle."""
     return records.distinct()
+
+
+def late_arrival_report(records: DataFrame) -> DataFrame:
+    """(day, records, late_1h, late_1d, max_delay_ms) per UTC event day: how many records reached
+    the collector more than an hour, and more than a day, after their event time."""
+    delay = F.unix_millis(F.col("received_at")) - F.col("ts_ms")
+    return (records.groupBy(event_day().alias("day"))
+            .agg(F.count(F.lit(1)).alias("records"),
+                 F.count(F.when(delay > 3_600_000, True)).alias("late_1h"),
+                 F.count(F.when(delay > 86_400_000, True)).alias("late_1d"),
+                 F.max(delay).alias("max_delay_ms")))

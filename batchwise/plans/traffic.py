@@ -68,6 +68,11 @@ def host_traffic_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.host_traffic_totals(flow_log(spark, tables_dir))
 
 
+def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(day, records, late_1h, late_1d, max_delay_ms) per UTC event day."""
+    return traffic.late_arrival_report(flow_log(spark, tables_dir))
+
+
 def load_traffic_log(spark: SparkSession, tables_dir: str, on_invalid: str = "quarantine") -> DataFrame:
     """(file, line_no, phone, up, down, total) parsed from the raw ``flow_lines``; invalid
     lines are set aside so the query completes on dirty input."""
@@ -125,6 +130,13 @@ FROM flow_log WHERE host IS NOT NULL AND host <> '' GROUP BY host"""
 
 DEDUPE_FLOW_LOG_SQL = "SELECT DISTINCT * FROM flow_log"
 
+LATE_ARRIVAL_REPORT_SQL = """
+SELECT CAST(make_timestamp(ts_ms * 1000) AS DATE) AS day, count(*) AS records,
+       count(*) FILTER (WHERE epoch_us(received_at) // 1000 - ts_ms > 3600000) AS late_1h,
+       count(*) FILTER (WHERE epoch_us(received_at) // 1000 - ts_ms > 86400000) AS late_1d,
+       max(epoch_us(received_at) // 1000 - ts_ms) AS max_delay_ms
+FROM flow_log GROUP BY 1"""
+
 LOAD_TRAFFIC_LOG_SQL = """
 WITH cleaned AS (
   SELECT file, line_no,

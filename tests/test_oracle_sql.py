@@ -25,6 +25,7 @@ CASES = [
     (traffic.daily_traffic_per_phone, traffic.DAILY_TRAFFIC_PER_PHONE_SQL),
     (traffic.host_traffic_totals, traffic.HOST_TRAFFIC_TOTALS_SQL),
     (traffic.load_traffic_log, traffic.LOAD_TRAFFIC_LOG_SQL),
+    (traffic.late_arrival_report, traffic.LATE_ARRIVAL_REPORT_SQL),
     (traffic.dedupe_flow_log, traffic.DEDUPE_FLOW_LOG_SQL),
     (pages.load_request_log, pages.LOAD_REQUEST_LOG_SQL),
     (pages.page_views, pages.PAGE_VIEWS_SQL),
