@@ -57,6 +57,5 @@ def upsert_accounts(spark: SparkSession, changes: DataFrame, table: str) -> Data
         merged = stored.select(*ACCOUNT_COLUMNS).unionByName(merged)
     next_version = (versions[-1] + 1) if versions else 1
     target = f"{table.rstrip('/')}/version={next_version}"
-    (current_accounts(merged).select(*ACCOUNT_COLUMNS)
-     .repartition("user_id").write.mode("errorifexists").parquet(target))
+    current_accounts(merged).select(*ACCOUNT_COLUMNS).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)

@@ -6,8 +6,9 @@ aggregate-and-join steps, so no node's neighbourhood is ever collected in one pl
 number of rounds grows with log(n) rather than with the graph's diameter. The final stars are
 centred on the smallest handle of each component.
 
-Each round's pairs are written with ``checkpoint()`` into the session's checkpoint folder, which
-cuts the lineage and lets a lost executor resume from the last finished round.
+Each round's pairs are written as a Parquet table into the session's shared folder and read
+back, which cuts the lineage and lets a lost executor resume from the last finished round; the
+round tables are removed once the next round has been written.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchwise.session import shared_root
+from batchwise.sources.filesystem import delete, materialize
 
 MAX_ROUNDS = 200
 
@@ -38,11 +40,15 @@ def _small_star(pairs: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(pairs: DataFrame) -> bool:
-    children = pairs.select(F.col("x").alias("y")).distinct()
-    chained = pairs.join(children, "y", "left_semi").limit(1).count()
-    if chained:
-        return False
-    return pairs.groupBy("x").count().where(F.col("count") > 1).limit(1).count() == 0
+    """True when every node has at most one parent and no parent has a parent itself: one
+    aggregate over (node, parents, is_parent), stopped at the first offending node."""
+    roles = (pairs.select(F.col("x").alias("node"), F.lit(1).alias("parents"), F.lit(False).alias("is_parent"))
+             .unionByName(pairs.select(F.col("y").alias("node"), F.lit(0).alias("parents"),
+                                       F.lit(True).alias("is_parent"))))
+    offending = (roles.groupBy("node").agg(F.sum("parents").alias("parents"),
+                                           F.max("is_parent").alias("is_parent"))
+                 .where((F.col("parents") > 1) | ((F.col("parents") == 1) & F.col("is_parent"))))
+    return offending.limit(1).count() == 0
 
 
 def connected_components(spark: SparkSession, edges: DataFrame, src: str = "person",
@@ -55,11 +61,13 @@ def connected_components(spark: SparkSession, edges: DataFrame, src: str = "pers
     shared_root(spark)
     handles = (edges.select(F.col(src).alias("handle"))
                .unionByName(edges.select(F.col(dst).alias("handle"))).distinct())
-    pairs = (edges.where(F.col(src) != F.col(dst))
-             .select(F.least(src, dst).alias("y"), F.greatest(src, dst).alias("x"))
-             .distinct().select("x", "y")).checkpoint()
+    pairs, path = materialize(edges.where(F.col(src) != F.col(dst))
+                              .select(F.greatest(src, dst).alias("x"), F.least(src, dst).alias("y"))
+                              .distinct(), "components")
     for _ in range(MAX_ROUNDS):
-        pairs = _small_star(_large_star(pairs)).checkpoint()
+        pairs, next_path = materialize(_small_star(_large_star(pairs)), "components")
+        delete(spark, path)
+        path = next_path
         if _is_star_forest(pairs):
             break
     else:
@@ -75,19 +83,23 @@ def hops_from(spark: SparkSession, edges: DataFrame, source: str, src: str = "pe
               dst: str = "friend") -> DataFrame:
     """(handle, hops): breadth-first distances along directed edges from ``source``.
 
-    One join per level; the frontier and the visited set are checkpointed each level so the
-    plan stays short however deep the search goes. An unknown source gives only its own row.
+    One join per level. Each level's newly reached handles are written as a table in the shared
+    folder, so the plan stays short however deep the search goes; the visited set is the union
+    of those level tables. An unknown source gives only its own row.
     """
     shared_root(spark)
-    links = edges.select(F.col(src).alias("handle"), F.col(dst).alias("next")).checkpoint()
+    links, _ = materialize(edges.select(F.col(src).alias("handle"), F.col(dst).alias("next")), "hops-links")
     visited = spark.createDataFrame([(source, 0)], "handle string, hops int")
     frontier = visited.select("handle")
     level = 0
     while True:
         level += 1
-        reached = (frontier.join(links, "handle").select(F.col("next").alias("handle")).distinct()
-                   .join(visited.select("handle"), "handle", "left_anti")).checkpoint()
+        reached, _ = materialize(
+            frontier.join(links, "handle").select(F.col("next").alias("handle")).distinct()
+            .join(visited.select("handle"), "handle", "left_anti"), "hops-level")
         if reached.isEmpty():
             return visited
-        visited = visited.unionByName(reached.withColumn("hops", F.lit(level))).checkpoint()
+        visited = visited.unionByName(reached.withColumn("hops", F.lit(level)))
+        if level % 8 == 0:
+            visited, _ = materialize(visited, "hops-visited")
         frontier = reached

@@ -27,3 +27,21 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file at ``path``."""
     fs, hpath = _fs(spark, path)
     fs.create(hpath, False).close()
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a folder this library wrote earlier in the same run (iteration scratch)."""
+    fs, hpath = _fs(spark, path)
+    fs.delete(hpath, True)
+
+
+def materialize(df, label: str):
+    """Write ``df`` as Parquet to a fresh folder under the session's shared folder and return
+    (the table read back, its path). Unlike ``checkpoint()`` the plan runs once, and the
+    written table cuts the lineage, so a lost executor never replays earlier iterations."""
+    from batchwise.session import fresh_path
+
+    spark = df.sparkSession
+    path = fresh_path(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path), path

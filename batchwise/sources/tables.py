@@ -12,13 +12,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     scan through Catalyst, so callers simply select what they need."""
     return spark.read.parquet(table_path(tables_dir, name))
 
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over at least ``min_partitions`` partitions when the scan produced
-    fewer, e.g. one large row group feeding a CPU-heavy step. Large inputs made of many files
-    already scan in parallel and are returned unchanged."""
-    if not min_partitions:
-        return df
-    if df.rdd.getNumPartitions() >= min_partitions:
-        return df
-    return df.repartition(min_partitions)
