@@ -20,12 +20,13 @@ def parse_request_lines(requests: DataFrame, on_invalid: str = "skip",
     """
     if on_invalid not in ("skip", "fail", "quarantine"):
         raise ValueError("on_invalid must be 'skip', 'fail' or 'quarantine'")
-    fields = request_fields("line")
     carried = [c for c in keep if c in requests.columns]
-    parsed = requests.select(
-        "line", *carried,
-        F.try_element_at(fields, F.lit(1)).alias("day"),
-        F.when(F.size(fields) >= 2, F.try_element_at(fields, F.lit(2))).alias("page"))
+    cut = requests.select("line", *carried, request_fields("line").alias("f"))
+    # The one-element inline keeps the cut fields computed once per line: filters on day and
+    # page cannot be pushed below a generator and re-inline the split into the filter.
+    parsed = cut.select("line", *carried, F.inline(F.array(F.struct(
+        F.try_element_at("f", F.lit(1)).alias("day"),
+        F.when(F.size("f") >= 2, F.try_element_at("f", F.lit(2))).alias("page")))))
     valid = F.col("page").isNotNull()
     if on_invalid == "fail":
         kept = parsed.where(F.when(valid, F.lit(True)).otherwise(

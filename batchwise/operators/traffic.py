@@ -27,12 +27,15 @@ def parse_traffic_lines(lines: DataFrame, on_invalid: str = "fail") -> tuple[Dat
     """
     if on_invalid not in ("fail", "quarantine"):
         raise ValueError("on_invalid must be 'fail' or 'quarantine'")
-    fields = tab_fields("line")
-    parsed = lines.select(
-        "file", F.col("line_no").cast("bigint").alias("line_no"), "line",
-        F.when(F.size(fields) >= 9, F.try_element_at(fields, F.lit(2))).alias("phone"),
-        F.when(F.size(fields) >= 9, integer_field(F.try_element_at(fields, F.lit(-3)))).alias("up"),
-        F.when(F.size(fields) >= 9, integer_field(F.try_element_at(fields, F.lit(-2)))).alias("down"))
+    cut = lines.select("file", F.col("line_no").cast("bigint").alias("line_no"), "line",
+                       tab_fields("line").alias("f"))
+    enough = F.size("f") >= 9
+    # The one-element inline keeps the cut fields computed once per line: filters on the parsed
+    # values cannot be pushed below a generator and re-inline the split into the filter.
+    parsed = cut.select("file", "line_no", "line", F.inline(F.array(F.struct(
+        F.when(enough, F.try_element_at("f", F.lit(2))).alias("phone"),
+        F.when(enough, integer_field(F.try_element_at("f", F.lit(-3)))).alias("up"),
+        F.when(enough, integer_field(F.try_element_at("f", F.lit(-2)))).alias("down")))))
     valid = F.col("up").isNotNull() & F.col("down").isNotNull()
     if on_invalid == "fail":
         kept = parsed.where(F.when(valid, F.lit(True)).otherwise(F.raise_error(F.concat(
