@@ -56,10 +56,11 @@ def integer_field(field) -> Column:
 
 
 def split_last(value, sep: str) -> tuple[Column, Column]:
-    """(head, tail) of ``value`` around the last occurrence of ``sep``; both null without it."""
+    """(head, tail) of ``value`` around the last occurrence of ``sep``; both null without it.
+
+    ``substring_index`` with a negative count scans for the last separator without a regex."""
     value = _col(value)
-    pattern = r"(?s)^(.*)\Q" + sep + r"\E(.*)\z"
-    found = value.rlike(pattern)
-    head = F.when(found, F.regexp_extract(value, pattern, 1))
-    tail = F.when(found, F.regexp_extract(value, pattern, 2))
-    return head, tail
+    found = F.locate(sep, value) > 0
+    tail = F.substring_index(value, sep, -1)
+    head = value.substr(F.lit(1), F.length(value) - F.length(tail) - F.lit(len(sep)))
+    return F.when(found, head), F.when(found, tail)
