@@ -115,3 +115,16 @@ def test_dedupe_keeps_rows_differing_in_any_column(spark):
     df = spark.createDataFrame([(1, None), (1, None), (1, "x"), (2, None)], "a int, b string")
     assert sorted(traffic.dedupe_records(df).collect(), key=str) == sorted(
         spark.createDataFrame([(1, None), (1, "x"), (2, None)], "a int, b string").collect(), key=str)
+
+
+def test_category_labeler_beats_majority_guess(spark, sf001):
+    from batchwise.operators.labels import holdout_accuracy, label_categories
+
+    records = queries.flow_log(spark, sf001)
+    model, majority = holdout_accuracy(records)
+    assert model > majority
+    filled = label_categories(records)
+    assert filled.count() == records.count()
+    given = filled.where("category_source = 'given'").count()
+    assert given == records.where("category IS NOT NULL AND trim(category) <> ''").count()
+    assert filled.where("category_source IN ('host', 'site') AND category IS NULL").count() == 0
