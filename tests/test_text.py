@@ -22,7 +22,7 @@ LINES = [
 
 
 def java_split(line: str) -> list[str]:
-    """Reference behaviour of Java's String.split(" ")."""
+    """What Java's String.split(" ") returns for a line."""
     if line == "":
         return [""]
     parts = line.split(" ")
