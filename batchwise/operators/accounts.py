@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from batchwise.sources import filesystem
+
 ACCOUNT_COLUMNS = ("user_id", "name", "age", "friend", "updated_at")
 
 
@@ -22,18 +24,9 @@ def current_accounts(accounts: DataFrame) -> DataFrame:
 
 
 def _versions(spark: SparkSession, table: str) -> list[int]:
-    try:
-        files = spark.read.parquet(table).inputFiles()
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return []
-        raise
-    versions = set()
-    for path in files:
-        for part in path.split("/"):
-            if part.startswith("version="):
-                versions.add(int(part.split("=", 1)[1]))
-    return sorted(versions)
+    """Version numbers stored under ``table``, from its ``version=N`` folder names."""
+    names = filesystem.list_dirs(spark, table)
+    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("version="))
 
 
 def read_current_table(spark: SparkSession, table: str) -> DataFrame | None:

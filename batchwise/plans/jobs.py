@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from batchwise.functions.records import key_value_line
+from batchwise.functions.records import key_value_line, labelled_line
 from batchwise.functions.text import split_last
 from batchwise.operators import friends, index, orders, pages, traffic, words
 from batchwise.operators.ranking import check_positive
@@ -232,7 +232,7 @@ def order_top_lines_job(spark: SparkSession, tables_dir: str, out: str | None =
     """Each order's ``n`` largest lines as labelled records in ``shards`` order-keyed files."""
     out = _out(spark, out, "order-top-lines")
     best = orders.top_lines_per_order(order_queries.purchase_lines(spark, tables_dir), n)
-    sinks.write_labelled_records(best.repartition(shards, "order_id"), out, "order_lines")
+    sinks.write_sharded(best, out, "order_id", shards, line=labelled_line("order_lines"))
     return best
 
 
@@ -251,6 +251,7 @@ def order_grouped_top_lines_job(spark: SparkSession, tables_dir: str, out: str |
     firsts = (clustered.withColumn("_rank", F.row_number().over(window))
               .where(F.col("_rank") <= n).select(*orders.LINE_COLUMNS))
     sinks.write_labelled_records(firsts, out, "order_lines")
+    sinks.fill_missing_shards(spark, out, shards)
     return firsts
 
 

@@ -54,7 +54,12 @@ def write_sharded(df: DataFrame, path: str, key: str, shards: int = 3,
     laid_out = (df.repartition(shards, key).sortWithinPartitions(key)
                 .select(rendered.alias("value")))
     laid_out.write.mode(save_mode(replace)).option("lineSep", "\n").text(path)
-    spark = df.sparkSession
+    fill_missing_shards(df.sparkSession, path, shards)
+
+
+def fill_missing_shards(spark: SparkSession, path: str, shards: int) -> None:
+    """Add an empty part file for every shard number below ``shards`` that received no rows,
+    so a sharded output always holds exactly ``shards`` files."""
     present = {int(m.group(1)) for m in map(_PART.match, filesystem.list_files(spark, path)) if m}
     for shard in range(shards):
         if shard not in present:

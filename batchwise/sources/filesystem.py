@@ -23,6 +23,14 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(st.getPath().getName()) for st in fs.listStatus(hpath) if st.isFile())
 
 
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path``, sorted; empty when ``path`` is missing."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(str(st.getPath().getName()) for st in fs.listStatus(hpath) if st.isDirectory())
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file at ``path``."""
     fs, hpath = _fs(spark, path)

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from batchwise.operators import pages, traffic, words
 from batchwise.operators.orders import enrich_orders
+from batchwise.sources.filesystem import materialize
 from batchwise.streaming.sinks import keyed_batches
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -104,10 +105,14 @@ def region_traffic_windows(records: DataFrame, prefixes: DataFrame, table: str,
 
 def enrich_order_stream(orders: DataFrame, current: DataFrame, table: str, unmatched_table: str,
                         checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Join arriving orders to the current accounts (a static table read once); matched rows
-    go to ``table``, orders without a user or account to ``unmatched_table``. Both outputs are
-    written per micro-batch id, so a replayed batch overwrites its own earlier attempt."""
-    accounts = current.select("user_id", "name", "age", "friend")
+    """Join arriving orders to the current accounts; matched rows go to ``table``, orders without
+    a user or account to ``unmatched_table``. Both outputs are written per micro-batch id, so a
+    replayed batch overwrites its own earlier attempt.
+
+    The accounts are read once: they are written as a table in the shared folder before the
+    stream starts, and every micro-batch joins against that table.
+    """
+    accounts, _ = materialize(current.select("user_id", "name", "age", "friend"), "stream-accounts")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         heads = batch.select("order_id", "user_id", "source_file")

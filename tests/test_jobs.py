@@ -114,7 +114,7 @@ def test_order_jobs_write_two_order_keyed_shards(spark, sf0001, scratch, job):
     out = f"{scratch}/orders"
     rows = job(spark, sf0001, out)
     shards = read_parts(out)
-    assert len(shards) <= 2
+    assert len(shards) == 2
     owner = {}
     for index, lines in enumerate(shards):
         for line in lines:
