@@ -114,7 +114,7 @@ def index_build_job(spark: SparkSession, tables_dir: str, out: str | None = None
     out = _out(spark, out, "index")
     postings = index.load_postings(read_key_counts(spark, term_counts_path), separator=TERM_SEPARATOR)
     built = index.inverted_index(postings)
-    sinks.write_lines(index.postings_line("->"), out, df=built)
+    sinks.write_lines(built, out, index.postings_line("->"))
     return built
 
 
@@ -139,7 +139,7 @@ def index_build_seqfile_job(spark: SparkSession, tables_dir: str, out: str | Non
     postings = index.load_postings(sequence.read_sequence_file(spark, term_counts_path),
                                    separator=TERM_SEPARATOR)
     built = index.inverted_index(postings)
-    sinks.write_lines(index.postings_line("-->"), out, df=built)
+    sinks.write_lines(built, out, index.postings_line("-->"))
     return built
 
 
@@ -199,7 +199,7 @@ def top_pages_job(spark: SparkSession, tables_dir: str, out: str | None = None,
     check_positive(n)
     out = _out(spark, out, "top-pages")
     best = pages.top_pages(pages.page_views(_request_pages(spark, tables_dir, on_invalid, rejects_out)), n)
-    sinks.write_lines(key_value_line("page", "n"), out, df=best.coalesce(1))
+    sinks.write_lines(best.coalesce(1), out, key_value_line("page", "n"))
     return read_key_counts(spark, out).withColumnRenamed("key", "page")
 
 
@@ -269,7 +269,7 @@ def friend_pairs_job(spark: SparkSession, tables_dir: str, out: str | None = Non
     """For each listed friend, every pair of people who both list it, as ``a-b<TAB>friend``."""
     out = _out(spark, out, "friend-pairs")
     pairs = friend_queries.shared_friend_pairs(spark, tables_dir)
-    sinks.write_lines(friends.pair_text_line(), out, df=pairs)
+    sinks.write_lines(pairs, out, friends.pair_text_line())
     return pairs
 
 
@@ -278,7 +278,7 @@ def common_friends_job(spark: SparkSession, tables_dir: str, out: str | None = N
     as ``a-b<TAB>f1,f2,...`` lines."""
     out = _out(spark, out, "common-friends")
     shared = friend_queries.common_friends(spark, tables_dir)
-    sinks.write_lines(friends.friends_text_line(), out, df=shared)
+    sinks.write_lines(shared, out, friends.friends_text_line())
     return shared
 
 

@@ -21,24 +21,22 @@ def save_mode(replace: bool) -> str:
     return "overwrite" if replace else "errorifexists"
 
 
-def write_lines(lines: DataFrame | Column, path: str, replace: bool = False,
-                df: DataFrame | None = None) -> None:
-    """Write one text line per row. ``lines`` is a one-column DataFrame, or a Column of ``df``."""
-    frame = df.select(lines.alias("value")) if df is not None else lines
-    frame.write.mode(save_mode(replace)).option("lineSep", "\n").text(path)
+def write_lines(df: DataFrame, path: str, line: Column, replace: bool = False) -> None:
+    """Write one text line per row of ``df``, rendered by the string column ``line``."""
+    df.select(line.alias("value")).write.mode(save_mode(replace)).option("lineSep", "\n").text(path)
 
 
 def write_key_values(df: DataFrame, path: str, key: str, value: str | None = None,
                      replace: bool = False) -> None:
     """``key<TAB>value`` lines, the key alone when the value is null; keys are written as
     stored, with no quoting, escaping or trimming."""
-    write_lines(key_value_line(key, value), path, replace, df=df)
+    write_lines(df, path, key_value_line(key, value), replace)
 
 
 def write_labelled_records(df: DataFrame, path: str, layout: str,
                            columns: dict[str, str] | None = None, replace: bool = False) -> None:
     """One ``label=value, ...`` line per row in one of the report layouts."""
-    write_lines(labelled_line(layout, columns), path, replace, df=df)
+    write_lines(df, path, labelled_line(layout, columns), replace)
 
 
 _PART = re.compile(r"^part-(\d+)")
@@ -82,8 +80,3 @@ def write_by_region(df: DataFrame, path: str, region: str = "region_id", order:
     else:
         laid_out.write.mode(save_mode(replace)).partitionBy(region).parquet(path)
 
-
-def read_text_shards(spark: SparkSession, path: str) -> DataFrame:
-    """(file, line) of every shard under ``path``; file is the part file's base name."""
-    return (spark.read.option("lineSep", "\n").text(path)
-            .select(F.col("_metadata.file_name").alias("file"), F.col("value").alias("line")))

@@ -153,5 +153,5 @@ def test_replace_output(spark, scratch):
 
 def test_text_writer_keeps_keys_verbatim(spark, scratch):
     df = spark.createDataFrame([(" lead", 1), ("trail ", 2)], "key string, n long")
-    sinks.write_lines(F.concat_ws("|", "key", "n"), f"{scratch}/raw", df=df)
+    sinks.write_lines(df, f"{scratch}/raw", F.concat_ws("|", "key", "n"))
     assert sorted(r.line for r in readers.read_lines(spark, f"{scratch}/raw").collect()) == [" lead|1", "trail |2"]
