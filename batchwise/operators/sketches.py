@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from batchwise.sources.filesystem import materialize
+
 SUMMARY_SCHEMA = "item string, n long, floor long, rows long, meta boolean"
 
 
@@ -72,13 +74,15 @@ def heavy_hitters(df: DataFrame, column: str, support: float = 0.001) -> DataFra
     """(item, n): items whose estimated count reaches ``support`` times the row count.
 
     One pass over ``df``: each task summarises its rows in a fixed number of counters; the
-    per-task summaries (at most ``k + 1`` rows each) are checkpointed and merged.
+    per-task summaries (at most ``k + 1`` rows each) are written once to the shared folder and
+    merged from there.
     """
     if not 0 < support < 1:
         raise ValueError("support must lie between 0 and 1")
     capacity = math.ceil(2 / support)
     values = df.select(F.col(column).cast("string").alias(column)).where(F.col(column).isNotNull())
-    summaries = values.mapInPandas(space_saving(capacity, column), SUMMARY_SCHEMA).checkpoint()
+    summaries, _ = materialize(values.mapInPandas(space_saving(capacity, column), SUMMARY_SCHEMA),
+                               "frequent-items")
     totals = summaries.where("meta").agg(F.sum("floor").alias("floor"), F.sum("rows").alias("rows")).first()
     floor_total, rows_total = int(totals["floor"] or 0), int(totals["rows"] or 0)
     estimates = (summaries.where(~F.col("meta")).groupBy("item")
