@@ -39,19 +39,19 @@ def build_session(app_name: str = "batchwise", master: str | None = None,
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder for work files: ``spark.checkpoint.dir``.
 
-    When it is unset on a local master, a fresh local folder is created and registered as the
-    checkpoint folder. On a cluster an unset value is an error, because a machine-local folder
-    is not visible to executors.
+    When that setting is unset, the context's checkpoint folder is used if one was set. Failing
+    both, a local master gets a fresh local folder registered as its checkpoint folder; on a
+    cluster this is an error, because a machine-local folder is not visible to executors.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        root = tempfile.mkdtemp(prefix="batchwise-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="batchwise-"))
+        root = context.getCheckpointDir()
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root.rstrip("/") + "/rdd")
     return root.rstrip("/")
 
 
