@@ -5,8 +5,12 @@ list, or a null element, gives none. Names are compared exactly and byte-wise.
 
 Pairs of people sharing a friend come from a self-join of the edges on ``friend`` with
 ``a < b``. A friend listed by d people yields d(d-1)/2 pairs; that is the answer, so there is
-no cap. The join is a plain equi-join, which adaptive execution splits when one friend (a shared
-celebrity handle) dominates, instead of building the pairs inside one array.
+no cap. The input of such a join is small even when its output is huge, so size-based skew
+handling does not see it: a celebrity handle listed by a million people would make one task emit
+half a trillion pairs. Friends listed by more than ``block`` people are therefore spread over a
+grid of s x s cells (s = ceil(d / block)): each person gets a cell by hash, each side is
+replicated over the other side's cells, and every pair is produced exactly once, in the cell
+(cell of a, cell of b). Friends listed by fewer people keep one cell, which is the plain join.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchwise.operators.ranking import check_positive, top_n_per_group
+from batchwise.sources.filesystem import materialize
 
 
 def adjacency_to_edges(lists: DataFrame, person: str = "person", friends: str = "friends") -> DataFrame:
@@ -23,11 +28,32 @@ def adjacency_to_edges(lists: DataFrame, person: str = "person", friends: str =
             .where(F.col("friend").isNotNull() & F.col("person").isNotNull()).distinct())
 
 
-def shared_friend_pairs(edges: DataFrame) -> DataFrame:
-    """(a, b, friend): every unordered pair a < b of people who both list ``friend``."""
-    left = edges.select(F.col("person").alias("a"), F.col("friend"))
-    right = edges.select(F.col("person").alias("b"), F.col("friend"))
-    return left.join(right, "friend").where(F.col("a") < F.col("b")).select("a", "b", "friend")
+PAIR_BLOCK = 4096
+
+
+def shared_friend_pairs(edges: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
+    """(a, b, friend): every unordered pair a < b of people who both list ``friend``.
+
+    A friend listed by more than ``block`` people is split into cells so that no join key
+    yields more than about ``block`` x ``block`` pairs. The table of such friends is an aggregate
+    whose size adaptive execution measures before choosing how to join it. The edges with their
+    cell counts are written once to the shared folder, so both sides of the self-join read that
+    table instead of recomputing the distinct edges.
+    """
+    check_positive(block, "block")
+    hot = (edges.groupBy("friend").agg(F.count(F.lit(1)).alias("d")).where(F.col("d") > block)
+           .select("friend", F.ceil(F.col("d") / F.lit(block)).cast("int").alias("cells")))
+    keyed, _ = materialize(edges.join(hot, "friend", "left")
+                           .select("person", "friend", F.coalesce(F.col("cells"), F.lit(1)).alias("cells")),
+                           "pair-edges")
+    own_cell = F.pmod(F.xxhash64("person"), F.col("cells")).cast("int")
+    every_cell = F.explode(F.sequence(F.lit(0), F.col("cells") - 1))
+    left = keyed.select(F.col("person").alias("a"), "friend", own_cell.alias("cell_a"),
+                        every_cell.alias("cell_b"))
+    right = keyed.select(F.col("person").alias("b"), "friend", every_cell.alias("cell_a"),
+                         own_cell.alias("cell_b"))
+    return (left.join(right, ["friend", "cell_a", "cell_b"]).where(F.col("a") < F.col("b"))
+            .select("a", "b", "friend"))
 
 
 def common_friends(pairs: DataFrame) -> DataFrame:

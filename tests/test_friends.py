@@ -125,3 +125,19 @@ def test_hops_match_breadth_first_search(spark):
     got = {r.handle: r.hops for r in graph.hops_from(spark, edges, source).collect()}
     assert got == dist
     assert {r.handle: r.hops for r in graph.hops_from(spark, edges, "nobody").collect()} == {"nobody": 0}
+
+
+def test_hot_friends_are_split_into_cells_without_losing_or_doubling_pairs(spark):
+    rng = random.Random(5)
+    people = [f"p{i:03d}" for i in range(120)]
+    rows = [(p, ["celeb", "star"] + [rng.choice(people) for _ in range(3)]) for p in people]
+    rows += [("q", ["celeb", "celeb"]), ("r", ["star"])]
+    edges = friends.adjacency_to_edges(lists_df(spark, rows))
+    listed = {}
+    for p, f in edge_set(rows):
+        listed.setdefault(f, set()).add(p)
+    expect = {(a, b, f) for f, ps in listed.items() for a, b in combinations(sorted(ps), 2)}
+    for block in (1, 7, 50, 10_000):
+        got = [tuple(r) for r in friends.shared_friend_pairs(edges, block).collect()]
+        assert len(got) == len(set(got))
+        assert set(got) == expect
