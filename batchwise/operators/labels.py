@@ -68,6 +68,18 @@ def label_categories(records: DataFrame) -> DataFrame:
     return apply_categories(records, host_model, site_model)
 
 
+def category_traffic_per_day(labelled: DataFrame) -> DataFrame:
+    """(day, category, records, up, down, total) per UTC event day and filled category; records
+    whose category stayed unknown are grouped under a null category."""
+    from batchwise.operators.traffic import event_day
+
+    return (labelled.groupBy(event_day().alias("day"), "category")
+            .agg(F.count(F.lit(1)).alias("records"),
+                 F.sum(F.col("up_bytes").cast("bigint")).alias("up"),
+                 F.sum(F.col("down_bytes").cast("bigint")).alias("down"))
+            .withColumn("total", F.col("up") + F.col("down")))
+
+
 def holdout_accuracy(records: DataFrame, test_share: int = 5) -> tuple[float, float]:
     """(model accuracy, majority-class accuracy) on held-out labelled records.
 

@@ -158,3 +158,10 @@ def traffic_category_labeler(spark: SparkSession, tables_dir: str) -> DataFrame:
     from batchwise.operators.labels import label_categories
 
     return label_categories(flow_log(spark, tables_dir))
+
+
+def traffic_by_category_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(day, category, records, up, down, total) after empty categories have been filled."""
+    from batchwise.operators.labels import category_traffic_per_day, label_categories
+
+    return category_traffic_per_day(label_categories(flow_log(spark, tables_dir)))

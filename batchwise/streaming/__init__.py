@@ -1,0 +1 @@
+"""Structured Streaming jobs with checkpointed progress and exactly-once sinks."""

@@ -128,3 +128,11 @@ def test_category_labeler_beats_majority_guess(spark, sf001):
     given = filled.where("category_source = 'given'").count()
     assert given == records.where("category IS NOT NULL AND trim(category) <> ''").count()
     assert filled.where("category_source IN ('host', 'site') AND category IS NULL").count() == 0
+
+
+def test_category_traffic_adds_up_to_the_log(spark, sf001):
+    per_day = queries.traffic_by_category_per_day(spark, sf001)
+    got = per_day.agg(F.sum("records"), F.sum("up"), F.sum("down")).first()
+    want = queries.flow_log(spark, sf001).agg(F.count(F.lit(1)), F.sum("up_bytes"), F.sum("down_bytes")).first()
+    assert tuple(got) == tuple(want)
+    assert per_day.count() == per_day.select("day", "category").distinct().count()
