@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from batchwise.functions.text import split_last
 from batchwise.operators.words import tokenize
 
-POSTING_TYPE = "array<struct<doc:string,n:bigint>>"
 
 
 def term_frequency(lines: DataFrame, doc_col: str = "doc", line_col: str = "line") -> DataFrame:
@@ -28,8 +27,8 @@ def term_frequency(lines: DataFrame, doc_col: str = "doc", line_col: str = "line
 def inverted_index(term_counts: DataFrame) -> DataFrame:
     """(word, postings): postings is an array of (doc, n) sorted by doc in byte order."""
     return (term_counts.groupBy("word")
-            .agg(F.sort_array(F.collect_list(F.struct(F.col("doc"), F.col("n").cast("bigint"))))
-                 .cast(POSTING_TYPE).alias("postings")))
+            .agg(F.sort_array(F.collect_list(F.struct(F.col("doc"), F.col("n").cast("bigint").alias("n"))))
+                 .alias("postings")))
 
 
 def postings_line(arrow: str = "->"):

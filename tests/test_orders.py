@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 from decimal import Decimal
 
 import pytest
@@ -97,9 +100,10 @@ def test_merge_join_plan_streams_orders(spark):
     t = dt.datetime(2026, 1, 1)
     users = spark.createDataFrame([(1, "ada", 30, "lin", t)], ACCOUNTS)
     heads = spark.createDataFrame([(10, 1, "f")], "order_id long, user_id long, source_file string")
-    plan = orders.enrich_orders(heads, accounts.current_accounts(users), merge=True)._jdf \
-        .queryExecution().executedPlan().toString()
-    assert "SortMergeJoin" in plan
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        orders.enrich_orders(heads, accounts.current_accounts(users), merge=True).explain()
+    assert "SortMergeJoin" in out.getvalue()
 
 
 def test_upsert_is_idempotent_and_order_free(spark, scratch):

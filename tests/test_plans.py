@@ -3,17 +3,20 @@ row-at-a-time Python runs in the table queries."""
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import pytest
 
 from batchwise.plans import friends, orders, pages, text, traffic
 
 
 def plan_of(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
-def optimized_of(df) -> str:
-    return df._jdf.queryExecution().optimizedPlan().toString()
+    """The physical plan text that ``explain`` prints."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()
 
 
 @pytest.mark.parametrize("query", [
@@ -31,8 +34,7 @@ def test_counts_aggregate_before_the_shuffle(spark, sf001):
 
 
 def test_top_n_per_group_limits_before_the_shuffle(spark, sf001):
-    assert "WindowGroupLimit" in optimized_of(orders.top_lines_per_order(spark, sf001)) or \
-        "WindowGroupLimit" in plan_of(orders.top_lines_per_order(spark, sf001))
+    assert "WindowGroupLimit" in plan_of(orders.top_lines_per_order(spark, sf001))
     assert "WindowGroupLimit" in plan_of(traffic.top_subscribers_per_region(spark, sf001))
 
 
@@ -46,8 +48,7 @@ def test_region_lookup_is_broadcast(spark, sf001):
 
 def test_scan_reads_only_needed_columns(spark, sf001):
     plan = plan_of(traffic.traffic_totals(spark, sf001))
-    scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
-    assert "ReadSchema: struct<phone:string,up_bytes:bigint,down_bytes:bigint>" in scan
+    assert "ReadSchema: struct<phone:string,up_bytes:bigint,down_bytes:bigint>" in plan
 
 
 def test_host_filter_reaches_the_scan(spark, sf001):
