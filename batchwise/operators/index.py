@@ -16,7 +16,6 @@ from batchwise.functions.text import split_last
 from batchwise.operators.words import tokenize
 
 
-
 def term_frequency(lines: DataFrame, doc_col: str = "doc", line_col: str = "line") -> DataFrame:
     """(word, doc, n): occurrences of each word in each document."""
     tokens = tokenize(lines.withColumnRenamed(doc_col, "doc") if doc_col != "doc" else lines,
