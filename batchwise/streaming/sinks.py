@@ -1,10 +1,15 @@
-"""Idempotent micro-batch sinks for keyed running results.
+"""Idempotent micro-batch sinks for keyed running results, with compaction.
 
 A streaming aggregate in ``update`` mode emits, per micro-batch, the keys whose values changed
 with their full running values (Spark keeps the running state in its checkpointed state store).
-``keyed_batches`` writes each micro-batch to its own ``batch_id=N`` folder, overwriting that
-folder if the batch is replayed after a failure, so a restart never duplicates rows.
+``keyed_batches`` writes each micro-batch to its own ``deltas/batch_id=N`` folder, overwriting
+that folder if the batch is replayed after a failure, so a restart never duplicates rows.
+
 ``read_current`` turns the folders into the current table: the latest value of each key.
+``compact`` writes that table as a new ``snapshots/upto=N`` folder; later reads start from the
+newest snapshot and only look at the delta folders written after it (partition pruning skips
+the rest), so the cost of a read stays bounded however long the stream runs. Nothing is
+overwritten or removed, so a compaction can run while the stream keeps writing.
 """
 
 from __future__ import annotations
@@ -14,18 +19,63 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from batchwise.sources import filesystem
+
 
 def keyed_batches(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing micro-batch ``N`` to ``path/batch_id=N``."""
+    """A ``foreachBatch`` function writing micro-batch ``N`` to ``path/deltas/batch_id=N``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/deltas/batch_id={batch_id}")
     return write
 
 
-def read_current(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """The latest row of each key over all written micro-batches."""
-    stored = spark.read.parquet(path)
+def _latest_snapshot(spark: SparkSession, path: str) -> int | None:
+    names = filesystem.list_dirs(spark, f"{path.rstrip('/')}/snapshots")
+    done = [int(n.split("=", 1)[1]) for n in names if n.startswith("upto=")]
+    return max(done) if done else None
+
+
+def _batch_ids(spark: SparkSession, root: str) -> list[int]:
+    names = filesystem.list_dirs(spark, f"{root}/deltas")
+    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("batch_id="))
+
+
+def _merged(spark: SparkSession, root: str, keys: Sequence[str], upto: int | None) -> DataFrame:
+    """Latest row per key from the newest snapshot and the deltas after it, up to ``upto``."""
+    since = _latest_snapshot(spark, root)
+    parts = []
+    if _batch_ids(spark, root):
+        deltas = spark.read.parquet(f"{root}/deltas")
+        if since is not None:
+            deltas = deltas.where(F.col("batch_id") > since)
+        if upto is not None:
+            deltas = deltas.where(F.col("batch_id") <= upto)
+        parts.append(deltas)
+    if since is not None:
+        snapshot = spark.read.parquet(f"{root}/snapshots/upto={since}")
+        parts.append(snapshot.withColumn("batch_id", F.lit(since).cast("long")))
+    if not parts:
+        raise FileNotFoundError(f"no micro-batch has been written under {root}")
+    stored = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     values = [c for c in stored.columns if c not in keys and c != "batch_id"]
     latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("v")
     return stored.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
+
+def read_current(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    """The latest row of each key: the newest snapshot, updated by the later micro-batches."""
+    return _merged(spark, path.rstrip("/"), keys, None)
+
+
+def compact(spark: SparkSession, path: str, keys: Sequence[str]) -> str:
+    """Write the current table as ``snapshots/upto=N``, N the last micro-batch it includes, and
+    return that folder. Micro-batches written meanwhile stay in their delta folders; with no new
+    micro-batch since the last compaction, the existing snapshot is returned."""
+    root = path.rstrip("/")
+    batches = _batch_ids(spark, root)
+    if not batches:
+        raise FileNotFoundError(f"no micro-batch has been written under {root}")
+    target = f"{root}/snapshots/upto={batches[-1]}"
+    if not filesystem.exists(spark, target):
+        _merged(spark, root, keys, batches[-1]).write.mode("errorifexists").parquet(target)
+    return target

@@ -76,3 +76,30 @@ def test_region_windows_split_late_rows(spark, scratch):
     assert got == [(0, 0, 3, 30, 3, 33), (1, 0, 1, 5, 5, 10), (9, 10, 1, 1, 1, 2)]
     late = spark.read.parquet(f"{scratch}/late").where(F.col("phone") != "closing")
     assert [r.phone for r in late.collect()] == ["136b"]
+
+
+def test_compaction_keeps_the_current_table(spark, scratch):
+    from batchwise.streaming.sinks import compact
+
+    table, checkpoint = f"{scratch}/totals", f"{scratch}/ckpt"
+
+    def start(stream):
+        return jobs.traffic_totals(stream, table, checkpoint)
+
+    run_in_pieces(spark, scratch, FLOW, PIECES[:2], start)
+    before = sorted(map(tuple, read_current(spark, table, ["phone"]).collect()))
+    first = compact(spark, table, ["phone"])
+    assert sorted(map(tuple, read_current(spark, table, ["phone"]).collect())) == before
+    later = [[flow_row(80, "135a", 1, 1)], PIECES[2]]
+    for number, rows in enumerate(later, start=2):
+        spark.createDataFrame(rows, FLOW).coalesce(1).write.parquet(f"{scratch}/in/chunk-{number:03d}")
+        stream = spark.readStream.schema(FLOW).parquet(f"{scratch}/in/chunk-*")
+        query = start(stream)
+        query.awaitTermination()
+        if number == 2:
+            second = compact(spark, table, ["phone"])
+            assert second != first
+            assert compact(spark, table, ["phone"]) == second
+    batch = spark.createDataFrame([r for p in PIECES for r in p] + later[0], FLOW)
+    got = read_current(spark, table, ["phone"]).select("phone", "up", "down", "total")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, traffic.traffic_totals(batch).collect()))
