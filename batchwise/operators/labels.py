@@ -3,8 +3,9 @@
 The model is a pair of lookup tables learnt with two aggregates: the most frequent category of
 each host (lower-cased, path removed) and of each site (the host's last two labels). A record
 without a category takes its host's category, else its site's, else stays unknown. Learning
-and applying are joins and aggregates, so they scale with the number of hosts, and the lookup
-tables are broadcast only when their row count has been checked.
+and applying are joins and aggregates, so they scale with the number of hosts. The lookup tables
+are aggregates, so adaptive execution measures their real size before it picks a broadcast or a
+sort-merge join; counting them up front would cost a second pass over the records.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from batchwise.operators.ranking import broadcast_if_small, top_n_per_group
+from batchwise.operators.ranking import top_n_per_group
 
 
 def host_key(host: str = "host") -> Column:
@@ -49,8 +50,8 @@ def apply_categories(records: DataFrame, host_model: DataFrame, site_model: Data
     """``records`` with category filled where empty or null, and category_source telling where
     it came from: ``given``, ``host``, ``site`` or ``unknown``."""
     keyed = records.withColumn("host_key", host_key()).withColumn("site_key", site_key())
-    joined = (keyed.join(broadcast_if_small(host_model), "host_key", "left")
-              .join(broadcast_if_small(site_model), "site_key", "left"))
+    joined = (keyed.join(host_model, "host_key", "left")
+              .join(site_model, "site_key", "left"))
     given = is_labelled()
     source = (F.when(given, F.lit("given"))
               .when(F.col("host_key_category").isNotNull(), F.lit("host"))
@@ -93,8 +94,8 @@ def holdout_accuracy(records: DataFrame, test_share: int = 5) -> tuple[float, fl
     test = labelled.where(F.col("_fold") == 0).drop("_fold")
     host_model, site_model = learn_categories(train)
     guesses = (test.withColumn("host_key", host_key()).withColumn("site_key", site_key())
-               .join(broadcast_if_small(host_model), "host_key", "left")
-               .join(broadcast_if_small(site_model), "site_key", "left")
+               .join(host_model, "host_key", "left")
+               .join(site_model, "site_key", "left")
                .select(F.col("category").alias("truth"),
                        F.coalesce("host_key_category", "site_key_category").alias("guess")))
     common = (train.groupBy("category").count()
