@@ -35,14 +35,19 @@ def shared_friend_pairs(edges: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
     """(a, b, friend): every unordered pair a < b of people who both list ``friend``.
 
     A friend listed by more than ``block`` people is split into cells so that no join key
-    yields more than about ``block`` x ``block`` pairs. The table of such friends is an aggregate
-    whose size adaptive execution measures before choosing how to join it. The edges with their
-    cell counts are written once to the shared folder, so both sides of the self-join read that
-    table instead of recomputing the distinct edges.
+    yields more than about ``block`` x ``block`` pairs. Whether any friend is that popular is
+    checked first with one aggregate that stops at the first hit; without one, the plain
+    self-join already respects the bound. With one, the edges and their cell counts are written
+    once to the shared folder, so both sides of the self-join read that table instead of
+    recomputing the distinct edges, and the table of hot friends is sized by adaptive execution.
     """
     check_positive(block, "block")
     hot = (edges.groupBy("friend").agg(F.count(F.lit(1)).alias("d")).where(F.col("d") > block)
            .select("friend", F.ceil(F.col("d") / F.lit(block)).cast("int").alias("cells")))
+    if hot.isEmpty():
+        left = edges.select(F.col("person").alias("a"), "friend")
+        right = edges.select(F.col("person").alias("b"), "friend")
+        return left.join(right, "friend").where(F.col("a") < F.col("b")).select("a", "b", "friend")
     keyed, _ = materialize(edges.join(hot, "friend", "left")
                            .select("person", "friend", F.coalesce(F.col("cells"), F.lit(1)).alias("cells")),
                            "pair-edges")
