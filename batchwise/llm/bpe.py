@@ -8,12 +8,14 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchwise.llm.pretokens import cut_texts
+from batchwise.llm.texts import lists, map_texts
 
-CACHED_PIECES = 500_000
+CACHED_PIECES = 300_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -94,25 +96,28 @@ def _vocabulary(path: str) -> list[bytes]:
     return tokens
 
 
-def encode_column(ranks_path: str, text: str = "text") -> Column:
-    """Struct (ids, ends): token ids of the whole text, and the byte offset at which each token ends.
+def encode_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
+    """(doc_id, ids, ends, decoded) for every row of ``docs`` (doc_id, text).
 
-    A null or empty text has no tokens. Strings that look like control tokens are plain text.
-    ``ranks_path`` must exist on every executor.
+    ids are the tokens of the whole text, ends the byte offsets at which each of them ends, and decoded
+    the bytes that the ids stand for, put together again from the vocabulary. A null or empty text has no
+    tokens. Strings that look like control tokens are plain text. ``ranks_path`` must exist on every executor.
     """
 
-    def encode(texts: pd.Series) -> pd.DataFrame:
-        encoder = _encoder(ranks_path)
-        widths = np.array([len(t) for t in _vocabulary(ranks_path)], np.int64)
-        ids = []
-        for pieces in cut_texts([t or "" for t in texts]):
+    def encode(texts: list[str]) -> list[pa.Array]:
+        encoder, vocabulary = _encoder(ranks_path), _vocabulary(ranks_path)
+        ids, ends, decoded = [], [], []
+        for pieces in cut_texts(texts):
             own: list[int] = []
             for tokens in map(encoder.__getitem__, pieces):
                 own += tokens
+            parts = [vocabulary[i] for i in own]
             ids.append(np.array(own, np.int32))
-        return pd.DataFrame({"ids": ids, "ends": [np.cumsum(widths[i]) for i in ids]})
+            ends.append(np.cumsum(np.fromiter(map(len, parts), np.int32, len(parts)), dtype=np.int32))
+            decoded.append(b"".join(parts))
+        return [lists(ids), lists(ends), pa.array(decoded, pa.binary())]
 
-    return F.pandas_udf(encode, "ids array<int>, ends array<bigint>")(F.col(text))
+    return map_texts(docs, "ids array<int>, ends array<int>, decoded binary", encode)
 
 
 def decode_column(ranks_path: str, ids: Column) -> Column:
@@ -123,8 +128,3 @@ def decode_column(ranks_path: str, ids: Column) -> Column:
         return pd.Series([None if row is None else b"".join(map(tokens.__getitem__, row.tolist())) for row in rows])
 
     return F.pandas_udf(decode, "binary")(ids)
-
-
-def encode_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """(doc_id, ids, ends) for every row of ``docs``."""
-    return docs.select("doc_id", encode_column(ranks_path).alias("tokens")).select("doc_id", "tokens.*")

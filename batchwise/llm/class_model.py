@@ -15,11 +15,11 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from batchwise.llm.texts import counted, map_texts
 from batchwise.llm.vocabulary import count_pieces, most_frequent
 from batchwise.sources.filesystem import materialize
 
@@ -168,23 +168,21 @@ def score_texts(docs: DataFrame, model: ClassModel, counts: DataFrame) -> DataFr
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def run(texts: pd.Series) -> pd.DataFrame:
-        m, rows = shared.value, []
-        for words in words_of([t or "" for t in texts]):
+    def run(texts: list[str]) -> list[pa.Array]:
+        m, numbers, rare = shared.value, [], []
+        start = m.classes[m.symbols.of([END])]
+        for words in words_of(texts):
             own = m.classes[m.symbols.of(words)]
-            before = np.concatenate([m.classes[m.symbols.of([END])], own[:-1]])
-            seen = [m.counts.get(w, 0) for w in words]
-            known = np.array(seen, float)
-            rare = Counter(w for w, n in zip(words, seen) if not n)
-            rows.append((len(words), int((known > 0).sum()), float(np.log10(known[known > 0] + 0.5).sum()),
-                         float((m.transitions[before, own] - m.sizes[own]).sum()),
-                         [{"piece": w, "times": n} for w, n in rare.items()]))
-        return pd.DataFrame(rows, columns=["n_tokens", "known", "words", "classes", "rare"])
-
-    found = F.pandas_udf(run, "n_tokens bigint, known bigint, words double, classes double, "
-                              "rare array<struct<piece binary, times int>>")("text")
-    rows, _ = materialize(docs.select("doc_id", found.alias("found"))
-                          .select(F.monotonically_increasing_id().alias("row"), "doc_id", "found.*"), "scored-rows")
+            before = np.concatenate([start, own[:-1]])
+            seen = np.array([m.counts.get(w, 0) for w in words], float)
+            rare.append(Counter(words[i] for i in np.flatnonzero(seen == 0)))
+            numbers.append((len(words), int((seen > 0).sum()), float(np.log10(seen[seen > 0] + 0.5).sum()),
+                            float((m.transitions[before, own] - m.sizes[own]).sum())))
+        return [*map(pa.array, zip(*numbers)), counted(rare, pa.binary())]
+
+    rows, _ = materialize(map_texts(docs, "n_tokens bigint, known bigint, words double, classes double, "
+                                          "rare array<struct<piece:binary,times:int>>", run)
+                          .withColumn("row", F.monotonically_increasing_id()), "scored-rows")
     times, n = F.col("times"), F.coalesce("n", F.lit(0))
     rare = (rows.select("row", F.inline("rare")).join(counts, "piece", "left").groupBy("row")
             .agg(F.sum(F.when(n > 0, times).otherwise(0)).alias("more_known"), F.sum(times * F.log10(n + 0.5)).alias("more")))

@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from batchwise.llm.texts import lists, map_texts
 from batchwise.llm.tiles import each_tile, in_tiles, shared_tiles
 from batchwise.operators.graph import connected_components
 from batchwise.sources.filesystem import materialize
@@ -35,7 +36,7 @@ class WordHashes(dict):
     """Word to a 64-bit hash, remembered for the most recent words."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= 500_000:
+        if len(self) >= 300_000:
             self.clear()
         self[word] = value = xxhash.xxh3_64_intdigest(word)
         return value
@@ -80,16 +81,15 @@ def _meeting_keys(own: np.ndarray) -> np.ndarray:
 def sketch_documents(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, digest, bitmap, keys) for every row; the last three are null for empty sets."""
 
-    def sketch(texts: pd.Series) -> pd.DataFrame:
+    def sketch(texts: list[str]) -> list[pa.Array]:
         rows = []
-        for text in texts:
-            own = shingles(text)
+        for own in map(shingles, texts):
             rows.append((len(own), xxhash.xxh3_128_digest(own), parity_bitmap(own).tobytes(), _meeting_keys(own))
                         if len(own) else (0, None, None, None))
-        return pd.DataFrame(rows, columns=["n_shingles", "digest", "bitmap", "keys"])
+        return [pa.array(column, kind) for column, kind in zip(
+            zip(*rows), (pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64())))]
 
-    made = F.pandas_udf(sketch, "n_shingles bigint, digest binary, bitmap binary, keys array<bigint>")("text")
-    return docs.select("doc_id", made.alias("made")).select("doc_id", "made.*")
+    return map_texts(docs, "n_shingles bigint, digest binary, bitmap binary, keys array<bigint>", sketch)
 
 
 def _distances(one: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -184,10 +184,10 @@ def near_duplicates(docs: DataFrame, *, percent: int = 75, tile_rows: int = 20_0
 
     first, _ = materialize(_pairs(tiles.withColumn("grp", F.lit(0).cast("long")), percent, True), "pairs")
     wanted = first.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    own = F.pandas_udf(lambda texts: pd.Series([shingles(t).view(np.int64) for t in texts]), "array<bigint>")
-    sets, _ = materialize(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
-                          .select(F.col("doc_id").alias("id"), F.sort_array(own("text")).alias("own"))
-                          .where(F.size("own") > 0), "shingles")
+    sets, _ = materialize(map_texts(
+        docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), "own array<bigint>",
+        lambda texts: [lists([np.sort(shingles(t).view(np.int64)) for t in texts])])
+        .withColumnRenamed("doc_id", "id").where(F.size("own") > 0), "shingles")
     links, _ = materialize(_confirmed(first, sets, percent), "links")
     groups = connected_components(spark, links, "a", "b").select(F.col("handle").alias("id"), F.col("component").alias("grp"))
     labelled = tiles.join(groups, "id", "left").withColumn("grp", F.coalesce("grp", "id"))

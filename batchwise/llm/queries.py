@@ -45,7 +45,7 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     tokens = bpe.encode_texts(read_table(spark, tables_dir, "documents"), path)
     return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                          F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
-                         F.sha2(bpe.decode_column(path, F.col("ids")), 256).alias("decoded_sha256"))
+                         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

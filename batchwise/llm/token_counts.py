@@ -13,11 +13,13 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from batchwise.llm.pretokens import cut_texts
+from batchwise.llm.texts import counted, map_texts
 from batchwise.llm.vocabulary import count_pieces, most_frequent
 from batchwise.sources.filesystem import materialize
 
@@ -69,23 +71,16 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, *, limit: int = 1024, fre
     common = docs.sparkSession.sparkContext.broadcast(
         {r["piece"]: r["tokens"] for r in most_frequent(lengths, frequent).select("piece", "tokens").toLocalIterator()})
 
-    def look_up(texts: pd.Series) -> pd.DataFrame:
-        known, rows = common.value, []
-        for pieces in cut([t or "" for t in texts]):
-            total, rare = 0, []
-            for piece, n in Counter(pieces).items():
-                tokens = known.get(piece)
-                if tokens is None:
-                    rare.append({"piece": piece, "times": n})
-                else:
-                    total += tokens * n
-            rows.append((total, rare))
-        return pd.DataFrame(rows, columns=["common", "rare"])
-
-    found = F.pandas_udf(look_up, "common bigint, rare array<struct<piece string, times int>>")("text")
-    rows, _ = materialize(docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-                                      found.alias("found"))
-                          .select(F.monotonically_increasing_id().alias("row"), "doc_id", "n_bytes", "found.*"), "token-rows")
+    def look_up(texts: list[str]) -> list[pa.Array]:
+        known, totals, rare = common.value, [], []
+        for pieces in cut(texts):
+            own = Counter(pieces)
+            totals.append(sum(known.get(piece, 0) * n for piece, n in own.items()))
+            rare.append({piece: n for piece, n in own.items() if piece not in known})
+        return [pa.array([len(t.encode()) for t in texts], pa.int64()), pa.array(totals, pa.int64()), counted(rare, pa.string())]
+
+    rows, _ = materialize(map_texts(docs, "n_bytes bigint, common bigint, rare array<struct<piece:string,times:int>>", look_up)
+                          .withColumn("row", F.monotonically_increasing_id()), "token-rows")
     rare = (rows.select("row", F.inline("rare")).join(lengths.select("piece", "tokens"), "piece")
             .groupBy("row").agg(F.sum(F.col("times") * F.col("tokens")).alias("more")))
     total = F.col("common") + F.coalesce("more", F.lit(0))

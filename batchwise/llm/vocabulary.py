@@ -14,10 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from batchwise.llm.texts import ROWS
+
 Cut = Callable[[list[str]], Iterable[list]]
 
 
-def count_pieces(docs: DataFrame, cut: Cut, kind: str = "string", at_once: int = 400_000) -> DataFrame:
+def count_pieces(docs: DataFrame, cut: Cut, kind: str = "string", at_once: int = 300_000) -> DataFrame:
     """(piece, n): how often each piece occurs in the ``text`` of all rows.
 
     ``cut`` gives the pieces of each text, as ``kind`` values. Tasks count on their own first and
@@ -28,8 +30,9 @@ def count_pieces(docs: DataFrame, cut: Cut, kind: str = "string", at_once: int =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter = Counter()
         for batch in batches:
-            for pieces in cut([t or "" for t in batch.column(0).to_pylist()]):
-                seen.update(pieces)
+            for start in range(0, batch.num_rows, ROWS):
+                for pieces in cut([t or "" for t in batch.column(0).slice(start, ROWS).to_pylist()]):
+                    seen.update(pieces)
                 if len(seen) >= at_once:
                     yield table(seen)
                     seen = Counter()
