@@ -7,8 +7,9 @@ shingle flips one bit: the bits in which two bitmaps differ can't outnumber the
 sets differ, which bounds their overlap from above. Only pairs that pass are checked exactly, by
 intersecting sorted arrays of shingles.
 
-The first round checks the most promising partner of every document. That connects large groups of near
-copies with one pair each. The second round checks all remaining pairs between different groups.
+Two rounds check the most promising partner that a document has outside its own group, and join the
+groups that are linked. Large groups of near copies grow together this way with few pairs for each
+document. A last round then checks all remaining pairs between different groups.
 """
 
 from __future__ import annotations
@@ -64,9 +65,9 @@ def shingles(text: str | None) -> np.ndarray:
 
 
 def parity_bitmap(own: np.ndarray) -> np.ndarray:
-    """A bitmap in which every shingle flips one bit, with 1.5 to 3 bits per shingle, 64 at least."""
+    """A bitmap in which every shingle flips one bit, with 3 to 6 bits per shingle, 64 at least."""
     bits = 64
-    while bits * 2 < 3 * len(own):
+    while bits < 3 * len(own):
         bits *= 2
     odd = np.bincount((own & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.uint64)
@@ -103,7 +104,7 @@ def _distances(one: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 
 def _candidates(tile: pa.Table, percent: int, one_each: bool) -> Iterator[tuple[int, int]]:
-    """Pairs of ids in a tile that the bound lets pass: the best for each row, or all between groups.
+    """Pairs of ids in a tile, from different groups, that the bound lets pass: the best for each row, or all.
 
     The rows are in the order of their sizes.
     """
@@ -123,11 +124,9 @@ def _candidates(tile: pa.Table, percent: int, one_each: bool) -> Iterator[tuple[
             apart = _distances(maps[i], block[first - begins[n]:last - begins[n]])
             # overlap >= p/100 of the union  <=>  (100 + p) * differing shingles <= (100 - p) * both sizes
             passed = (100 + percent) * apart <= (100 - percent) * (sizes[first:last] + sizes[i])
-            passed &= ids[first:last] != ids[i]
+            passed &= groups[first:last] != groups[i]
             if across:
                 passed &= parts[first:last] != parts[i]
-            if not one_each:
-                passed &= groups[first:last] != groups[i]
             found = np.flatnonzero(passed)
             if one_each and len(found):
                 at = found[np.argmin(apart[found])]
@@ -165,6 +164,20 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(F.pandas_udf(similar, "boolean")("one", "other")).select("a", "b")
 
 
+def _shingle_sets(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(id, own): the sorted shingles of every document in ``pairs``. The pairs of the first round hold all
+    documents that have a partner at all."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    own = map_texts(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), "own array<bigint>",
+                    lambda texts: [lists([np.sort(shingles(t).view(np.int64)) for t in texts])])
+    return materialize(own.withColumnRenamed("doc_id", "id").where(F.size("own") > 0), "shingles")[0]
+
+
+def _groups(links: DataFrame) -> DataFrame:
+    return connected_components(links.sparkSession, links, "a", "b").select(
+        F.col("handle").alias("id"), F.col("component").alias("grp"))
+
+
 def near_duplicates(docs: DataFrame, *, percent: int = 75, tile_rows: int = 20_000) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``docs`` (doc_id, text).
 
@@ -173,7 +186,6 @@ def near_duplicates(docs: DataFrame, *, percent: int = 75, tile_rows: int = 20_0
     as one. Empty sets link with nothing. Rows without a doc_id take the component of their equals, or
     null; rows that repeat a doc_id with other texts are linked through it.
     """
-    spark = docs.sparkSession
     rows, _ = materialize(sketch_documents(docs.select("doc_id", "text")), "sketches")
     equal = rows.where("digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("id"), *(
         F.first(c).alias(c) for c in ("n_shingles", "bitmap", "keys")))
@@ -182,18 +194,14 @@ def near_duplicates(docs: DataFrame, *, percent: int = 75, tile_rows: int = 20_0
     tiles, _ = materialize(shared_tiles(known.select(F.explode("keys").alias("key"), "id"), tile_rows), "tiles")
     tiles = tiles.join(known.select("id", "size", "bitmap"), "id")
 
-    first, _ = materialize(_pairs(tiles.withColumn("grp", F.lit(0).cast("long")), percent, True), "pairs")
-    wanted = first.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets, _ = materialize(map_texts(
-        docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), "own array<bigint>",
-        lambda texts: [lists([np.sort(shingles(t).view(np.int64)) for t in texts])])
-        .withColumnRenamed("doc_id", "id").where(F.size("own") > 0), "shingles")
-    links, _ = materialize(_confirmed(first, sets, percent), "links")
-    groups = connected_components(spark, links, "a", "b").select(F.col("handle").alias("id"), F.col("component").alias("grp"))
-    labelled = tiles.join(groups, "id", "left").withColumn("grp", F.coalesce("grp", "id"))
-    more, _ = materialize(_confirmed(_pairs(labelled, percent, False), sets, percent), "links")
-    groups = connected_components(spark, links.unionByName(more), "a", "b").select(
-        F.col("handle").alias("id"), F.col("component").alias("grp"))
+    links, sets, groups = None, None, known.select("id", F.col("id").alias("grp"))
+    for one_each in (True, True, False):
+        labelled = tiles.join(groups, "id", "left").withColumn("grp", F.coalesce("grp", "id"))
+        pairs, _ = materialize(_pairs(labelled, percent, one_each), "pairs")
+        sets = sets or _shingle_sets(docs, pairs)
+        found, _ = materialize(_confirmed(pairs, sets, percent), "links")
+        links = links.unionByName(found) if links else found
+        groups = _groups(links)
     members = equal.select("digest", "id").join(groups, "id", "left").select("digest", F.coalesce("grp", "id").alias("grp"))
     return rows.select("doc_id", "n_shingles", "digest").join(members, "digest", "left").select(
         "doc_id", "n_shingles", F.coalesce("grp", "doc_id").alias("component_id"))
