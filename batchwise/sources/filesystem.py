@@ -31,6 +31,11 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(st.getPath().getName()) for st in fs.listStatus(hpath) if st.isDirectory())
 
 
+def is_finished(spark: SparkSession, path: str) -> bool:
+    """Whether the job that wrote the folder ``path`` came to its end."""
+    return exists(spark, f"{path}/_SUCCESS")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file at ``path``."""
     fs, hpath = _fs(spark, path)

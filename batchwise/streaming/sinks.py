@@ -29,9 +29,11 @@ def keyed_batches(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def _latest_snapshot(spark: SparkSession, path: str) -> int | None:
-    names = filesystem.list_dirs(spark, f"{path.rstrip('/')}/snapshots")
-    done = [int(n.split("=", 1)[1]) for n in names if n.startswith("upto=")]
+def _latest_snapshot(spark: SparkSession, path: str) -> tuple[int, str] | None:
+    """(last micro-batch, folder) of the newest snapshot that was written to the end."""
+    root = f"{path.rstrip('/')}/snapshots"
+    done = [(int(n.split("=", 1)[1].split("-")[0]), f"{root}/{n}") for n in filesystem.list_dirs(spark, root)
+            if n.startswith("upto=") and filesystem.is_finished(spark, f"{root}/{n}")]
     return max(done) if done else None
 
 
@@ -42,7 +44,7 @@ def _batch_ids(spark: SparkSession, root: str) -> list[int]:
 
 def _merged(spark: SparkSession, root: str, keys: Sequence[str], upto: int | None) -> DataFrame:
     """Latest row per key from the newest snapshot and the deltas after it, up to ``upto``."""
-    since = _latest_snapshot(spark, root)
+    since, folder = _latest_snapshot(spark, root) or (None, None)
     parts = []
     if _batch_ids(spark, root):
         deltas = spark.read.parquet(f"{root}/deltas")
@@ -52,7 +54,7 @@ def _merged(spark: SparkSession, root: str, keys: Sequence[str], upto: int | Non
             deltas = deltas.where(F.col("batch_id") <= upto)
         parts.append(deltas)
     if since is not None:
-        snapshot = spark.read.parquet(f"{root}/snapshots/upto={since}")
+        snapshot = spark.read.parquet(folder)
         parts.append(snapshot.withColumn("batch_id", F.lit(since).cast("long")))
     if not parts:
         raise FileNotFoundError(f"no micro-batch has been written under {root}")
@@ -70,12 +72,18 @@ def read_current(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFra
 def compact(spark: SparkSession, path: str, keys: Sequence[str]) -> str:
     """Write the current table as ``snapshots/upto=N``, N the last micro-batch it includes, and
     return that folder. Micro-batches written meanwhile stay in their delta folders; with no new
-    micro-batch since the last compaction, the existing snapshot is returned."""
+    micro-batch since the last compaction, the existing snapshot is returned. A snapshot whose write was
+    cut off is passed over; the new one then lies beside it, as ``upto=N-1``, ``upto=N-2`` ..."""
     root = path.rstrip("/")
     batches = _batch_ids(spark, root)
     if not batches:
         raise FileNotFoundError(f"no micro-batch has been written under {root}")
-    target = f"{root}/snapshots/upto={batches[-1]}"
-    if not filesystem.exists(spark, target):
-        _merged(spark, root, keys, batches[-1]).write.mode("errorifexists").parquet(target)
+    newest = _latest_snapshot(spark, root)
+    if newest and newest[0] >= batches[-1]:
+        return newest[1]
+    target, attempt = f"{root}/snapshots/upto={batches[-1]}", 0
+    while filesystem.exists(spark, target):
+        attempt += 1
+        target = f"{root}/snapshots/upto={batches[-1]}-{attempt}"
+    _merged(spark, root, keys, batches[-1]).write.mode("errorifexists").parquet(target)
     return target
