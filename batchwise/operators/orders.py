@@ -25,13 +25,16 @@ def parse_order_lines(text: DataFrame, line_col: str = "value",
     """Parse ``order_id,user_id,product,price,qty`` lines into typed columns plus amount.
 
     Fields are cut at every comma with no quoting; the product is kept exactly. A line with
-    another field count or an unparseable number fails the job (ANSI casts raise); spaces
+    another field count or an unparseable number fails the job, whichever columns are read; spaces
     around numbers are allowed.
     """
     fields = F.split(drop_one_cr(line_col), ",", -1)
+    numbers = F.lit(True)
+    for at, kind in ((0, "bigint"), (1, "bigint"), (3, price_type), (4, "int")):
+        numbers = numbers & F.trim(F.get(F.col("f"), F.lit(at))).try_cast(kind).isNotNull()
     checked = text.select(fields.alias("f")).where(
-        F.when(F.size("f") == 5, F.lit(True)).otherwise(
-            F.raise_error(F.concat(F.lit("order line without 5 fields: "), F.col(line_col)))))
+        F.when((F.size("f") == 5) & numbers, F.lit(True)).otherwise(
+            F.raise_error(F.concat(F.lit("order line without 5 fields and valid numbers: "), F.array_join("f", ",")))))
     typed = checked.select(
         F.trim(F.col("f")[0]).cast("bigint").alias("order_id"),
         F.trim(F.col("f")[1]).cast("bigint").alias("user_id"),

@@ -65,10 +65,10 @@ def read_tagged_tables(spark: SparkSession, path: str, order_prefix: str = "orde
 
 def parse_key_counts(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """(key, n) from ``key<TAB>count`` lines, split at the last tab so keys may hold tabs.
-    A line without a tab or with a non-integer count fails the job."""
+    A line without a tab or with a non-integer count fails the job, whichever columns are read."""
     key, count = split_last(line_col, "\t")
-    checked = lines.where(F.when(key.isNotNull(), F.lit(True)).otherwise(
-        F.raise_error(F.concat(F.lit("line without a tab: "), F.col(line_col)))))
+    checked = lines.where(F.when(key.isNotNull() & count.try_cast("bigint").isNotNull(), F.lit(True)).otherwise(
+        F.raise_error(F.concat(F.lit("line without a tab and a whole number: "), F.col(line_col)))))
     return checked.select(key.alias("key"), count.cast("bigint").alias("n"))
 
 
