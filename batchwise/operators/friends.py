@@ -36,12 +36,12 @@ def shared_friend_pairs(edges: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
 
     A friend listed by more than ``block`` people is split into cells so that no join key
     yields more than about ``block`` x ``block`` pairs. Whether any friend is that popular is
-    checked first with one aggregate that stops at the first hit; without one, the plain
-    self-join already respects the bound. With one, the edges and their cell counts are written
-    once to the shared folder, so both sides of the self-join read that table instead of
-    recomputing the distinct edges, and the table of hot friends is sized by adaptive execution.
+    checked first; without one, the plain self-join already respects the bound. The edges are
+    written once to the shared folder, so the check and both sides of the self-join read that table
+    instead of computing the distinct edges again.
     """
     check_positive(block, "block")
+    edges, _ = materialize(edges, "friend-edges")
     hot = (edges.groupBy("friend").agg(F.count(F.lit(1)).alias("d")).where(F.col("d") > block)
            .select("friend", F.ceil(F.col("d") / F.lit(block)).cast("int").alias("cells")))
     if hot.isEmpty():
@@ -115,8 +115,9 @@ def friend_recommendations(edges: DataFrame, counts: DataFrame, k: int = 3) -> D
     """(person, rank, candidate, shared): the ``k`` people a person does not list yet who
     share the most listed friends with them, ties by candidate in byte order."""
     check_positive(k, "K")
-    both = (counts.select(F.col("a").alias("person"), F.col("b").alias("candidate"), "shared")
-            .unionByName(counts.select(F.col("b").alias("person"), F.col("a").alias("candidate"), "shared")))
+    both = counts.select("shared", F.inline(F.array(
+        F.struct(F.col("a").alias("person"), F.col("b").alias("candidate")),
+        F.struct(F.col("b").alias("person"), F.col("a").alias("candidate")))))
     listed = edges.select("person", F.col("friend").alias("candidate"))
     fresh = both.join(listed, ["person", "candidate"], "left_anti")
     return top_n_per_group(fresh, ["person"], [F.col("shared").desc(), F.col("candidate").asc()],

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchwise.operators.ranking import top_n_per_group
+from batchwise.sources.filesystem import materialize
 
 
 def host_key(host: str = "host") -> Column:
@@ -48,24 +49,31 @@ def learn_categories(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def apply_categories(records: DataFrame, host_model: DataFrame, site_model: DataFrame) -> DataFrame:
     """``records`` with category filled where empty or null, and category_source telling where
-    it came from: ``given``, ``host``, ``site`` or ``unknown``."""
-    keyed = records.withColumn("host_key", host_key()).withColumn("site_key", site_key())
-    joined = (keyed.join(host_model, "host_key", "left")
-              .join(site_model, "site_key", "left"))
+    it came from: ``given``, ``host``, ``site`` or ``unknown``.
+
+    Only records that lack a category and name a host are joined to the models. All others, among
+    them the many without a host, would only pile up on one join key.
+    """
     given = is_labelled()
-    source = (F.when(given, F.lit("given"))
-              .when(F.col("host_key_category").isNotNull(), F.lit("host"))
+    open_host = ~given & F.coalesce(F.col("host") != "", F.lit(False))
+    settled = records.where(~open_host).select(
+        *[F.when(given, F.col(c)).alias(c) if c == "category" else F.col(c) for c in records.columns],
+        F.when(given, F.lit("given")).otherwise(F.lit("unknown")).alias("category_source"))
+    joined = (records.where(open_host).withColumn("host_key", host_key()).withColumn("site_key", site_key())
+              .join(host_model, "host_key", "left").join(site_model, "site_key", "left"))
+    source = (F.when(F.col("host_key_category").isNotNull(), F.lit("host"))
               .when(F.col("site_key_category").isNotNull(), F.lit("site"))
               .otherwise(F.lit("unknown")))
-    filled = F.when(given, F.col("category")).otherwise(
-        F.coalesce(F.col("host_key_category"), F.col("site_key_category")))
-    return (joined.withColumn("category_source", source).withColumn("category", filled)
-            .select(*records.columns, "category_source"))
+    filled = (joined.withColumn("category_source", source)
+              .withColumn("category", F.coalesce("host_key_category", "site_key_category"))
+              .select(*records.columns, "category_source"))
+    return settled.unionByName(filled)
 
 
 def label_categories(records: DataFrame) -> DataFrame:
-    """Learn from the labelled records and fill in the others."""
-    host_model, site_model = learn_categories(records)
+    """Learn from the labelled records and fill in the others. The models are stored first: joins that
+    read plain tables on both sides are the ones whose hot keys adaptive execution can split."""
+    host_model, site_model = (materialize(model, "categories")[0] for model in learn_categories(records))
     return apply_categories(records, host_model, site_model)
 
 

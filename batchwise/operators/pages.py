@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,6 +71,23 @@ def top_pages_per_day(pages: DataFrame, n: int = 5) -> DataFrame:
         "day", F.col("rank").cast("int").alias("rank"), "page", "n")
 
 
+def approx_top_pages(pages: DataFrame, support: float = 0.001) -> DataFrame:
+    """(page, n): the pages whose estimated count reaches ``support`` times the number of requests.
+
+    One pass with a frequent-items sketch of fixed size. With m tracked items a count is overestimated by at
+    most 2.7 / m of all requests and never underestimated; m = 10 / support keeps that below
+    support / 2. So every page with at least ``support`` of the requests is reported, and none with less
+    than half of it. ``support`` must be at least 0.00001, where the sketch reaches its largest size.
+    """
+    if not 0.00001 <= support < 1:
+        raise ValueError("support must lie between 0.00001 and 1")
+    best = pages.where(F.col("page").isNotNull()).agg(
+        F.expr(f"approx_top_k(page, {math.ceil(2 / support)}, {math.ceil(10 / support)})").alias("best"),
+        F.count(F.lit(1)).alias("requests"))
+    return (best.select("requests", F.inline("best").alias("page", "n"))
+            .where(F.col("n") >= F.col("requests") * F.lit(support)).select("page", "n"))
+
+
 def site_of(page: str = "page"):
     """The page text before its first slash, or the whole page without one."""
     return F.substring_index(F.col(page), "/", 1)

@@ -1,4 +1,4 @@
-"""Top-N helpers and size-checked broadcasting.
+"""Top-N helpers.
 
 ``top_n_per_group`` is ``row_number() <= n`` over a window. Spark rewrites that filter into a
 ``WindowGroupLimit`` on both sides of the shuffle, so each map task forwards at most ``n`` rows
@@ -15,8 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BROADCAST_MAX_ROWS = 1_000_000
-
 
 def check_positive(n: int, name: str = "N") -> int:
     if n is None or int(n) <= 0:
@@ -39,14 +37,3 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank"
     k = check_positive(k, "K")
     best = df.orderBy(*order).limit(k)
     return best.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. Beyond the bound the frame is returned as it
-    is and Spark plans a shuffle join, with adaptive execution splitting skewed keys.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

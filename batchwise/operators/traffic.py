@@ -2,7 +2,7 @@
 
 Totals are aggregated per phone before anything is joined, so the region lookup touches one
 row per phone instead of one per record. The region lookup is a join on the phone's first three
-characters; the prefix table is broadcast only after its row count has been checked.
+characters; Spark broadcasts the prefix table as long as its size allows.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchwise.functions.text import integer_field, tab_fields
-from batchwise.operators.ranking import broadcast_if_small, check_positive, top_n_per_group
+from batchwise.operators.ranking import check_positive, top_n_per_group
 
 DEFAULT_REGION = 9
 
@@ -63,7 +63,7 @@ def assign_region(df: DataFrame, prefixes: DataFrame, phone: str = "phone", widt
     characters, compared exactly, else ``default`` (also for shorter phones)."""
     lookup = prefixes.select(F.col("prefix").alias("_prefix"), F.col("region_id").alias("_region"))
     key = F.when(F.length(phone) >= width, F.substring(phone, 1, width))
-    joined = df.join(broadcast_if_small(lookup), key == F.col("_prefix"), "left")
+    joined = df.join(lookup, key == F.col("_prefix"), "left")
     return joined.withColumn("region_id", F.coalesce(F.col("_region"), F.lit(default)).cast("int")) \
                  .drop("_prefix", "_region")
 

@@ -7,7 +7,7 @@ files exactly like the original pipelines: the second step reads what the first
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchwise.functions.records import key_value_line, labelled_line
@@ -19,7 +19,9 @@ from batchwise.plans import orders as order_queries
 from batchwise.plans.text import corpus
 from batchwise.session import fresh_path
 from batchwise.sinks import text as sinks
+from batchwise.sinks.rejects import set_aside
 from batchwise.sources import sequence
+from batchwise.sources.filesystem import materialize
 from batchwise.sources.tables import read_table
 from batchwise.sources.text import parse_key_counts, read_key_counts, read_lines
 
@@ -113,7 +115,7 @@ def index_build_job(spark: SparkSession, tables_dir: str, out: str | None = None
         index_term_count_job(spark, tables_dir, term_counts_path)
     out = _out(spark, out, "index")
     postings = index.load_postings(read_key_counts(spark, term_counts_path), separator=TERM_SEPARATOR)
-    built = index.inverted_index(postings)
+    built, _ = materialize(index.inverted_index(postings), "inverted-index")
     sinks.write_lines(built, out, index.postings_line("->"))
     return built
 
@@ -138,7 +140,7 @@ def index_build_seqfile_job(spark: SparkSession, tables_dir: str, out: str | Non
     out = _out(spark, out, "index-seq")
     postings = index.load_postings(sequence.read_sequence_file(spark, term_counts_path),
                                    separator=TERM_SEPARATOR)
-    built = index.inverted_index(postings)
+    built, _ = materialize(index.inverted_index(postings), "inverted-index")
     sinks.write_lines(built, out, index.postings_line("-->"))
     return built
 
@@ -151,21 +153,23 @@ def inverted_index_staged(spark: SparkSession, tables_dir: str) -> DataFrame:
 # traffic -------------------------------------------------------------------------------------
 
 def traffic_by_region_job(spark: SparkSession, tables_dir: str, out: str | None = None,
-                          on_invalid: str = "quarantine", rejects_out: str | None = None) -> DataFrame:
+                          on_invalid: str = "fail", rejects_out: str | None = None) -> DataFrame:
     """Parse raw traffic lines, total them per phone and write one folder per home region,
     each sorted by phone, as ``phone<TAB>upFlow=U, downFlow=D, amountFlow=T`` lines.
 
-    With ``on_invalid="fail"`` the first invalid line fails the job; in quarantine mode the
-    invalid lines are written to ``rejects_out`` as (file, line_no, line).
+    The first invalid line fails the job; with ``on_invalid="quarantine"`` the invalid lines are
+    written to ``rejects_out`` as (file, line_no, line) instead. A region without phones gets an
+    empty folder.
     """
     out = _out(spark, out, "traffic-by-region")
     rows, rejects = traffic.parse_traffic_lines(read_table(spark, tables_dir, "flow_lines"), on_invalid)
     if on_invalid == "quarantine":
-        rejects.write.mode("errorifexists").parquet(rejects_out or fresh_path(spark, "traffic-rejects"))
+        set_aside(rejects, rejects_out)
     prefixes = read_table(spark, tables_dir, "region_prefixes")
     by_region = traffic.assign_region(traffic.traffic_totals(rows, up="up", down="down"), prefixes)
     sinks.write_by_region(by_region, out, line=F.format_string(
         "%s\tupFlow=%s, downFlow=%s, amountFlow=%s", "phone", "up", "down", "total"))
+    sinks.fill_missing_regions(spark, out, range(traffic.DEFAULT_REGION + 1))
     written = spark.read.option("lineSep", "\n").text(out)
     pattern = r"(?s)^(.*)\tupFlow=(-?\d+), downFlow=(-?\d+), amountFlow=(-?\d+)\z"
     return written.select(
@@ -188,12 +192,12 @@ def dedupe_flow_log(spark: SparkSession, tables_dir: str, out: str | None = None
 def _request_pages(spark: SparkSession, tables_dir: str, on_invalid: str, rejects_out: str | None):
     rows, rejects = pages.parse_request_lines(read_table(spark, tables_dir, "page_requests"), on_invalid)
     if on_invalid == "quarantine":
-        rejects.write.mode("errorifexists").parquet(rejects_out or fresh_path(spark, "request-rejects"))
+        set_aside(rejects, rejects_out)
     return rows.select("page")
 
 
 def top_pages_job(spark: SparkSession, tables_dir: str, out: str | None = None, n: int = 5,
-                  on_invalid: str = "quarantine", rejects_out: str | None = None) -> DataFrame:
+                  on_invalid: str = "fail", rejects_out: str | None = None) -> DataFrame:
     """The ``n`` most requested pages written as ``page<TAB>n`` lines, in rank order, to one
     file. Invalid lines fail the job (``"fail"``) or are set aside (``"quarantine"``)."""
     check_positive(n)
@@ -204,7 +208,7 @@ def top_pages_job(spark: SparkSession, tables_dir: str, out: str | None = None,
 
 
 def page_count_job(spark: SparkSession, tables_dir: str, out: str | None = None,
-                   on_invalid: str = "quarantine", rejects_out: str | None = None) -> DataFrame:
+                   on_invalid: str = "fail", rejects_out: str | None = None) -> DataFrame:
     """First ranking step: ``page<TAB>n`` counts in 3 shards, each sorted by page."""
     out = _out(spark, out, "page-counts")
     counts = pages.page_views(_request_pages(spark, tables_dir, on_invalid, rejects_out))
@@ -213,16 +217,19 @@ def page_count_job(spark: SparkSession, tables_dir: str, out: str | None = None,
 
 
 def page_rank_job(spark: SparkSession, tables_dir: str, out: str | None = None,
-                  counts_path: str | None = None) -> DataFrame:
+                  counts_path: str | None = None, on_invalid: str = "fail") -> DataFrame:
     """Second ranking step: read stored page counts and write every distinct (page, n) as
-    ``page=P, count=N`` lines in rank order to one file."""
+    ``page=P, count=N`` lines in rank order to one file. Without ``counts_path`` the first step runs
+    before, with ``on_invalid`` for its lines."""
     if counts_path is None:
         counts_path = fresh_path(spark, "page-counts")
-        page_count_job(spark, tables_dir, counts_path)
+        page_count_job(spark, tables_dir, counts_path, on_invalid)
     out = _out(spark, out, "page-rank")
-    ranked = pages.rank_pages(read_key_counts(spark, counts_path).withColumnRenamed("key", "page"))
-    sinks.write_labelled_records(ranked.coalesce(1), out, "pages")
-    return ranked
+    counts = read_key_counts(spark, counts_path).withColumnRenamed("key", "page")
+    counts, _ = materialize(counts.distinct(), "ranked-pages")
+    one_file = counts.repartition(1).sortWithinPartitions(F.col("n").desc(), F.col("page").asc())
+    sinks.write_labelled_records(one_file, out, "pages")
+    return pages.rank_pages(counts, collapse=False)
 
 
 # orders --------------------------------------------------------------------------------------
@@ -231,26 +238,24 @@ def order_top_lines_job(spark: SparkSession, tables_dir: str, out: str | None =
                         n: int = 3, shards: int = 2) -> DataFrame:
     """Each order's ``n`` largest lines as labelled records in ``shards`` order-keyed files."""
     out = _out(spark, out, "order-top-lines")
-    best = orders.top_lines_per_order(order_queries.purchase_lines(spark, tables_dir), n)
+    best, _ = materialize(orders.top_lines_per_order(order_queries.purchase_lines(spark, tables_dir), n),
+                          "top-lines")
     sinks.write_sharded(best, out, "order_id", shards, line=labelled_line("order_lines"))
     return best
 
 
 def order_grouped_top_lines_job(spark: SparkSession, tables_dir: str, out: str | None = None,
                                 n: int = 3, shards: int = 2) -> DataFrame:
-    """The order job through grouping: lines clustered by order in ``shards`` partitions and
-    sorted by order, then amount descending; the first ``n`` lines of each order are written
-    as labelled records. The window reuses the clustering, so there is one shuffle."""
+    """The order job through grouping: the first ``n`` lines of each order, clustered by order in
+    ``shards`` files and sorted by order, then amount descending, as labelled records. Only those
+    first lines reach the few tasks that write the shards."""
     check_positive(n)
     out = _out(spark, out, "order-grouped-top-lines")
-    lines = order_queries.purchase_lines(spark, tables_dir).where(F.col("price").isNotNull())
-    ranking = orders.line_ranking()
-    clustered = (orders.with_amount(lines).repartition(shards, "order_id")
-                 .sortWithinPartitions(F.col("order_id"), *ranking))
-    window = Window.partitionBy("order_id").orderBy(*ranking)
-    firsts = (clustered.withColumn("_rank", F.row_number().over(window))
-              .where(F.col("_rank") <= n).select(*orders.LINE_COLUMNS))
-    sinks.write_labelled_records(firsts, out, "order_lines")
+    firsts, _ = materialize(orders.first_lines_per_order(order_queries.purchase_lines(spark, tables_dir), n),
+                            "first-lines")
+    clustered = (firsts.repartition(shards, "order_id")
+                 .sortWithinPartitions(F.col("order_id"), *orders.line_ranking()))
+    sinks.write_labelled_records(clustered, out, "order_lines")
     sinks.fill_missing_shards(spark, out, shards)
     return firsts
 
@@ -258,7 +263,7 @@ def order_grouped_top_lines_job(spark: SparkSession, tables_dir: str, out: str |
 def order_user_join_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Orders joined to their user's current account, written as labelled joined records."""
     out = _out(spark, out, "order-user-join")
-    joined = order_queries.enrich_orders(spark, tables_dir)
+    joined, _ = materialize(order_queries.enrich_orders(spark, tables_dir), "joined-orders")
     sinks.write_labelled_records(joined, out, "joined_orders")
     return joined
 
@@ -268,7 +273,7 @@ def order_user_join_job(spark: SparkSession, tables_dir: str, out: str | None =
 def friend_pairs_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """For each listed friend, every pair of people who both list it, as ``a-b<TAB>friend``."""
     out = _out(spark, out, "friend-pairs")
-    pairs = friend_queries.shared_friend_pairs(spark, tables_dir)
+    pairs, _ = materialize(friend_queries.shared_friend_pairs(spark, tables_dir), "shared-pairs")
     sinks.write_lines(pairs, out, friends.pair_text_line())
     return pairs
 
@@ -277,7 +282,7 @@ def common_friends_job(spark: SparkSession, tables_dir: str, out: str | None = N
     """Both common-friend steps: pairs sharing friends with all their shared friends, written
     as ``a-b<TAB>f1,f2,...`` lines."""
     out = _out(spark, out, "common-friends")
-    shared = friend_queries.common_friends(spark, tables_dir)
+    shared, _ = materialize(friend_queries.common_friends(spark, tables_dir), "shared-friends")
     sinks.write_lines(shared, out, friends.friends_text_line())
     return shared
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from batchwise.operators import pages
+from batchwise.sinks.rejects import set_aside
 from batchwise.sources.tables import read_table
 
 
@@ -14,9 +15,13 @@ def requested_pages(spark: SparkSession, tables_dir: str, on_invalid: str = "ski
     return rows
 
 
-def load_request_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(day, page, ts); invalid lines are set aside (quarantine mode) so the query completes."""
-    rows, _ = pages.parse_request_lines(read_table(spark, tables_dir, "page_requests"), "quarantine")
+def load_request_log(spark: SparkSession, tables_dir: str, on_invalid: str = "fail",
+                     rejects_out: str | None = None) -> DataFrame:
+    """(day, page, ts) of every request line. A line without a page fails the job; in quarantine
+    mode such lines are written to ``rejects_out`` instead."""
+    rows, rejects = pages.parse_request_lines(read_table(spark, tables_dir, "page_requests"), on_invalid)
+    if on_invalid == "quarantine":
+        set_aside(rejects, rejects_out)
     return rows
 
 
@@ -79,7 +84,5 @@ FROM counts ORDER BY n DESC, site LIMIT 5"""
 
 
 def approx_top_pages(spark: SparkSession, tables_dir: str, support: float = 0.001) -> DataFrame:
-    """(page, n): heavily requested pages found with a bounded-memory summary per task."""
-    from batchwise.operators.sketches import heavy_hitters
-
-    return heavy_hitters(requested_pages(spark, tables_dir).select("page"), "page", support)
+    """(page, n): heavily requested pages found in one pass with a bounded-memory sketch."""
+    return pages.approx_top_pages(requested_pages(spark, tables_dir).select("page"), support)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from batchwise.operators import traffic
+from batchwise.sinks.rejects import set_aside
 from batchwise.sources.tables import read_table
 
 
@@ -73,10 +74,13 @@ def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.late_arrival_report(flow_log(spark, tables_dir))
 
 
-def load_traffic_log(spark: SparkSession, tables_dir: str, on_invalid: str = "quarantine") -> DataFrame:
-    """(file, line_no, phone, up, down, total) parsed from the raw ``flow_lines``; invalid
-    lines are set aside so the query completes on dirty input."""
-    rows, _ = traffic.parse_traffic_lines(read_table(spark, tables_dir, "flow_lines"), on_invalid)
+def load_traffic_log(spark: SparkSession, tables_dir: str, on_invalid: str = "fail",
+                     rejects_out: str | None = None) -> DataFrame:
+    """(file, line_no, phone, up, down, total) parsed from the raw ``flow_lines``. An invalid line
+    fails the job; in quarantine mode such lines are written to ``rejects_out`` instead."""
+    rows, rejects = traffic.parse_traffic_lines(read_table(spark, tables_dir, "flow_lines"), on_invalid)
+    if on_invalid == "quarantine":
+        set_aside(rejects, rejects_out)
     return rows
 
 

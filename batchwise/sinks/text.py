@@ -8,6 +8,7 @@ by accident; ``replace=True`` switches to ``overwrite`` for jobs that are rerun
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,6 +65,14 @@ def fill_missing_shards(spark: SparkSession, path: str, shards: int) -> None:
             filesystem.touch(spark, f"{path.rstrip('/')}/part-{shard:05d}-empty.txt")
 
 
+def fill_missing_regions(spark: SparkSession, path: str, regions: Iterable[int], region: str = "region_id") -> None:
+    """Add a folder with one empty file for each of ``regions`` that received no rows."""
+    present = set(filesystem.list_dirs(spark, path))
+    for number in regions:
+        if f"{region}={number}" not in present:
+            filesystem.touch(spark, f"{path.rstrip('/')}/{region}={number}/part-00000-empty.txt")
+
+
 def write_by_region(df: DataFrame, path: str, region: str = "region_id", order: str = "phone",
                     line: Column | None = None, replace: bool = False) -> None:
     """One folder ``region=<id>`` per region present, each region's rows in ascending byte

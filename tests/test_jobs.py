@@ -80,7 +80,7 @@ def test_index_jobs_round_trip_text_and_sequence_files(spark, sf0001, scratch):
 def test_traffic_job_regions_sorted_and_fail_mode(spark, sf0001, scratch):
     out = f"{scratch}/regions"
     rejects = f"{scratch}/rejects"
-    rows = jobs.traffic_by_region_job(spark, sf0001, out, rejects_out=rejects)
+    rows = jobs.traffic_by_region_job(spark, sf0001, out, on_invalid="quarantine", rejects_out=rejects)
     folders = sorted(d for d in os.listdir(out) if d.startswith("region_id="))
     assert folders == [f"region_id={i}" for i in range(10)]
     for folder in folders:
@@ -91,22 +91,22 @@ def test_traffic_job_regions_sorted_and_fail_mode(spark, sf0001, scratch):
     assert rows.count() == sum(len(l) for f in folders for l in read_parts(f"{out}/{f}"))
     assert spark.read.parquet(rejects).count() > 0
     with pytest.raises(Exception, match="invalid traffic line"):
-        jobs.traffic_by_region_job(spark, sf0001, f"{scratch}/strict", on_invalid="fail")
+        jobs.traffic_by_region_job(spark, sf0001, f"{scratch}/strict")
 
 
 def test_page_jobs(spark, sf0001, scratch):
-    top = jobs.top_pages_job(spark, sf0001, f"{scratch}/top", n=5)
+    top = jobs.top_pages_job(spark, sf0001, f"{scratch}/top", n=5, on_invalid="quarantine")
     assert len(part_files(f"{scratch}/top")) == 1
     assert [(r.page, r.n) for r in top.collect()] == sorted(
         [(r.page, r.n) for r in top.collect()], key=lambda t: (-t[1], t[0].encode("utf-8")))
     counts = f"{scratch}/counts"
-    jobs.page_count_job(spark, sf0001, counts)
+    jobs.page_count_job(spark, sf0001, counts, on_invalid="quarantine")
     assert len(part_files(counts)) == 3
     ranked = jobs.page_rank_job(spark, sf0001, f"{scratch}/rank", counts_path=counts)
     (lines,) = read_parts(f"{scratch}/rank")
     assert lines == [f"page={r.page}, count={r.n}" for r in ranked.collect()]
     with pytest.raises(Exception, match="invalid request line"):
-        jobs.top_pages_job(spark, sf0001, f"{scratch}/strict", on_invalid="fail")
+        jobs.top_pages_job(spark, sf0001, f"{scratch}/strict")
 
 
 @pytest.mark.parametrize("job", [jobs.order_top_lines_job, jobs.order_grouped_top_lines_job])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
 from batchwise.plans import friends, orders, pages, text, traffic
@@ -24,10 +26,10 @@ CASES = [
     (traffic.traffic_region_summary, traffic.TRAFFIC_REGION_SUMMARY_SQL),
     (traffic.daily_traffic_per_phone, traffic.DAILY_TRAFFIC_PER_PHONE_SQL),
     (traffic.host_traffic_totals, traffic.HOST_TRAFFIC_TOTALS_SQL),
-    (traffic.load_traffic_log, traffic.LOAD_TRAFFIC_LOG_SQL),
+    (partial(traffic.load_traffic_log, on_invalid="quarantine"), traffic.LOAD_TRAFFIC_LOG_SQL),
     (traffic.late_arrival_report, traffic.LATE_ARRIVAL_REPORT_SQL),
     (traffic.dedupe_flow_log, traffic.DEDUPE_FLOW_LOG_SQL),
-    (pages.load_request_log, pages.LOAD_REQUEST_LOG_SQL),
+    (partial(pages.load_request_log, on_invalid="quarantine"), pages.LOAD_REQUEST_LOG_SQL),
     (pages.page_views, pages.PAGE_VIEWS_SQL),
     (pages.top_pages, pages.TOP_PAGES_SQL),
     (pages.rank_pages, pages.RANK_PAGES_SQL),
@@ -55,17 +57,19 @@ CASES = [
     (friends.friend_hops_from, friends.FRIEND_HOPS_FROM_SQL),
 ]
 
+NAMES = [getattr(f, "func", f).__name__ for f, _ in CASES]
+
 
 @pytest.fixture(scope="module")
 def con(sf001):
     return duck(sf001)
 
 
-@pytest.mark.parametrize("query, sql", CASES, ids=[f.__name__ for f, _ in CASES])
+@pytest.mark.parametrize("query, sql", CASES, ids=NAMES)
 def test_query_matches_sql(spark, sf001, con, query, sql):
     assert_same_rows(query(spark, sf001), con, sql)
 
 
-@pytest.mark.parametrize("query, sql", CASES, ids=[f.__name__ for f, _ in CASES])
+@pytest.mark.parametrize("query, sql", CASES, ids=NAMES)
 def test_query_matches_sql_on_odd_rows(spark, odd_dir, query, sql):
     assert_same_rows(query(spark, odd_dir), duck(odd_dir), sql)

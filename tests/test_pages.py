@@ -8,7 +8,6 @@ from collections import Counter
 import pytest
 
 from batchwise.operators import pages
-from batchwise.operators.sketches import heavy_hitters
 
 LINES = ["2024/03/01 shop.example/cart", "2024/03/01 shop.example/cart\r",
          "2024/03/01 shop.example/cart  ", "2024/03/01  shop.example/x", "2024/03/02 Shop.example/cart",
@@ -54,7 +53,7 @@ def test_top_sites_and_days(spark):
     assert days[0] == ("2024/03/01", 1, "shop.example/cart", 3)
 
 
-def test_heavy_hitters_guarantees(spark):
+def test_approx_top_pages_keeps_its_bounds(spark):
     rng = random.Random(7)
     items = [f"hot{i}" for i in range(5) for _ in range(300 * (i + 1))]
     items += [f"page{rng.randrange(20000)}" for _ in range(30000)]
@@ -63,7 +62,7 @@ def test_heavy_hitters_guarantees(spark):
     support = 0.01
     truth = Counter(items)
     total = len(items)
-    got = {r.page: r.n for r in heavy_hitters(df, "page", support).collect()}
+    got = {r.page: r.n for r in pages.approx_top_pages(df, support).collect()}
     for item, count in truth.items():
         if count >= support * total:
             assert item in got
