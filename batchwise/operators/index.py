@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from batchwise.functions.text import split_last
 from batchwise.operators.words import tokenize
+from batchwise.sources.filesystem import materialize
 
 
 def term_frequency(lines: DataFrame, doc_col: str = "doc", line_col: str = "line") -> DataFrame:
@@ -55,6 +56,16 @@ def document_frequency(term_counts: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("docs"), F.sum("n").cast("bigint").alias("n")))
 
 
+def word_weights(lines: DataFrame) -> DataFrame:
+    """(word, doc, n, weight): weight = n x ln(documents / documents that hold the word), so a word found
+    everywhere weighs nothing."""
+    counts, _ = materialize(term_frequency(lines), "term-counts")
+    total = lines.select("doc").distinct().count()
+    weight = F.col("n") * F.log(F.lit(float(total)) / F.col("docs"))
+    return (counts.join(document_frequency(counts).select("word", "docs"), "word")
+            .select("word", "doc", "n", weight.alias("weight")))
+
+
 def search_documents(lines: DataFrame, query: Iterable[str]) -> DataFrame:
     """(doc, hits): documents holding every query token; hits sums the tokens' counts.
 

@@ -6,11 +6,13 @@ price, and sums widen to DECIMAL(33,2), so 0.10 x 3 is exactly 0.30.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchwise.functions.text import drop_one_cr
+from batchwise.operators.friends import shared_friend_pairs
 from batchwise.operators.ranking import check_positive, top_k, top_n_per_group
+from batchwise.sources.filesystem import materialize
 
 LINE_COLUMNS = ("order_id", "user_id", "product", "price", "qty", "amount")
 
@@ -135,3 +137,46 @@ def orders_without_account(orders: DataFrame, accounts: DataFrame) -> DataFrame:
     unknown = (heads.where(F.col("user_id").isNotNull()).join(known, "user_id", "left_anti")
                .select("order_id", "user_id", "source_file").withColumn("reason", F.lit("unknown_user")))
     return no_user.unionByName(unknown)
+
+
+def order_heads_duplicates(orders: DataFrame) -> DataFrame:
+    """(order_id, source_file, user_id, placed_at): all listings of orders found in two or more files."""
+    twice = (orders.groupBy("order_id").agg(F.min("source_file").alias("first"), F.max("source_file").alias("last"))
+             .where(F.col("first") < F.col("last")).select("order_id"))
+    return (orders.select("order_id", "source_file", "user_id", "placed_at")
+            .join(twice, "order_id", "left_semi").select("order_id", "source_file", "user_id", "placed_at"))
+
+
+def enrich_orders_as_of(orders: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each order with its user's account as it stood when the order was placed.
+
+    (order_id, source_file, user_id, placed_at, name, age, friend, account_since). Among versions of
+    the same moment the greatest (name, age, friend) counts, nulls lowest. Orders without a user, or
+    whose user had no account yet, give no row.
+
+    Every version gets the time at which the next one replaces it, so an order meets exactly one
+    version in a join on user_id. Only the few versions of a user are sorted, never their orders.
+    """
+    versions = (accounts.where(F.col("updated_at").isNotNull()).groupBy("user_id", "updated_at")
+                .agg(F.max(F.struct("name", "age", "friend")).alias("v")))
+    until = F.lead("updated_at").over(Window.partitionBy("user_id").orderBy("updated_at"))
+    spans = versions.select("user_id", "v.*", F.col("updated_at").alias("account_since"), until.alias("until"))
+    heads = orders.where(F.col("user_id").isNotNull()).select("order_id", "source_file", "user_id", "placed_at")
+    valid = (F.col("account_since") <= F.col("placed_at")) & (
+        F.col("until").isNull() | (F.col("placed_at") < F.col("until")))
+    return heads.join(spans, "user_id").where(valid).select(
+        "order_id", "source_file", "user_id", "placed_at", "name", "age", "friend", "account_since")
+
+
+def products_bought_together(lines: DataFrame) -> DataFrame:
+    """(product_a, product_b, orders, orders_a, orders_b): in how many orders two products appear
+    together and singly, product_a before product_b. Very large orders are spread over several tasks."""
+    baskets, _ = materialize(
+        lines.where(F.col("product").isNotNull() & F.col("order_id").isNotNull()).select("order_id", "product")
+        .distinct(), "baskets")
+    pairs = shared_friend_pairs(baskets.select(F.col("product").alias("person"), F.col("order_id").alias("friend")))
+    together = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("orders"))
+    single = baskets.groupBy("product").agg(F.count(F.lit(1)).alias("n"))
+    return (together.join(single.select(F.col("product").alias("a"), F.col("n").alias("orders_a")), "a")
+            .join(single.select(F.col("product").alias("b"), F.col("n").alias("orders_b")), "b")
+            .select(F.col("a").alias("product_a"), F.col("b").alias("product_b"), "orders", "orders_a", "orders_b"))

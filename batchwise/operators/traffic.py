@@ -7,7 +7,9 @@ characters; Spark broadcasts the prefix table as long as its size allows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchwise.functions.text import integer_field, tab_fields
@@ -154,3 +156,46 @@ def late_arrival_report(records: DataFrame) -> DataFrame:
                  F.count(F.when(delay > 3_600_000, True)).alias("late_1h"),
                  F.count(F.when(delay > 86_400_000, True)).alias("late_1d"),
                  F.max(delay).alias("max_delay_ms")))
+
+
+def subscriber_sessions(records: DataFrame, pause_minutes: int = 30) -> DataFrame:
+    """(phone, session_start, session_end, records, up, down, total): each phone's records cut where more
+    than ``pause_minutes`` pass without one. Records without a time form a session without times.
+
+    Records are first joined to runs inside single hours, then the runs of a phone to sessions. So a phone
+    that holds a large part of all records is cut by many tasks.
+    """
+    pause, hour = pause_minutes * 60_000, 3_600_000
+    moments = records.groupBy("phone", F.col("ts_ms").alias("start"), F.col("ts_ms").alias("end")).agg(
+        F.count(F.lit(1)).alias("records"), F.sum(F.col("up_bytes").cast("bigint")).alias("up"),
+        F.sum(F.col("down_bytes").cast("bigint")).alias("down"))
+
+    def joined(parts: DataFrame, *keys: str) -> DataFrame:
+        in_time = Window.partitionBy(*keys).orderBy("start")
+        opens = F.coalesce(F.col("start") - F.lag("end").over(in_time) > pause, F.lit(True))
+        return (parts.withColumn("opens", opens.cast("int")).withColumn("session", F.sum("opens").over(in_time))
+                .groupBy(*keys, "session")
+                .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("records").alias("records"),
+                     F.sum("up").alias("up"), F.sum("down").alias("down")).drop("session"))
+
+    runs = joined(moments.withColumn("hour", F.floor(F.col("start") / hour)), "phone", "hour").drop("hour")
+    return joined(runs, "phone").select(
+        "phone", F.timestamp_millis("start").alias("session_start"), F.timestamp_millis("end").alias("session_end"),
+        "records", "up", "down", (F.col("up") + F.col("down")).alias("total"))
+
+
+def arrival_day() -> Column:
+    """UTC date on which the collector got a record."""
+    return F.date_from_unix_date(F.floor(F.unix_millis(F.col("received_at")) / F.lit(86_400_000)).cast("int"))
+
+
+def load_arrival_day(records: DataFrame, day: date | None, table: str) -> None:
+    """Put the records that arrived on ``day`` into the table at ``table``, stored by event day.
+
+    Inside an event day each arrival day has its own folder, and a load replaces only the folders of its
+    arrival day. So late records join the day they happened on, and a repeated load changes nothing.
+    """
+    (records.withColumn("event_day", event_day()).withColumn("arrival_day", arrival_day())
+     .where(F.col("arrival_day").eqNullSafe(F.lit(day)))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("event_day", "arrival_day").parquet(table))

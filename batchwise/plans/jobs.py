@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from batchwise.functions.records import key_value_line, labelled_line
 from batchwise.functions.text import split_last
@@ -187,6 +188,18 @@ def dedupe_flow_log(spark: SparkSession, tables_dir: str, out: str | None = None
     return spark.read.parquet(out)
 
 
+def traffic_daily_load_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Load ``flow_log`` one arrival day at a time into a table stored by event day and return the
+    table: every record as often as the log holds it, with its event_day."""
+    out = _out(spark, out, "traffic-by-day")
+    records = read_table(spark, tables_dir, "flow_log")
+    for row in records.select(traffic.arrival_day().alias("day")).distinct().orderBy("day").toLocalIterator():
+        traffic.load_arrival_day(records, row["day"], out)
+    schema = StructType([*records.schema.fields, StructField("event_day", DateType()),
+                         StructField("arrival_day", DateType())])
+    return spark.read.schema(schema).parquet(out).select("event_day", *records.columns)
+
+
 # pages ---------------------------------------------------------------------------------------
 
 def _request_pages(spark: SparkSession, tables_dir: str, on_invalid: str, rejects_out: str | None):

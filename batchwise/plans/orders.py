@@ -113,3 +113,40 @@ SELECT order_id, user_id, source_file,
        CASE WHEN user_id IS NULL THEN 'no_user' ELSE 'unknown_user' END AS reason
 FROM order_heads o
 WHERE user_id IS NULL OR NOT EXISTS (SELECT 1 FROM accounts a WHERE a.user_id = o.user_id)"""
+
+
+def order_heads_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders listed in more than one source file, to check the join input before enrichment."""
+    return orders.order_heads_duplicates(read_table(spark, tables_dir, "order_heads"))
+
+
+def enrich_orders_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders with the account that their buyer had at the time."""
+    return orders.enrich_orders_as_of(read_table(spark, tables_dir, "order_heads"),
+                                      read_table(spark, tables_dir, "accounts"))
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products that share orders, with the number of orders."""
+    return orders.products_bought_together(purchase_lines(spark, tables_dir))
+
+
+ORDER_HEADS_DUPLICATES_SQL = """
+SELECT order_id, source_file, user_id, placed_at FROM order_heads WHERE order_id IN (
+  SELECT order_id FROM order_heads GROUP BY order_id HAVING count(DISTINCT source_file) > 1)"""
+
+ENRICH_ORDERS_AS_OF_SQL = """
+WITH heads AS (SELECT *, row_number() OVER () AS r FROM order_heads)
+SELECT order_id, source_file, h.user_id, placed_at, name, age, friend, updated_at AS account_since
+FROM heads h JOIN accounts a ON h.user_id = a.user_id AND updated_at <= placed_at
+QUALIFY row_number() OVER (PARTITION BY r ORDER BY updated_at DESC, name DESC NULLS LAST,
+                           age DESC NULLS LAST, friend DESC NULLS LAST) = 1"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH baskets AS (SELECT DISTINCT order_id, product FROM purchase_lines
+                 WHERE product IS NOT NULL AND order_id IS NOT NULL),
+single AS (SELECT product, count(*) AS n FROM baskets GROUP BY product),
+pairs AS (SELECT x.product AS a, y.product AS b, count(*) AS orders
+          FROM baskets x JOIN baskets y ON x.order_id = y.order_id AND x.product < y.product GROUP BY ALL)
+SELECT a AS product_a, b AS product_b, orders, sa.n AS orders_a, sb.n AS orders_b
+FROM pairs JOIN single sa ON a = sa.product JOIN single sb ON b = sb.product"""

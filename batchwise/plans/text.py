@@ -105,3 +105,15 @@ FROM wc ORDER BY n DESC, word LIMIT 10"""
 SEARCH_DOCUMENTS_SQL = f"""WITH {CORPUS_TOKENS_SQL},
 hits AS (SELECT doc, word, count(*) AS n FROM tokens WHERE word IN ('lumo', 'vo') GROUP BY doc, word)
 SELECT doc, CAST(sum(n) AS BIGINT) AS hits FROM hits GROUP BY doc HAVING count(*) = 2"""
+
+
+def word_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How telling each word is for each document that holds it."""
+    return index.word_weights(corpus(spark, tables_dir))
+
+
+WORD_WEIGHTS_SQL = f"""
+WITH counts AS ({TERM_FREQUENCY_SQL}),
+held AS (SELECT word, count(*) AS docs FROM counts GROUP BY word)
+SELECT word, doc, n, n * ln((SELECT count(*) FROM (SELECT DISTINCT doc FROM corpus_lines)) / docs) AS weight
+FROM counts JOIN held USING (word)"""

@@ -169,3 +169,20 @@ def traffic_by_category_per_day(spark: SparkSession, tables_dir: str) -> DataFra
     from batchwise.operators.labels import category_traffic_per_day, label_categories
 
     return category_traffic_per_day(label_categories(flow_log(spark, tables_dir)))
+
+
+def subscriber_sessions(spark: SparkSession, tables_dir: str, pause_minutes: int = 30) -> DataFrame:
+    """Length and volume of each subscriber's sessions."""
+    return traffic.subscriber_sessions(flow_log(spark, tables_dir), pause_minutes)
+
+
+SUBSCRIBER_SESSIONS_SQL = """
+WITH opened AS (
+  SELECT *, CASE WHEN ts_ms - lag(ts_ms) OVER w <= 1800000 THEN 0 ELSE 1 END AS opens
+  FROM flow_log WINDOW w AS (PARTITION BY phone ORDER BY ts_ms)),
+numbered AS (
+  SELECT *, sum(opens) OVER (PARTITION BY phone ORDER BY ts_ms RANGE UNBOUNDED PRECEDING) AS session FROM opened)
+SELECT phone, make_timestamp(min(ts_ms) * 1000) AS session_start, make_timestamp(max(ts_ms) * 1000) AS session_end,
+       count(*) AS records, CAST(sum(up_bytes) AS BIGINT) AS up, CAST(sum(down_bytes) AS BIGINT) AS down,
+       CAST(sum(up_bytes) + sum(down_bytes) AS BIGINT) AS total
+FROM numbered GROUP BY phone, session"""

@@ -75,3 +75,21 @@ def parse_key_counts(lines: DataFrame, line_col: str = "line") -> DataFrame:
 def read_key_counts(spark: SparkSession, path: str) -> DataFrame:
     """(key, n) from the ``key<TAB>count`` text an earlier job wrote under ``path``."""
     return parse_key_counts(read_lines(spark, path))
+
+
+def parse_friend_lists(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """(person, friends) from ``person:f1,f2`` lines, names exactly as written. Nothing after the
+    colon gives an empty list. A line without a colon fails the job, whichever columns are read."""
+    line = F.col(line_col)
+    colon = F.locate(":", line)
+    checked = lines.where(F.when(colon > 0, F.lit(True)).otherwise(
+        F.raise_error(F.concat(F.lit("friend list without a colon: "), line))))
+    names = line.substr(colon + 1, F.length(line))
+    return checked.select(
+        line.substr(F.lit(1), colon - 1).alias("person"),
+        F.when(names == "", F.array().cast("array<string>")).otherwise(F.split(names, ",", -1)).alias("friends"))
+
+
+def read_friend_lists(spark: SparkSession, path: str) -> DataFrame:
+    """(person, friends) from the text files under ``path``."""
+    return parse_friend_lists(read_lines(spark, path))

@@ -27,6 +27,20 @@ def _start(writer, checkpoint: str, trigger: dict | None):
     return writer.trigger(**(trigger or AVAILABLE_NOW)).start()
 
 
+def finish(query: StreamingQuery) -> None:
+    """Wait for a query that ends by itself, and fail if it failed or dropped rows behind its watermark.
+
+    Such rows reach neither the table nor the table of late rows. The counts come from the progress
+    reports that Spark keeps, by default the last 100.
+    """
+    query.awaitTermination()
+    if query.exception():
+        raise query.exception()
+    dropped = sum(state.numRowsDroppedByWatermark for report in query.recentProgress for state in report.stateOperators)
+    if dropped:
+        raise RuntimeError(f"{dropped} rows arrived behind the watermark and were dropped; allow a longer delay")
+
+
 def traffic_totals(records: DataFrame, table: str, checkpoint: str,
                    trigger: dict | None = None) -> StreamingQuery:
     """Running per-phone totals; after each micro-batch the changed phones are written to the

@@ -45,6 +45,11 @@ CASES = [
     (orders.enrich_orders_merge, orders.ENRICH_ORDERS_SQL),
     (orders.orders_without_account, orders.ORDERS_WITHOUT_ACCOUNT_SQL),
     (orders.upsert_accounts, orders.UPSERT_ACCOUNTS_SQL),
+    (text.word_weights, text.WORD_WEIGHTS_SQL),
+    (traffic.subscriber_sessions, traffic.SUBSCRIBER_SESSIONS_SQL),
+    (orders.order_heads_duplicates, orders.ORDER_HEADS_DUPLICATES_SQL),
+    (orders.enrich_orders_as_of, orders.ENRICH_ORDERS_AS_OF_SQL),
+    (orders.products_bought_together, orders.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (friends.adjacency_to_edges, friends.ADJACENCY_TO_EDGES_SQL),
     (friends.shared_friend_pairs, friends.SHARED_FRIEND_PAIRS_SQL),
     (friends.common_friends, friends.COMMON_FRIENDS_SQL),
