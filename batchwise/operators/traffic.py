@@ -18,37 +18,62 @@ from batchwise.operators.ranking import check_positive, top_n_per_group
 DEFAULT_REGION = 9
 
 
+def _traffic_fields(lines: DataFrame) -> tuple[DataFrame, list[str]]:
+    """``lines`` with phone, up and down, up or down being null on invalid lines, and those of the columns
+    file and line_no that it has."""
+    origin = [c for c in ("file", "line_no") if c in lines.columns]
+    cut = lines.select(*(F.col(c).cast("bigint" if c == "line_no" else "string").alias(c) for c in origin), "line",
+                       tab_fields("line").alias("f"))
+    enough = F.size("f") >= 9
+    # The one-element inline keeps the cut fields computed once per line: filters on the parsed
+    # values cannot be pushed below a generator and re-inline the split into the filter.
+    return cut.select(*origin, "line", F.inline(F.array(F.struct(
+        F.when(enough, F.try_element_at("f", F.lit(2))).alias("phone"),
+        F.when(enough, integer_field(F.try_element_at("f", F.lit(-3)))).alias("up"),
+        F.when(enough, integer_field(F.try_element_at("f", F.lit(-2)))).alias("down"))))), origin
+
+
+def _valid_traffic() -> Column:
+    return F.col("up").isNotNull() & F.col("down").isNotNull()
+
+
+def _fail_on_invalid(parsed: DataFrame, origin: list[str]) -> DataFrame:
+    return parsed.where(F.when(_valid_traffic(), F.lit(True)).otherwise(F.raise_error(F.concat(
+        F.lit("invalid traffic line "), F.concat_ws(":", *(F.col(c).cast("string") for c in origin or ["line"]))))))
+
+
 def parse_traffic_lines(lines: DataFrame, on_invalid: str = "fail") -> tuple[DataFrame, DataFrame]:
-    """Parse raw tab-separated traffic lines (``file, line_no, line``).
+    """Parse raw tab-separated traffic lines (``line``, and ``file`` and ``line_no`` where known).
 
     Returns ``(rows, rejects)``. rows: (file, line_no, phone, up, down, total) for every valid
     line; phone is field 2 exactly as written, up and down the third- and second-last fields.
     A line is valid with at least 9 fields and integer byte counts. With ``on_invalid="fail"``
     the first invalid line fails the job when rows are computed; with ``"quarantine"`` invalid
-    lines are left out of rows and returned in rejects as (file, line_no, line).
+    lines are left out of rows and returned in rejects as (file, line_no, line). Both go without
+    file or line_no where ``lines`` does.
     """
     if on_invalid not in ("fail", "quarantine"):
         raise ValueError("on_invalid must be 'fail' or 'quarantine'")
-    cut = lines.select("file", F.col("line_no").cast("bigint").alias("line_no"), "line",
-                       tab_fields("line").alias("f"))
-    enough = F.size("f") >= 9
-    # The one-element inline keeps the cut fields computed once per line: filters on the parsed
-    # values cannot be pushed below a generator and re-inline the split into the filter.
-    parsed = cut.select("file", "line_no", "line", F.inline(F.array(F.struct(
-        F.when(enough, F.try_element_at("f", F.lit(2))).alias("phone"),
-        F.when(enough, integer_field(F.try_element_at("f", F.lit(-3)))).alias("up"),
-        F.when(enough, integer_field(F.try_element_at("f", F.lit(-2)))).alias("down")))))
-    valid = F.col("up").isNotNull() & F.col("down").isNotNull()
+    parsed, origin = _traffic_fields(lines)
+    kept = _fail_on_invalid(parsed, origin) if on_invalid == "fail" else parsed.where(_valid_traffic())
+    rows = kept.select(*origin, "phone", "up", "down", (F.col("up") + F.col("down")).alias("total"))
+    return rows, parsed.where(~_valid_traffic()).select(*origin, "line")
+
+
+def file_accounts(lines: DataFrame, on_invalid: str = "fail") -> DataFrame:
+    """(file, lines, rejected, phones, up, down, total): what became of the raw lines of each file.
+
+    phones counts the different phones on valid lines, up and down add up their bytes. An invalid line
+    fails the job unless ``on_invalid`` is ``"quarantine"``."""
+    parsed, origin = _traffic_fields(lines)
     if on_invalid == "fail":
-        kept = parsed.where(F.when(valid, F.lit(True)).otherwise(F.raise_error(F.concat(
-            F.lit("invalid traffic line "), F.col("file"), F.lit(":"),
-            F.col("line_no").cast("string")))))
-    else:
-        kept = parsed.where(valid)
-    rows = kept.select("file", "line_no", "phone", "up", "down",
-                       (F.col("up") + F.col("down")).alias("total"))
-    rejects = parsed.where(~valid).select("file", "line_no", "line")
-    return rows, rejects
+        parsed = _fail_on_invalid(parsed, origin)
+    valid = _valid_traffic()
+    return parsed.groupBy("file").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(~valid).alias("rejected"),
+        F.count_distinct(F.when(valid, F.col("phone"))).alias("phones"),
+        *(F.coalesce(F.sum(F.when(valid, F.col(c))), F.lit(0)).cast("bigint").alias(c) for c in ("up", "down")),
+    ).withColumn("total", F.col("up") + F.col("down"))
 
 
 def traffic_totals(records: DataFrame, phone: str = "phone", up: str = "up_bytes",

@@ -6,26 +6,27 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and ``path`` as its path object."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
+    fs, hpath = file_system(spark, path)
     return bool(fs.exists(hpath))
 
 
 def list_files(spark: SparkSession, path: str) -> list[str]:
     """Names of the plain files directly under ``path``, sorted."""
-    fs, hpath = _fs(spark, path)
+    fs, hpath = file_system(spark, path)
     return sorted(str(st.getPath().getName()) for st in fs.listStatus(hpath) if st.isFile())
 
 
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly under ``path``, sorted; empty when ``path`` is missing."""
-    fs, hpath = _fs(spark, path)
+    fs, hpath = file_system(spark, path)
     if not fs.exists(hpath):
         return []
     return sorted(str(st.getPath().getName()) for st in fs.listStatus(hpath) if st.isDirectory())
@@ -38,13 +39,13 @@ def is_finished(spark: SparkSession, path: str) -> bool:
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file at ``path``."""
-    fs, hpath = _fs(spark, path)
+    fs, hpath = file_system(spark, path)
     fs.create(hpath, False).close()
 
 
 def delete(spark: SparkSession, path: str) -> None:
     """Remove a folder this library wrote earlier in the same run (iteration scratch)."""
-    fs, hpath = _fs(spark, path)
+    fs, hpath = file_system(spark, path)
     fs.delete(hpath, True)
 
 

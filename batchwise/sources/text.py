@@ -12,10 +12,16 @@ from pyspark.sql import functions as F
 from batchwise.functions.text import split_last
 
 
-def read_lines(spark: SparkSession, path: str, line_sep: str = "\n") -> DataFrame:
+def _text(spark: SparkSession, path: str, line_sep: str | None) -> DataFrame:
+    reader = spark.read.option("lineSep", line_sep) if line_sep else spark.read
+    return reader.text(path)
+
+
+def read_lines(spark: SparkSession, path: str, line_sep: str | None = "\n") -> DataFrame:
     """(line): one row per line of every file under ``path``, without its line end. Repeated
-    and empty lines are kept; with the default separator a lone CR stays inside the line."""
-    return spark.read.option("lineSep", line_sep).text(path).select(F.col("value").alias("line"))
+    and empty lines are kept; with the default separator a lone CR stays inside the line. Without a
+    separator a line ends at LF, CR or CRLF."""
+    return _text(spark, path, line_sep).select(F.col("value").alias("line"))
 
 
 def file_base_name() -> Column:
@@ -26,10 +32,9 @@ def file_base_name() -> Column:
     return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
 
 
-def read_documents(spark: SparkSession, path: str, line_sep: str = "\n") -> DataFrame:
+def read_documents(spark: SparkSession, path: str, line_sep: str | None = "\n") -> DataFrame:
     """(doc, line): every line tagged with its file's base name."""
-    return (spark.read.option("lineSep", line_sep).text(path)
-            .select(file_base_name().alias("doc"), F.col("value").alias("line")))
+    return _text(spark, path, line_sep).select(file_base_name().alias("doc"), F.col("value").alias("line"))
 
 
 def _blank_to_null(c: Column) -> Column:

@@ -103,3 +103,38 @@ def test_compaction_keeps_the_current_table(spark, scratch):
     batch = spark.createDataFrame([r for p in PIECES for r in p] + later[0], FLOW)
     got = read_current(spark, table, ["phone"]).select("phone", "up", "down", "total")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, traffic.traffic_totals(batch).collect()))
+
+
+def test_hourly_views_set_late_requests_aside(spark, scratch):
+    schema = "line string, ts timestamp, received_at timestamp"
+
+    def request(page, minute, late_minutes=0):
+        at = BASE + dt.timedelta(minutes=minute)
+        return (f"2026/03/01 {page}", at, at + dt.timedelta(minutes=late_minutes))
+
+    pieces = [[request("a", 5), request("a", 50), request("b", 10, 60)], [request("a", 20, 61), request("a", 70)],
+              [request("closing", 60 * 24)]]
+    run_in_pieces(spark, scratch, schema, pieces, lambda s: jobs.hourly_page_views(
+        s, f"{scratch}/views", f"{scratch}/late", f"{scratch}/ckpt"))
+    views = spark.read.parquet(f"{scratch}/views").collect()
+    assert sorted((r.window_start.hour, r.page, r.n) for r in views) == [(0, "a", 2), (0, "b", 1), (1, "a", 1)]
+    assert [(r.page, r.ts.minute) for r in spark.read.parquet(f"{scratch}/late").collect()] == [("a", 20)]
+
+
+def test_orders_without_account_go_to_their_own_table(spark, scratch):
+    accounts = spark.createDataFrame([(1, "Ann", 30, "Bob")], "user_id long, name string, age int, friend string")
+    pieces = [[(10, 1, "f"), (11, None, "f")], [(12, 9, "f"), (13, 1, "f")]]
+    run_in_pieces(spark, scratch, "order_id long, user_id long, source_file string", pieces,
+                  lambda s: jobs.enrich_order_stream(s, accounts, f"{scratch}/out", f"{scratch}/alone", f"{scratch}/ckpt"))
+    matched = [r.order_id for r in spark.read.parquet(f"{scratch}/out").where("name IS NOT NULL").collect()]
+    assert sorted(matched) == [10, 13]
+    assert sorted(r.order_id for r in spark.read.parquet(f"{scratch}/alone").collect()) == [11, 12]
+
+
+def test_a_replayed_batch_replaces_itself(spark, scratch):
+    from batchwise.streaming.sinks import keyed_batches
+
+    write = keyed_batches(f"{scratch}/table")
+    for number, rows in ((0, [("a", 1), ("b", 1)]), (1, [("a", 5)]), (1, [("a", 2)])):
+        write(spark.createDataFrame(rows, "word string, n long"), number)
+    assert sorted(map(tuple, read_current(spark, f"{scratch}/table", ["word"]).collect())) == [("a", 2), ("b", 1)]
