@@ -164,13 +164,18 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(F.pandas_udf(similar, "boolean")("one", "other")).select("a", "b")
 
 
-def _shingle_sets(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """(id, own): the sorted shingles of every document in ``pairs``. The pairs of the first round hold all
-    documents that have a partner at all."""
+def _shingle_sets(docs: DataFrame, pairs: DataFrame, known: DataFrame | None) -> DataFrame:
+    """(id, own): the sorted shingles of every document in ``pairs``, and those already ``known``.
+
+    Each round can name documents that no earlier one did; only theirs are added.
+    """
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    if known:
+        wanted = wanted.join(known.select(F.col("id").alias("doc_id")), "doc_id", "left_anti")
     own = map_texts(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), "own array<bigint>",
                     lambda texts: [lists([np.sort(shingles(t).view(np.int64)) for t in texts])])
-    return materialize(own.withColumnRenamed("doc_id", "id").where(F.size("own") > 0), "shingles")[0]
+    added, _ = materialize(own.withColumnRenamed("doc_id", "id").where(F.size("own") > 0), "shingles")
+    return known.unionByName(added) if known else added
 
 
 def _groups(links: DataFrame) -> DataFrame:
@@ -198,7 +203,7 @@ def near_duplicates(docs: DataFrame, *, percent: int = 75, tile_rows: int = 20_0
     for one_each in (True, True, False):
         labelled = tiles.join(groups, "id", "left").withColumn("grp", F.coalesce("grp", "id"))
         pairs, _ = materialize(_pairs(labelled, percent, one_each), "pairs")
-        sets = sets or _shingle_sets(docs, pairs)
+        sets = _shingle_sets(docs, pairs, sets)
         found, _ = materialize(_confirmed(pairs, sets, percent), "links")
         links = links.unionByName(found) if links else found
         groups = _groups(links)

@@ -25,6 +25,18 @@ def _components(ids, links):
     return {i: find(i) for i in ids}
 
 
+def _near_duplicates(texts):
+    """(number of shingles, component) of each text, from comparing all pairs."""
+    sets = {}
+    for i, text in texts.items():
+        w = (text or "").lower().split()
+        sets[i] = {tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} if w else set()
+    links = [(a, b) for a in sets for b in sets if a < b and sets[a] and
+             100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    groups = _components(sets, links)
+    return {i: (len(sets[i]), groups[i]) for i in sets}
+
+
 def test_near_duplicates_equal_brute_force(documents):
     draw = random.Random(7)
     words = [f"w{i}" for i in range(300)]
@@ -36,22 +48,32 @@ def test_near_duplicates_equal_brute_force(documents):
             for _ in range(draw.randint(0, 6)):
                 own[draw.randrange(len(own))] = draw.choice(words)
             texts[len(texts) + 1] = " ".join(own)
-    sets = {}
-    for i, text in texts.items():
-        w = (text or "").lower().split()
-        sets[i] = {tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} if w else set()
-    links = [(a, b) for a in sets for b in sets if a < b and sets[a] and
-             100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
-    want = _components(sets, links)
+    want = _near_duplicates(texts)
     docs = documents(list(texts.items()))
     for tile_rows in (20_000, 7):
         got = jaccard.near_duplicates(docs, tile_rows=tile_rows).collect()
-        assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(sets[i]), want[i]) for i in sets}
+        assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == want
     kept = jaccard.keep_one_of_each(docs.unionByName(documents([(None, "x"), (None, "x"), (5, "one two three")])))
-    assert kept.columns == docs.columns and kept.count() == len(set(want.values())) + 1
+    assert kept.columns == docs.columns and kept.count() == len({group for _, group in want.values()}) + 1
     assert jaccard.near_duplicates(docs.limit(0)).collect() == []
 
 
+def test_an_original_is_linked_with_all_its_copies(documents):
+    draw = random.Random(8)
+    original = [f"w{i}" for i in range(1000)]
+    texts = {}
+    for i in range(100):  # each is close to the original, but to no other copy
+        own = list(original)
+        for at in draw.sample(range(1000), 25):
+            own[at] = f"x{i}"
+        texts[i] = " ".join(own)
+    texts[100] = " ".join(original)
+    want = _near_duplicates(texts)
+    assert {group for _, group in want.values()} == {0}
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.near_duplicates(documents(list(texts.items()))).collect()}
+    assert sum(got[i] != want[i] for i in want) == 0
+
+
 def test_near_duplicate_vectors_equal_brute_force(spark):
     draw = np.random.default_rng(3)
     rows = []
