@@ -4,10 +4,14 @@ A text compresses best with a dictionary of its own language. Each language know
 documents gets a raw-content zstandard dictionary made of sample texts; a text is encoded once with
 each of them and takes the language of the smallest result. When the runner-up is almost as small,
 the decision is marked as unreliable.
+
+Languages with few sample texts have small dictionaries. What size alone does to a result is measured
+on the text itself, with a dictionary in no language, and taken out of the comparison.
 """
 
 from __future__ import annotations
 
+import random
 import re
 from dataclasses import dataclass
 
@@ -38,7 +42,7 @@ def learn_languages(docs: DataFrame, *, texts_per_language: int = 400, max_text_
 
     Reads a repeatable sample of about ``texts_per_language`` whole texts of each language, none
     longer than ``max_text_chars``, which bounds what reaches the driver. Rows without a text,
-    language or doc_id teach nothing. A table without labelled rows gives a model that knows no language.
+    language or doc_id teach nothing, nor do languages without a single letter. A table without labelled rows gives a model that knows no language.
     """
     usable = docs.select("doc_id", "text", "lang").where(
         F.col("text").isNotNull() & (F.length("text") <= max_text_chars))
@@ -46,10 +50,9 @@ def learn_languages(docs: DataFrame, *, texts_per_language: int = 400, max_text_
     texts: dict[str, list[str]] = {}
     for lang, text in sorted(sample.toLocalIterator(), key=lambda r: (r[0], len(r[1]), r[1])):
         texts.setdefault(lang, []).append(text.lower())
-    # equal numbers of bytes for every language, or a larger dictionary would win by its size
-    whole = {lang: " ".join(t).encode() for lang, t in texts.items()}
-    room = min([dictionary_bytes, *map(len, whole.values())])
-    return LanguageModel({lang: _spread(data, room) for lang, data in whole.items()}, margin)
+    whole = {lang: " ".join(t) for lang, t in texts.items()}
+    return LanguageModel({lang: _spread(text.encode(), dictionary_bytes) for lang, text in whole.items()
+                          if _LETTER.search(text)}, margin)
 
 
 def _spread(data: bytes, room: int, piece: int = 1024) -> bytes:
@@ -60,6 +63,14 @@ def _spread(data: bytes, room: int, piece: int = 1024) -> bytes:
     return b"".join(data[i * len(data) // n:][: room // n] for i in range(n))
 
 
+def _in_no_language(data: bytes) -> bytes:
+    """The text of a dictionary with its letters exchanged for each other."""
+    text = data.decode(errors="ignore")
+    letters = sorted(set(_LETTER.findall(text)))
+    others = random.Random(1).sample(letters, len(letters))
+    return text.translate(str.maketrans(dict(zip(letters, others)))).encode()
+
+
 def language_column(model: LanguageModel, text: str = "text") -> Column:
     """Struct (lang_pred, score, reliable) for the whole text in column ``text``.
 
@@ -71,26 +82,34 @@ def language_column(model: LanguageModel, text: str = "text") -> Column:
     names = sorted(model.dictionaries)
 
     def identify(texts: pd.Series) -> pd.DataFrame:
-        coders = [_coder(model.dictionaries[n]) for n in names]
-        return pd.DataFrame([_decide(t, names, coders, model) for t in texts], columns=["lang_pred", "score", "reliable"])
+        largest = max(model.dictionaries.values(), key=len, default=b"")
+        coders = [_coder(model.dictionaries[n], len(largest)) for n in names]
+        lengths = [len(model.dictionaries[n]) for n in names]
+        neutral = _in_no_language(largest) if len(set(lengths)) > 1 else b""
+        plain = {n: _coder(neutral[:n], len(largest)) for n in set(lengths)} if neutral else {}
+        return pd.DataFrame([_decide(t, names, coders, lengths, plain, model) for t in texts], columns=["lang_pred", "score", "reliable"])
 
     return F.pandas_udf(identify, _RESULT)(F.col(text))
 
 
-def _coder(data: bytes) -> zstandard.ZstdCompressor:
+def _coder(data: bytes, largest: int) -> zstandard.ZstdCompressor:
     """Greedy search with matches from three bytes on: endings and short words tell languages apart."""
     params = zstandard.ZstdCompressionParameters.from_level(
-        3, source_size=4096, dict_size=len(data), min_match=3, strategy=zstandard.STRATEGY_GREEDY, write_content_size=False)
+        3, source_size=4096, dict_size=largest, min_match=3, strategy=zstandard.STRATEGY_GREEDY, write_content_size=False)
     ready = zstandard.ZstdCompressionDict(data, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     return zstandard.ZstdCompressor(compression_params=params, dict_data=ready)
 
 
-def _decide(text, names, coders, model):
+def _decide(text, names, coders, lengths, plain, model):
     if text is None or not names or not _LETTER.search(text):
         return UNKNOWN, 0.0, False
     # slices keep the dictionary in reach of a long text from its first to its last character
     parts = [text[i:i + model.slice_chars].lower().encode() for i in range(0, len(text), model.slice_chars)]
-    sizes = sorted((sum(len(coder.compress(p)) for p in parts), name) for coder, name in zip(coders, names))
+    # each result as it would be if its dictionary were as long as the largest one
+    by_length = {n: sum(len(coder.compress(p)) for p in parts) for n, coder in plain.items()}
+    fair = {n: by_length[max(by_length)] / size for n, size in by_length.items()}
+    sizes = sorted((sum(len(coder.compress(p)) for p in parts) * fair.get(n, 1), name)
+                   for coder, n, name in zip(coders, lengths, names))
     score = 1 - sizes[0][0] / sizes[1][0] if len(sizes) > 1 else 1.0
     return sizes[0][1], score, score >= model.margin
 

@@ -127,3 +127,19 @@ def test_languages(documents):
     assert kept.columns == docs.columns and kept.count() == 120
     nothing = language.learn_languages(docs.limit(0))
     assert language.identify_language(docs, nothing).where("lang_pred <> 'und'").count() == 0
+
+
+def test_a_rare_language_leaves_the_others_alone(documents):
+    draw = random.Random(9)
+    parts = {"aa": ["tion", "the", "ing", "wh"], "bb": ["thon", "tie", "ung", "wa"], "cc": ["ción", "que", "ado", "ñ"]}  # made-up languages
+
+    def prose(lang):
+        return " ".join("".join(draw.choices(parts[lang], k=3)) for _ in range(80))
+
+    rows = [(i, prose(lang), lang) for i, lang in enumerate(["aa", "bb"] * 60)]
+    rows += [(200, prose("cc"), "cc"), (201, prose("cc"), None), (300, "wh", "typo"), (301, "", "empty")]
+    docs = documents(rows)
+    model = language.learn_languages(docs.where("doc_id < 80 OR doc_id IN (200, 300, 301)"))
+    found = {r.doc_id: r for r in language.identify_language(docs, model).collect()}
+    assert all(found[i].lang_pred == ["aa", "bb"][i % 2] and found[i].reliable for i in range(80, 120))
+    assert found[201].lang_pred == "cc" and "empty" not in model.dictionaries
