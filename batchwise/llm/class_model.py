@@ -2,16 +2,16 @@
 
 The probability of a word is that of its class after the class before, times that of the word in its
 class. Exchange clustering gives the most frequent words their classes: each word in turn moves to the
-class that makes the text most likely. All other words, known or not, belong to the class of their
-ending, so that a text of any words has a finite score. Both factors are smoothed and sum to one.
+class that makes the text most likely. Every other word seen in training then moves to the class that
+suits its neighbours best. Only words never seen belong to the class of their ending, so that a text of
+any words has a finite score. Both factors are smoothed and sum to one.
 """
 
 from __future__ import annotations
 
 import math
 import zlib
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchwise.llm.texts import counted, map_texts
+from batchwise.llm.texts import ROWS, lists, map_texts
 from batchwise.llm.vocabulary import count_pieces, most_frequent
 from batchwise.sources.filesystem import materialize
 
@@ -92,104 +92,204 @@ def exchange(follows: np.ndarray, movable: int, classes: int, sweeps: int = 8) -
     return own
 
 
+CLASS_BITS = 16  # a word's code is its count, shifted by these, plus its class
+
+
 @dataclass
 class ClassModel:
-    """What scoring needs besides the counts of rare words."""
+    """What scoring needs besides the table of rare words."""
 
+    known: dict[bytes, int]  # codes of the frequent words
     symbols: Symbols
     classes: np.ndarray  # of each symbol
     transitions: np.ndarray  # log10 P(class | class before)
     sizes: np.ndarray  # log10 of each class's smoothed number of tokens
-    counts: dict[bytes, int]  # of the frequent words
     tokens: int
     distinct: int
 
+    def codes(self, words: list[bytes], rare: dict[bytes, int]) -> np.ndarray:
+        """The code of each word; those in neither dictionary have count 0 and the class of their ending."""
+        known, ending, own = self.known, self.symbols.ending, self.classes
+        return np.array([c if (c := known.get(w)) is not None else c if (c := rare.get(w)) is not None
+                         else own[ending(w[-2:])] for w in words], np.int64)
+
 
 def learn_model(docs: DataFrame, *, clustered: int = 1000, classes: int = 48, endings: int = 96,
                 frequent: int = 200_000) -> tuple[ClassModel, DataFrame]:
-    """The model, and the table (piece, n) of all word counts, from every ``text`` of ``docs``.
+    """The model, and the table (piece, n, class) of all words, from every ``text`` of ``docs``.
 
-    The ``clustered`` most frequent words are exchanged between ``classes`` classes. Neighbour counts are
-    taken over their symbols and ``endings`` more, so their table has the same bound for any corpus. The
-    counts of the ``frequent`` most frequent words are part of the model.
+    The ``clustered`` most frequent words are exchanged between ``classes`` classes, with ``endings``
+    more for the rest. All other words are then placed by their neighbours, and the classes are counted
+    again. The ``frequent`` most frequent words are part of the model.
     """
     counts, _ = materialize(count_pieces(docs, words_of, "binary"), "word-counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    common = {bytes(r["piece"]): r["n"] for r in most_frequent(counts, frequent).toLocalIterator()}
-    symbols = Symbols(list(common)[:clustered], endings)
+    symbols = Symbols([bytes(r["piece"]) for r in most_frequent(counts, clustered).toLocalIterator()], endings)
     size = symbols.first + endings
-    follows = np.zeros(size * size)
-    pairs = _neighbours(docs, symbols, size).toArrow()
-    follows[np.asarray(pairs.column("pair"))] = np.asarray(pairs.column("n"))
-    own = exchange(follows.reshape(size, size), symbols.first, min(classes, max(1, symbols.first)))
+    follows = _square(_neighbours(docs.select("text"), lambda words, _: symbols.of(words), size), size)
+    own = exchange(follows, symbols.first, min(classes, max(1, symbols.first)))
     total = int(own.max()) + 1
     between = np.zeros((total, total))
-    np.add.at(between, (own[:, None], own[None, :]), follows.reshape(size, size))
+    np.add.at(between, (own[:, None], own[None, :]), follows)
+
+    first = docs.sparkSession.createDataFrame([(bytearray(w), int(own[i])) for w, i in symbols.items()], "piece binary, class int")
+    placed = _placed(_contexts(docs, symbols, own, total), symbols, own, between)
+    words, _ = materialize(counts.join(placed.unionByName(first), "piece"), "word-classes")
+    known = {bytes(r["piece"]): r["n"] << CLASS_BITS | r["class"] for r in most_frequent(words, frequent).toLocalIterator()}
+    model = ClassModel(known, symbols, own, between, between, tokens, distinct)
+    between = _square(_neighbours(_with_rare(docs, model, words).select("text", "rare"), _classes(docs, model), total), total)
     inside = np.zeros((2, total))  # tokens and distinct words of each class
-    for row in _sizes_by_ending(counts, endings).toLocalIterator():
-        inside[:, own[symbols.first + row["ending"]]] += row["n"], row["words"]
-    for word, i in symbols.items():
-        n = common[word]
-        inside[:, own[symbols.first + zlib.crc32(word[-2:]) % endings]] -= n, 1
-        inside[:, own[i]] += n, 1
-    return ClassModel(symbols, own, np.log10((between + 0.1) / (between.sum(1, keepdims=True) + 0.1 * total)),
-                      np.log10(inside[0] + 0.5 * (inside[1] + 1)), common, tokens, distinct), counts
+    for row in words.groupBy("class").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).toLocalIterator():
+        inside[:, row["class"]] = row["n"], row["words"]
+    model.transitions = np.log10((between + 0.1) / (between.sum(1, keepdims=True) + 0.1 * total))
+    model.sizes = np.log10(inside[0] + 0.5 * (inside[1] + 1))
+    return model, words
+
+
+def _classes(docs: DataFrame, model: ClassModel) -> Callable[[list[bytes], dict], np.ndarray]:
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return lambda words, rare: shared.value.codes(words, rare) & ((1 << CLASS_BITS) - 1)
 
 
-def _sizes_by_ending(counts: DataFrame, endings: int) -> DataFrame:
-    last = F.when(F.length("piece") > 2, F.expr("substring(piece, -2, 2)")).otherwise(F.col("piece"))
-    return counts.groupBy((F.crc32(last) % endings).alias("ending")).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words"))
+def _square(pairs: DataFrame, size: int) -> np.ndarray:
+    table, found = np.zeros(size * size), pairs.toArrow()
+    table[np.asarray(found.column("pair"))] = np.asarray(found.column("n"))
+    return table.reshape(size, size)
 
 
-def _neighbours(docs: DataFrame, symbols: Symbols, size: int) -> DataFrame:
-    """(pair, n): how often symbol pair % size comes after symbol pair // size."""
+def _texts_and_rare(batch: pa.RecordBatch) -> Iterator[tuple[list[bytes], dict[bytes, int]]]:
+    """The words of each text, and the codes of its rare words if the batch has them."""
+    for start in range(0, batch.num_rows, ROWS):
+        part = batch.slice(start, ROWS)
+        rare = part.column("rare").to_pylist() if "rare" in part.schema.names else [None] * part.num_rows
+        for words, own in zip(words_of([t or "" for t in part.column("text").to_pylist()]), rare):
+            yield words, {r["piece"]: r["code"] for r in own or ()}
+
+
+def _neighbours(texts: DataFrame, of: Callable[[list[bytes], dict], np.ndarray], size: int) -> DataFrame:
+    """(pair, n): how often number pair % size comes after number pair // size, as ``of`` numbers the words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(size * size, np.int64)
-        before = symbols.of([END])
+        before = of([END], {})
         for batch in batches:
-            for words in words_of([t or "" for t in batch.column(0).to_pylist()]):
-                own = symbols.of(words)
+            for words, rare in _texts_and_rare(batch):
+                own = of(words, rare)
                 np.add.at(seen, np.concatenate([before, own[:-1]]) * size + own, 1)
         found = np.flatnonzero(seen)
         for start in range(0, len(found), 100_000):
             part = found[start:start + 100_000]
             yield pa.record_batch([pa.array(part), pa.array(seen[part])], ["pair", "n"])
 
-    return docs.select("text").mapInArrow(run, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(run, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
+
 
+def _contexts(docs: DataFrame, symbols: Symbols, own: np.ndarray, total: int, at_once: int = 2_000_000) -> DataFrame:
+    """(piece, at, n) for words without a symbol of their own: how often class ``at`` stands before them,
+    or class at - total after them."""
 
-def score_texts(docs: DataFrame, model: ClassModel, counts: DataFrame) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers, keys, held = {}, [], 0
+        start = own[symbols.of([END])]
+        for batch in batches:
+            for words, _ in _texts_and_rare(batch):
+                found = symbols.of(words)
+                classes, at = own[found], np.flatnonzero(found >= symbols.first)
+                ids = np.array([numbers.setdefault(words[i], len(numbers)) for i in at], np.int64) * (2 * total)
+                keys += [ids + np.concatenate([start, classes[:-1]])[at], ids + total + np.append(classes[1:], start)[at]]
+                held += 2 * len(at)
+                if held >= at_once:
+                    yield from table(numbers, keys)
+                    numbers, keys, held = {}, [], 0
+        if held:
+            yield from table(numbers, keys)
+
+    def table(numbers: dict, keys: list) -> Iterator[pa.RecordBatch]:
+        pieces = pa.array(numbers, pa.binary())
+        found, n = np.unique(np.concatenate(keys), return_counts=True)
+        for i in range(0, len(found), 100_000):
+            part = found[i:i + 100_000]
+            yield pa.record_batch([pieces.take(pa.array(part // (2 * total))), pa.array((part % (2 * total)).astype(np.int32)),
+                                   pa.array(n[i:i + 100_000])], ["piece", "at", "n"])
+
+    return docs.select("text").mapInArrow(run, "piece binary, at int, n bigint").groupBy("piece", "at").agg(F.sum("n").alias("n"))
+
+
+def _placed(contexts: DataFrame, symbols: Symbols, own: np.ndarray, between: np.ndarray) -> DataFrame:
+    """(piece, class): the class that gains most from each word of ``contexts``.
+
+    Such a word is small against a class, so the gain is the log-likelihood of its neighbours there. In
+    the class of its ending, its own occurrences are taken out first.
+    """
+    total = len(between)
+
+    def fit(table):  # rows: neighbours before, then after; columns: classes
+        return np.log((np.maximum(table, 0) + 0.1) / (np.maximum(table, 0).sum(0) + 0.1 * total))
+
+    weights = np.concatenate([fit(between), fit(between.T)])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, batch.num_rows, 2048):
+                part = batch.slice(first, 2048)
+                seen, pieces = part.column("seen"), part.column("piece")
+                rows, flat = np.repeat(np.arange(part.num_rows), np.asarray(seen.value_lengths())), seen.flatten()
+                near = np.zeros((part.num_rows, 2 * total))
+                near[rows, np.asarray(flat.field("at"))] = np.asarray(flat.field("n"))
+                gain = near @ weights
+                old = own[[symbols.ending(w[-2:]) for w in pieces.to_pylist()]]
+                rest = np.concatenate([fit(between[:, old] - near[:, :total].T), fit(between.T[:, old] - near[:, total:].T)])
+                gain[np.arange(len(old)), old] = (near * rest.T).sum(1)
+                yield pa.record_batch([pieces, pa.array(gain.argmax(1).astype(np.int32))], ["piece", "class"])
+
+    grouped = contexts.groupBy("piece").agg(F.collect_list(F.struct("at", "n")).alias("seen"))
+    return grouped.mapInArrow(run, "piece binary, class int")
+
+
+def _with_rare(docs: DataFrame, model: ClassModel, words: DataFrame) -> DataFrame:
+    """(doc_id, text, rare): each row with the codes of its training words that the model does not hold."""
+    shared = docs.sparkSession.sparkContext.broadcast(model.known)
+    rows, _ = materialize(docs.select("doc_id", "text").withColumn("row", F.monotonically_increasing_id()), "texts")
+
+    def missing(texts: list[str]) -> list[pa.Array]:
+        known = shared.value
+        found = [[w for w in set(own) if w not in known] for own in words_of(texts)]
+        return [lists([len(f) for f in found], pa.array([w for f in found for w in f], pa.binary()))]
+
+    rare = map_texts(rows.select(F.col("row").alias("doc_id"), "text"), "pieces array<binary>", missing)
+    code = F.shiftleft("n", CLASS_BITS) + F.col("class")
+    rare = (rare.select(F.col("doc_id").alias("row"), F.explode("pieces").alias("piece")).join(words, "piece")
+            .groupBy("row").agg(F.collect_list(F.struct("piece", code.alias("code"))).alias("rare")))
+    return rows.join(rare, "row", "left").select("doc_id", "text", "rare")
+
+
+def score_texts(docs: DataFrame, model: ClassModel, words: DataFrame) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score, perplexity) for every row of ``docs``.
 
     Scores are log10 probabilities of the whole text with its end; a null or empty text is an end alone.
     base_score takes each word by its frequency only. n_known counts the tokens seen in training.
-    perplexity is that of ``score`` per token. Words that the model holds no count for are joined to ``counts``.
+    perplexity is that of ``score`` per token. Words that the model does not hold are joined to ``words``.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def run(texts: list[str]) -> list[pa.Array]:
-        m, numbers, rare = shared.value, [], []
-        start = m.classes[m.symbols.of([END])]
-        for words in words_of(texts):
-            own = m.classes[m.symbols.of(words)]
-            before = np.concatenate([start, own[:-1]])
-            seen = np.array([m.counts.get(w, 0) for w in words], float)
-            rare.append(Counter(words[i] for i in np.flatnonzero(seen == 0)))
-            numbers.append((len(words), int((seen > 0).sum()), float(np.log10(seen[seen > 0] + 0.5).sum()),
-                            float((m.transitions[before, own] - m.sizes[own]).sum())))
-        return [*map(pa.array, zip(*numbers)), counted(rare, pa.binary())]
-
-    rows, _ = materialize(map_texts(docs, "n_tokens bigint, known bigint, words double, classes double, "
-                                          "rare array<struct<piece:binary,times:int>>", run)
-                          .withColumn("row", F.monotonically_increasing_id()), "scored-rows")
-    times, n = F.col("times"), F.coalesce("n", F.lit(0))
-    rare = (rows.select("row", F.inline("rare")).join(counts, "piece", "left").groupBy("row")
-            .agg(F.sum(F.when(n > 0, times).otherwise(0)).alias("more_known"), F.sum(times * F.log10(n + 0.5)).alias("more")))
-    words = F.col("words") + F.coalesce("more", F.lit(0.0))
     base = math.log10(model.tokens + 0.5 * (model.distinct + 1))
-    scored = rows.drop("rare").join(rare, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
-        F.lit(model.tokens).cast("long").alias("train_tokens"), (words - F.col("n_tokens") * base).alias("base_score"),
-        (words + F.col("classes")).alias("score"))
-    return scored.withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        m, mask = shared.value, (1 << CLASS_BITS) - 1
+        start = m.codes([END], {}) & mask
+        for batch in batches:
+            numbers = []
+            for words, rare in _texts_and_rare(batch):
+                codes = m.codes(words, rare)
+                seen, own = codes >> CLASS_BITS, codes & mask
+                single = float(np.log10(seen + 0.5).sum())
+                linked = float((m.transitions[np.concatenate([start, own[:-1]]), own] - m.sizes[own]).sum())
+                numbers.append((len(words), int((seen > 0).sum()), single - len(words) * base, single + linked))
+            if numbers:
+                yield pa.record_batch([batch.column("doc_id"), *map(pa.array, zip(*numbers))],
+                                      ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    scored = _with_rare(docs, model, words).mapInArrow(
+        run, f"doc_id {kind}, n_tokens bigint, n_known bigint, base_score double, score double")
+    return scored.select("doc_id", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score",
+                         "score", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")).alias("perplexity"))

@@ -114,6 +114,17 @@ def test_class_model_scores(documents):
     assert sum(got[i].score for i in range(150, 200)) > sum(got[i].base_score for i in range(150, 200))
 
 
+def test_words_outside_the_clustering_get_classes_by_their_neighbours(documents):
+    draw = random.Random(5)
+    nouns, verbs = [f"n{i}xx" for i in range(40)], [f"v{i}xx" for i in range(40)]  # endings tell nothing
+    docs = documents([(i, " ".join(x for _ in range(15) for x in (draw.choice(nouns), draw.choice(verbs)))) for i in range(300)])
+    model, words = class_model.learn_model(docs.where("doc_id < 200"), frequent=30, clustered=12, classes=4)
+    own = {bytes(r["piece"]).decode(): r["class"] for r in words.collect()}
+    assert not {own[w] for w in nouns} & {own[w] for w in verbs}
+    gained = [(r.score - r.base_score) / r.n_tokens for r in class_model.score_texts(docs.where("doc_id >= 200"), model, words).collect()]
+    assert len(gained) == 100 and min(gained) > 0.2  # knowing the kind of the next word halves the choice: log10(2) = 0.3
+
+
 def test_packing_keeps_every_byte_and_conflict(documents):
     draw = random.Random(6)
     rows = [(i, "x" * draw.choice([0, 10, 90, 150, 350]) + str(i % 50), None, f"s{draw.randrange(4)}") for i in range(300)]
