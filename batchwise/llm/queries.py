@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchwise.llm import (bpe, class_model, jaccard, language, packing, quality, sharding, token_counts,
-                           vectors)
+from batchwise.llm import (alignment, bpe, class_model, exact, jaccard, language, lexical, packing, quality,
+                           sharding, token_counts, vectors)
 from batchwise.sources.tables import read_table
 
 
@@ -80,3 +80,19 @@ def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     model, counts = class_model.learn_model(docs.where(~held_out))
     scored = class_model.score_texts(docs, model, counts)
     return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece vocabulary fit together in every document."""
+    return alignment.align_corpus(read_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                                  tokenizer_file("piece_bpe_32k.model"))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that share the most telling words with each benchmark item."""
+    return lexical.rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The document that stands for every text, upper and lower case aside, and the number of its copies."""
+    return exact.exact_duplicates(read_table(spark, tables_dir, "documents"))
