@@ -5,23 +5,26 @@ class. Exchange clustering gives the most frequent words their classes: each wor
 class that makes the text most likely. Every other word seen in training then moves to the class that
 suits its neighbours best. Only words never seen belong to the class of their ending, so that a text of
 any words has a finite score. Both factors are smoothed and sum to one.
+
+The most frequent words go to every task. The others are looked up once for all texts, those to learn from and
+those to score alike; what is kept of a text are then the numbers of its class pairs.
 """
 
 from __future__ import annotations
 
 import math
 import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchwise.llm.texts import ROWS, lists, map_texts
 from batchwise.llm.vocabulary import count_pieces, most_frequent
-from batchwise.sources.filesystem import materialize
+from batchwise.sources.filesystem import delete, materialize
 
 END = b""  # closes every text, and stands before its first word
 
@@ -97,16 +100,19 @@ CLASS_BITS = 16  # a word's code is its count, shifted by these, plus its class
 
 @dataclass
 class ClassModel:
-    """What scoring needs besides the table of rare words."""
+    """What tasks need besides the table of rare words."""
 
     known: dict[bytes, int]  # codes of the frequent words
     symbols: Symbols
     classes: np.ndarray  # of each symbol
-    transitions: np.ndarray  # log10 P(class | class before)
     sizes: np.ndarray  # log10 of each class's smoothed number of tokens
     tokens: int
     distinct: int
 
+    def rare(self, words: list[bytes]) -> list[bytes]:
+        """The distinct words whose codes the model doesn't hold, in the order of the text."""
+        return [w for w in dict.fromkeys(words) if w not in self.known]
+
     def codes(self, words: list[bytes], rare: dict[bytes, int]) -> np.ndarray:
         """The code of each word; those in neither dictionary have count 0 and the class of their ending."""
         known, ending, own = self.known, self.symbols.ending, self.classes
@@ -114,19 +120,19 @@ class ClassModel:
                          else own[ending(w[-2:])] for w in words], np.int64)
 
 
-def learn_model(docs: DataFrame, *, clustered: int = 1000, classes: int = 48, endings: int = 96,
-                frequent: int = 200_000) -> tuple[ClassModel, DataFrame]:
-    """The model, and the table (piece, n, class) of all words, from every ``text`` of ``docs``.
+def place_words(docs: DataFrame, *, clustered: int = 1000, classes: int = 48, endings: int = 96,
+                frequent: int = 200_000) -> tuple[ClassModel, DataFrame, str]:
+    """The model of every ``text`` of ``docs``, the table (piece, n, class) of all their words, and its path.
 
     The ``clustered`` most frequent words are exchanged between ``classes`` classes, with ``endings``
-    more for the rest. All other words are then placed by their neighbours, and the classes are counted
-    again. The ``frequent`` most frequent words are part of the model.
+    more for the rest. All other words are then placed by their neighbours. The ``frequent`` most frequent
+    words are part of the model.
     """
-    counts, _ = materialize(count_pieces(docs, words_of, "binary"), "word-counts")
+    counts, path = materialize(count_pieces(docs, words_of, "binary"), "word-counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     symbols = Symbols([bytes(r["piece"]) for r in most_frequent(counts, clustered).toLocalIterator()], endings)
     size = symbols.first + endings
-    follows = _square(_neighbours(docs.select("text"), lambda words, _: symbols.of(words), size), size)
+    follows = _square(_neighbours(docs, symbols, size), size)
     own = exchange(follows, symbols.first, min(classes, max(1, symbols.first)))
     total = int(own.max()) + 1
     between = np.zeros((total, total))
@@ -134,92 +140,88 @@ def learn_model(docs: DataFrame, *, clustered: int = 1000, classes: int = 48, en
 
     first = docs.sparkSession.createDataFrame([(bytearray(w), int(own[i])) for w, i in symbols.items()], "piece binary, class int")
     placed = _placed(_contexts(docs, symbols, own, total), symbols, own, between)
-    words, _ = materialize(counts.join(placed.unionByName(first), "piece"), "word-classes")
+    words, words_path = materialize(counts.join(placed.unionByName(first), "piece"), "word-classes")
+    delete(docs.sparkSession, path)
     known = {bytes(r["piece"]): r["n"] << CLASS_BITS | r["class"] for r in most_frequent(words, frequent).toLocalIterator()}
-    model = ClassModel(known, symbols, own, between, between, tokens, distinct)
-    between = _square(_neighbours(_with_rare(docs, model, words).select("text", "rare"), _classes(docs, model), total), total)
     inside = np.zeros((2, total))  # tokens and distinct words of each class
     for row in words.groupBy("class").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).toLocalIterator():
         inside[:, row["class"]] = row["n"], row["words"]
-    model.transitions = np.log10((between + 0.1) / (between.sum(1, keepdims=True) + 0.1 * total))
-    model.sizes = np.log10(inside[0] + 0.5 * (inside[1] + 1))
-    return model, words
-
-
-def _classes(docs: DataFrame, model: ClassModel) -> Callable[[list[bytes], dict], np.ndarray]:
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    return lambda words, rare: shared.value.codes(words, rare) & ((1 << CLASS_BITS) - 1)
+    sizes = np.log10(inside[0] + 0.5 * (inside[1] + 1))
+    return ClassModel(known, symbols, own, sizes, tokens, distinct), words, words_path
 
 
 def _square(pairs: DataFrame, size: int) -> np.ndarray:
-    table, found = np.zeros(size * size), pairs.toArrow()
+    table, found = np.zeros(size * size), pairs.groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     table[np.asarray(found.column("pair"))] = np.asarray(found.column("n"))
     return table.reshape(size, size)
 
 
-def _texts_and_rare(batch: pa.RecordBatch) -> Iterator[tuple[list[bytes], dict[bytes, int]]]:
-    """The words of each text, and the codes of its rare words if the batch has them."""
-    for start in range(0, batch.num_rows, ROWS):
-        part = batch.slice(start, ROWS)
-        rare = part.column("rare").to_pylist() if "rare" in part.schema.names else [None] * part.num_rows
-        for words, own in zip(words_of([t or "" for t in part.column("text").to_pylist()]), rare):
-            yield words, {r["piece"]: r["code"] for r in own or ()}
+def _counted(seen: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """(pair, n) for the places of ``seen`` that aren't zero."""
+    found = np.flatnonzero(seen)
+    for start in range(0, len(found), 100_000):
+        part = found[start:start + 100_000]
+        yield pa.record_batch([pa.array(part), pa.array(seen[part])], ["pair", "n"])
+
 
+def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[list[bytes]]:
+    """The words of each text."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS):
+            yield from words_of([t or "" for t in batch.column("text").slice(start, ROWS).to_pylist()])
 
-def _neighbours(texts: DataFrame, of: Callable[[list[bytes], dict], np.ndarray], size: int) -> DataFrame:
-    """(pair, n): how often number pair % size comes after number pair // size, as ``of`` numbers the words."""
+
+def _neighbours(docs: DataFrame, symbols: Symbols, size: int) -> DataFrame:
+    """(pair, n) of each task: how often symbol pair % size comes after symbol pair // size."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(size * size, np.int64)
-        before = of([END], {})
-        for batch in batches:
-            for words, rare in _texts_and_rare(batch):
-                own = of(words, rare)
-                np.add.at(seen, np.concatenate([before, own[:-1]]) * size + own, 1)
-        found = np.flatnonzero(seen)
-        for start in range(0, len(found), 100_000):
-            part = found[start:start + 100_000]
-            yield pa.record_batch([pa.array(part), pa.array(seen[part])], ["pair", "n"])
+        seen, before = np.zeros(size * size, np.int64), symbols.of([END])
+        for words in _split(batches):
+            own = symbols.of(words)
+            np.add.at(seen, np.concatenate([before, own[:-1]]) * size + own, 1)
+        yield from _counted(seen)
 
-    return texts.mapInArrow(run, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(run, "pair bigint, n bigint")
 
 
-def _contexts(docs: DataFrame, symbols: Symbols, own: np.ndarray, total: int, at_once: int = 2_000_000) -> DataFrame:
-    """(piece, at, n) for words without a symbol of their own: how often class ``at`` stands before them,
-    or class at - total after them."""
+def _contexts(docs: DataFrame, symbols: Symbols, own: np.ndarray, total: int, at_once: int = 1_000_000) -> DataFrame:
+    """(piece, near) for words without a symbol of their own: two bytes for each word beside them. These hold the
+    class of a word before, or ``total`` more than the class of a word after."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers, keys, held = {}, [], 0
         start = own[symbols.of([END])]
-        for batch in batches:
-            for words, _ in _texts_and_rare(batch):
-                found = symbols.of(words)
-                classes, at = own[found], np.flatnonzero(found >= symbols.first)
-                ids = np.array([numbers.setdefault(words[i], len(numbers)) for i in at], np.int64) * (2 * total)
-                keys += [ids + np.concatenate([start, classes[:-1]])[at], ids + total + np.append(classes[1:], start)[at]]
-                held += 2 * len(at)
-                if held >= at_once:
-                    yield from table(numbers, keys)
-                    numbers, keys, held = {}, [], 0
+        for words in _split(batches):
+            found = symbols.of(words)
+            classes, at = own[found], np.flatnonzero(found >= symbols.first)
+            ids = np.array([numbers.setdefault(words[i], len(numbers)) for i in at], np.int64) * (2 * total)
+            keys += [ids + np.concatenate([start, classes[:-1]])[at], ids + total + np.append(classes[1:], start)[at]]
+            held += 2 * len(at)
+            if held >= at_once:
+                yield from table(numbers, keys)
+                numbers, keys, held = {}, [], 0
         if held:
             yield from table(numbers, keys)
 
     def table(numbers: dict, keys: list) -> Iterator[pa.RecordBatch]:
-        pieces = pa.array(numbers, pa.binary())
-        found, n = np.unique(np.concatenate(keys), return_counts=True)
-        for i in range(0, len(found), 100_000):
-            part = found[i:i + 100_000]
-            yield pa.record_batch([pieces.take(pa.array(part // (2 * total))), pa.array((part % (2 * total)).astype(np.int32)),
-                                   pa.array(n[i:i + 100_000])], ["piece", "at", "n"])
+        key = np.sort(np.concatenate(keys))
+        near = (key % (2 * total)).astype(np.uint16).tobytes()
+        ends = 2 * np.searchsorted(key, np.arange(len(numbers) + 1) * 2 * total)
+        pieces = [*numbers]
+        for i in range(0, len(pieces), 20_000):
+            cuts = ends[i:i + 20_001].tolist()
+            yield pa.record_batch([pa.array(pieces[i:i + 20_000], pa.binary()),
+                                   pa.array([near[a:b] for a, b in zip(cuts, cuts[1:])], pa.binary())], ["piece", "near"])
 
-    return docs.select("text").mapInArrow(run, "piece binary, at int, n bigint").groupBy("piece", "at").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(run, "piece binary, near binary")
 
 
 def _placed(contexts: DataFrame, symbols: Symbols, own: np.ndarray, between: np.ndarray) -> DataFrame:
     """(piece, class): the class that gains most from each word of ``contexts``.
 
     Such a word is small against a class, so the gain is the log-likelihood of its neighbours there. In
-    the class of its ending, its own occurrences are taken out first.
+    the class of its ending, its own occurrences are taken out first. The rows of a word follow one another
+    and are added up as they come, so that a frequent word takes no more memory than any other.
     """
     total = len(between)
 
@@ -228,68 +230,127 @@ def _placed(contexts: DataFrame, symbols: Symbols, own: np.ndarray, between: np.
 
     weights = np.concatenate([fit(between), fit(between.T)])
 
+    def best(pieces: list[bytes], near: np.ndarray) -> pa.RecordBatch:
+        gain = near @ weights
+        old = own[[symbols.ending(w[-2:]) for w in pieces]]
+        rest = np.concatenate([fit(between[:, old] - near[:, :total].T), fit(between.T[:, old] - near[:, total:].T)])
+        gain[np.arange(len(old)), old] = (near * rest.T).sum(1)
+        return pa.record_batch([pa.array(pieces, pa.binary()), pa.array(gain.argmax(1).astype(np.int32))], ["piece", "class"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, seen = [], np.zeros((0, 2 * total))  # the word that may go on in the next rows
         for batch in batches:
             for first in range(0, batch.num_rows, 2048):
                 part = batch.slice(first, 2048)
-                seen, pieces = part.column("seen"), part.column("piece")
-                rows, flat = np.repeat(np.arange(part.num_rows), np.asarray(seen.value_lengths())), seen.flatten()
-                near = np.zeros((part.num_rows, 2 * total))
-                near[rows, np.asarray(flat.field("at"))] = np.asarray(flat.field("n"))
-                gain = near @ weights
-                old = own[[symbols.ending(w[-2:]) for w in pieces.to_pylist()]]
-                rest = np.concatenate([fit(between[:, old] - near[:, :total].T), fit(between.T[:, old] - near[:, total:].T)])
-                gain[np.arange(len(old)), old] = (near * rest.T).sum(1)
-                yield pa.record_batch([pieces, pa.array(gain.argmax(1).astype(np.int32))], ["piece", "class"])
-
-    grouped = contexts.groupBy("piece").agg(F.collect_list(F.struct("at", "n")).alias("seen"))
-    return grouped.mapInArrow(run, "piece binary, class int")
+                pieces, near = last + part.column("piece").to_pylist(), part.column("near").to_pylist()
+                new = np.array([True] + [a != b for a, b in zip(pieces, pieces[1:])])
+                row = np.cumsum(new) - 1
+                table = np.zeros((row[-1] + 1, 2 * total))
+                table[:len(last)] = seen
+                np.add.at(table, (np.repeat(row[len(last):], [len(n) // 2 for n in near]), np.frombuffer(b"".join(near), np.uint16)), 1)
+                names = [pieces[i] for i in np.flatnonzero(new)]
+                if len(names) > 1:
+                    yield best(names[:-1], table[:-1])
+                last, seen = names[-1:], table[-1:]
+        if last:
+            yield best(last, seen)
+
+    return contexts.repartition("piece").sortWithinPartitions("piece").mapInArrow(run, "piece binary, class int")
 
 
 def _with_rare(docs: DataFrame, model: ClassModel, words: DataFrame) -> DataFrame:
-    """(doc_id, text, rare): each row with the codes of its training words that the model does not hold."""
-    shared = docs.sparkSession.sparkContext.broadcast(model.known)
-    rows, _ = materialize(docs.select("doc_id", "text").withColumn("row", F.monotonically_increasing_id()), "texts")
+    """``docs`` with a column rare: (at, code) for the training words among ``model.rare`` of each text.
+
+    Two hashes of a row name it, so only these travel with its words; rows that share them are equal.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    named = docs.withColumn("row", F.struct(F.xxhash64("doc_id", "text").alias("a"), F.hash("doc_id", "text").alias("b")))
 
     def missing(texts: list[str]) -> list[pa.Array]:
-        known = shared.value
-        found = [[w for w in set(own) if w not in known] for own in words_of(texts)]
+        found = [shared.value.rare(own) for own in words_of(texts)]
         return [lists([len(f) for f in found], pa.array([w for f in found for w in f], pa.binary()))]
 
-    rare = map_texts(rows.select(F.col("row").alias("doc_id"), "text"), "pieces array<binary>", missing)
-    code = F.shiftleft("n", CLASS_BITS) + F.col("class")
-    rare = (rare.select(F.col("doc_id").alias("row"), F.explode("pieces").alias("piece")).join(words, "piece")
-            .groupBy("row").agg(F.collect_list(F.struct("piece", code.alias("code"))).alias("rare")))
-    return rows.join(rare, "row", "left").select("doc_id", "text", "rare")
+    rare = map_texts(named.select(F.col("row").alias("doc_id"), "text"), "pieces array<binary>", missing)
+    code = (F.shiftleft("n", CLASS_BITS) + F.col("class")).alias("code")
+    rare = (rare.select(F.col("doc_id").alias("row"), F.posexplode("pieces").alias("at", "piece"))
+            .join(words.select("piece", code), "piece").groupBy("row").agg(F.collect_list(F.struct("at", "code")).alias("rare")))
+    return named.join(rare, "row", "left").drop("row")
 
 
-def score_texts(docs: DataFrame, model: ClassModel, words: DataFrame) -> DataFrame:
-    """(doc_id, n_tokens, n_known, train_tokens, base_score, score, perplexity) for every row of ``docs``.
+def _code_texts(docs: DataFrame, model: ClassModel, words: DataFrame) -> DataFrame:
+    """(doc_id, learn, n_tokens, n_known, single, inside, pairs, times) for every row of ``docs`` (doc_id, text, learn).
 
-    Scores are log10 probabilities of the whole text with its end; a null or empty text is an end alone.
-    base_score takes each word by its frequency only. n_known counts the tokens seen in training.
-    perplexity is that of ``score`` per token. Words that the model does not hold are joined to ``words``.
+    single and inside add up the log10 counts of words and the log10 sizes of their classes. pairs holds the
+    neighbouring classes, the first one times the number of classes plus the second, and times how often they occur.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    base = math.log10(model.tokens + 0.5 * (model.distinct + 1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m, mask = shared.value, (1 << CLASS_BITS) - 1
-        start = m.codes([END], {}) & mask
+        start, total = m.codes([END], {}) & mask, len(m.sizes)
+        for batch in batches:
+            for first in range(0, batch.num_rows, ROWS):
+                part = batch.slice(first, ROWS)
+                found = part.column("rare")
+                flat, ends = found.flatten(), np.cumsum([0, *(n or 0 for n in found.value_lengths().to_pylist())]).tolist()
+                at, code = flat.field("at").to_pylist(), flat.field("code").to_pylist()
+                numbers, pairs, times = [], [], []
+                for own, a, b in zip(words_of([t or "" for t in part.column("text").to_pylist()]), ends, ends[1:]):
+                    rare = m.rare(own) if b > a else []
+                    codes = m.codes(own, {rare[i]: c for i, c in zip(at[a:b], code[a:b])})
+                    seen, classes = codes >> CLASS_BITS, codes & mask
+                    numbers.append((len(own), int((seen > 0).sum()), float(np.log10(seen + 0.5).sum()), float(m.sizes[classes].sum())))
+                    pair, n = np.unique(np.concatenate([start, classes[:-1]]) * total + classes, return_counts=True)
+                    pairs.append(pair.astype(np.int32))
+                    times.append(n.astype(np.int32))
+                yield pa.record_batch([part.column("doc_id"), part.column("learn"), *map(pa.array, zip(*numbers)), lists(pairs), lists(times)],
+                                      ["doc_id", "learn", "n_tokens", "n_known", "single", "inside", "pairs", "times"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return _with_rare(docs, model, words).mapInArrow(run, f"doc_id {kind}, learn boolean, n_tokens bigint, n_known bigint, single double, "
+                                                          "inside double, pairs array<int>, times array<int>")
+
+
+def _transitions(coded: DataFrame, total: int) -> np.ndarray:
+    """log10 P(class | class before), from the texts to learn from."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(total * total, np.int64)
+        for batch in batches:
+            np.add.at(seen, np.asarray(batch.column("pairs").flatten()), np.asarray(batch.column("times").flatten()))
+        yield from _counted(seen)
+
+    between = _square(coded.where("learn").select("pairs", "times").mapInArrow(run, "pair bigint, n bigint"), total)
+    return np.log10((between + 0.1) / (between.sum(1, keepdims=True) + 0.1 * total))
+
+
+def score_texts(docs: DataFrame, learn: Column, **options) -> DataFrame:
+    """(doc_id, n_tokens, n_known, train_tokens, base_score, score, perplexity) for every row of ``docs`` (doc_id, text).
+
+    The model is learned from the rows where ``learn`` is true, with the options of ``place_words``. Scores are log10
+    probabilities of the whole text with its end; a null or empty text is an end alone. base_score takes each
+    word by its frequency only. n_known counts the tokens seen in training. perplexity is that of ``score`` per
+    token. Without rows to learn from, all words are equally unknown.
+    """
+    spark = docs.sparkSession
+    rows = docs.select("doc_id", "text", F.coalesce(learn, F.lit(False)).alias("learn"))
+    model, words, path = place_words(rows.where("learn"), **options)
+    coded, _ = materialize(_code_texts(rows, model, words), "class-pairs")
+    delete(spark, path)
+    base = math.log10(model.tokens + 0.5 * (model.distinct + 1))
+    shared = spark.sparkContext.broadcast(_transitions(coded, len(model.sizes)).reshape(-1))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            numbers = []
-            for words, rare in _texts_and_rare(batch):
-                codes = m.codes(words, rare)
-                seen, own = codes >> CLASS_BITS, codes & mask
-                single = float(np.log10(seen + 0.5).sum())
-                linked = float((m.transitions[np.concatenate([start, own[:-1]]), own] - m.sizes[own]).sum())
-                numbers.append((len(words), int((seen > 0).sum()), single - len(words) * base, single + linked))
-            if numbers:
-                yield pa.record_batch([batch.column("doc_id"), *map(pa.array, zip(*numbers))],
-                                      ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+            pairs = batch.column("pairs")
+            row = np.repeat(np.arange(batch.num_rows), np.asarray(pairs.value_lengths()))
+            linked = np.bincount(row, shared.value[np.asarray(pairs.flatten())] * np.asarray(batch.column("times").flatten()), batch.num_rows)
+            n, single, inside = (np.asarray(batch.column(c)) for c in ("n_tokens", "single", "inside"))
+            yield pa.record_batch([batch.column("doc_id"), batch.column("n_tokens"), batch.column("n_known"),
+                                   pa.array(single - n * base), pa.array(single + linked - inside)],
+                                  ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = _with_rare(docs, model, words).mapInArrow(
-        run, f"doc_id {kind}, n_tokens bigint, n_known bigint, base_score double, score double")
+    scored = coded.drop("learn").mapInArrow(run, f"doc_id {kind}, n_tokens bigint, n_known bigint, base_score double, score double")
     return scored.select("doc_id", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score",
                          "score", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")).alias("perplexity"))

@@ -77,8 +77,7 @@ def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The log10 probability of every document under a class-based model of four fifths of them."""
     docs = read_table(spark, tables_dir, "documents")
     held_out = _draw(5) == 1
-    model, counts = class_model.learn_model(docs.where(~held_out))
-    scored = class_model.score_texts(docs, model, counts)
+    scored = class_model.score_texts(docs, ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
 
 

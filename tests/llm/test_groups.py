@@ -102,14 +102,14 @@ def test_class_model_scores(documents):
     nouns, verbs = [f"n{i}" for i in range(20)], [f"v{i}" for i in range(20)]
     texts = [" ".join(x for _ in range(15) for x in (draw.choice(nouns), draw.choice(verbs))) for _ in range(200)]
     docs = documents(list(enumerate([*texts, None, "", "unseen n1"])))
-    model, counts = class_model.learn_model(docs.where("doc_id < 150"), frequent=12, clustered=12, classes=4)
-    got = {r.doc_id: r for r in class_model.score_texts(docs, model, counts).collect()}
+    got = {r.doc_id: r for r in class_model.score_texts(docs, docs["doc_id"] < 150, frequent=12, clustered=12, classes=4).collect()}
     seen = Counter(w for t in texts[:150] for w in [*t.split(), ""])
     total, distinct = sum(seen.values()), len(seen)
     for i, text in enumerate([*texts, "", "", "unseen n1"]):
         own = [*text.split(), ""]
         base = sum(math.log10((seen[w] + 0.5) / (total + 0.5 * (distinct + 1))) for w in own)
         assert math.isclose(got[i].base_score, base) and got[i].n_known == sum(seen[w] > 0 for w in own)
+    assert class_model.score_texts(docs.limit(0), docs["doc_id"] < 150).collect() == []
     # half of the word order is predictable, so held-out texts are likelier than by frequency alone
     assert sum(got[i].score for i in range(150, 200)) > sum(got[i].base_score for i in range(150, 200))
 
@@ -118,10 +118,12 @@ def test_words_outside_the_clustering_get_classes_by_their_neighbours(documents)
     draw = random.Random(5)
     nouns, verbs = [f"n{i}xx" for i in range(40)], [f"v{i}xx" for i in range(40)]  # endings tell nothing
     docs = documents([(i, " ".join(x for _ in range(15) for x in (draw.choice(nouns), draw.choice(verbs)))) for i in range(300)])
-    model, words = class_model.learn_model(docs.where("doc_id < 200"), frequent=30, clustered=12, classes=4)
+    options = dict(frequent=30, clustered=12, classes=4)
+    _, words, _ = class_model.place_words(docs.where("doc_id < 200"), **options)
     own = {bytes(r["piece"]).decode(): r["class"] for r in words.collect()}
     assert not {own[w] for w in nouns} & {own[w] for w in verbs}
-    gained = [(r.score - r.base_score) / r.n_tokens for r in class_model.score_texts(docs.where("doc_id >= 200"), model, words).collect()]
+    gained = [(r.score - r.base_score) / r.n_tokens 
+              for r in class_model.score_texts(docs, docs["doc_id"] < 200, **options).where("doc_id >= 200").collect()]
     assert len(gained) == 100 and min(gained) > 0.2  # knowing the kind of the next word halves the choice: log10(2) = 0.3
 
 
