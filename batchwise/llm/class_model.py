@@ -184,7 +184,7 @@ def _neighbours(docs: DataFrame, symbols: Symbols, size: int) -> DataFrame:
     return docs.select("text").mapInArrow(run, "pair bigint, n bigint")
 
 
-def _contexts(docs: DataFrame, symbols: Symbols, own: np.ndarray, total: int, at_once: int = 1_000_000) -> DataFrame:
+def _contexts(docs: DataFrame, symbols: Symbols, own: np.ndarray, total: int, at_once: int = 3_000_000) -> DataFrame:
     """(piece, near) for words without a symbol of their own: two bytes for each word beside them. These hold the
     class of a word before, or ``total`` more than the class of a word after."""
 
