@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchwise.sources import filesystem
+from batchwise.sources.versions import read_latest, write_next
 
 ACCOUNT_COLUMNS = ("user_id", "name", "age", "friend", "updated_at")
 
@@ -23,35 +23,19 @@ def current_accounts(accounts: DataFrame) -> DataFrame:
             .select("user_id", "v.name", "v.age", "v.friend", "v.updated_at"))
 
 
-def _versions(spark: SparkSession, table: str, finished: bool = True) -> list[int]:
-    """Version numbers stored under ``table``, from its ``version=N`` folder names: those written to
-    the end, or all."""
-    names = [n for n in filesystem.list_dirs(spark, table) if n.startswith("version=")]
-    return sorted(int(n.split("=", 1)[1]) for n in names
-                  if not finished or filesystem.is_finished(spark, f"{table.rstrip('/')}/{n}"))
-
-
 def read_current_table(spark: SparkSession, table: str) -> DataFrame | None:
     """The latest stored version of a current-accounts table, or None when there is none."""
-    versions = _versions(spark, table)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{table.rstrip('/')}/version={versions[-1]}")
+    return read_latest(spark, table)
 
 
 def upsert_accounts(spark: SparkSession, changes: DataFrame, table: str) -> DataFrame:
     """Merge ``changes`` into the stored current-accounts table at ``table``.
 
-    Each merge writes a new ``version=N`` folder holding the merged table; earlier versions stay
-    for readers that are still using them. A version whose write was cut off is passed over, and its
-    number isn't used again. Returns the new version as read back.
+    Each merge writes a new version of the table; earlier ones stay for readers that are still using them.
+    Returns the new version as read back.
     """
-    versions = _versions(spark, table)
     merged = changes.select(*ACCOUNT_COLUMNS)
-    if versions:
-        stored = spark.read.parquet(f"{table.rstrip('/')}/version={versions[-1]}")
+    stored = read_latest(spark, table)
+    if stored is not None:
         merged = stored.select(*ACCOUNT_COLUMNS).unionByName(merged)
-    next_version = max(_versions(spark, table, finished=False), default=0) + 1
-    target = f"{table.rstrip('/')}/version={next_version}"
-    current_accounts(merged).select(*ACCOUNT_COLUMNS).write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    return write_next(current_accounts(merged).select(*ACCOUNT_COLUMNS), table)

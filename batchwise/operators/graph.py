@@ -1,4 +1,4 @@
-"""Iterative graph jobs over friend edges: connected components and hop distances.
+"""Iterative graph jobs over friend edges: connected components, hop distances and influence.
 
 Connected components use the alternating Large-Star / Small-Star rounds of Kiveris et al.,
 "Connected Components in MapReduce and Beyond" (SoCC 2014). Every round is a pair of
@@ -103,3 +103,32 @@ def hops_from(spark: SparkSession, edges: DataFrame, source: str, src: str = "pe
         if level % 8 == 0:
             visited, _ = materialize(visited, "hops-visited")
         frontier = reached
+
+
+def influence(edges: DataFrame, handles: DataFrame, damping: float = 0.85, error: float = 0.01) -> DataFrame:
+    """(handle, score): the attention that each handle gets, by PageRank; the scores add up to 1.
+
+    ``edges`` holds distinct (person, friend) listings, ``handles`` everyone once. A person passes the share
+    ``damping`` of their score on to those they list, in equal parts; the rest, and what people who list nobody would pass on,
+    goes to all handles alike. As everyone gets the same from the latter, it only scales the scores and is left out
+    until the end. Each round moves what the round before has added.
+
+    ``error`` bounds how far a score may be off, relative to its exact value. If no handle's gain is more than g times
+    its last one, with g below 1, then all later gains together are at most g / (1 - g) times the present one.
+    """
+    listed = edges.groupBy("person").agg(F.count(F.lit(1)).alias("listed"))
+    links, links_path = materialize(edges.join(listed, "person").select("person", "friend", (F.lit(damping) / F.col("listed")).alias("share")), "influence-links")
+    state, path = materialize(handles.select("handle", F.lit(1.0).alias("score"), F.lit(1.0).alias("gain"), F.lit(0.0).alias("growth")), "influence")
+    while True:
+        passed = (links.join(state.where("gain > 0").select(F.col("handle").alias("person"), "gain"), "person")
+                  .groupBy(F.col("friend").alias("handle")).agg(F.sum(F.col("gain") * F.col("share")).alias("new")))
+        new = F.coalesce("new", F.lit(0.0))
+        grown = state.join(passed, "handle", "left").select(
+            "handle", (F.col("score") + new).alias("score"), new.alias("gain"), F.coalesce(F.try_divide(new, "gain"), F.lit(0.0)).alias("growth"))
+        state, next_path = materialize(grown, "influence")
+        delete(edges.sparkSession, path)
+        path = next_path
+        growth, gain, total = state.agg(F.max("growth"), F.max(F.col("gain") / F.col("score")), F.sum("score")).first()
+        if total is None or growth < 1 and gain * growth / (1 - growth) <= error / 2:
+            delete(edges.sparkSession, links_path)
+            return state.select("handle", (F.col("score") / F.lit(total or 1.0)).alias("score"))

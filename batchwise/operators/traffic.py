@@ -7,7 +7,7 @@ characters; Spark broadcasts the prefix table as long as its size allows.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -218,9 +218,15 @@ def load_arrival_day(records: DataFrame, day: date | None, table: str) -> None:
     """Put the records that arrived on ``day`` into the table at ``table``, stored by event day.
 
     Inside an event day each arrival day has its own folder, and a load replaces only the folders of its
-    arrival day. So late records join the day they happened on, and a repeated load changes nothing.
+    arrival day. So late records join the day they happened on, and a repeated load changes nothing. The day
+    is looked up as a range of arrival times, so files and row groups of other days are skipped.
     """
-    (records.withColumn("event_day", event_day()).withColumn("arrival_day", arrival_day())
-     .where(F.col("arrival_day").eqNullSafe(F.lit(day)))
+    arrived = F.col("received_at")
+    if day is None:
+        inside = arrived.isNull()
+    else:
+        start, end = (datetime(day.year, day.month, day.day, tzinfo=timezone.utc) + timedelta(days=n) for n in (0, 1))
+        inside = (arrived >= F.lit(start)) & (arrived < F.lit(end))
+    (records.where(inside).withColumn("event_day", event_day()).withColumn("arrival_day", arrival_day())
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("event_day", "arrival_day").parquet(table))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from batchwise.operators import friends, graph
+from batchwise.operators import circles, friends, graph
 from batchwise.sources.tables import read_table
 
 
@@ -60,6 +60,27 @@ def friend_hops_from(spark: SparkSession, tables_dir: str, source: str | None =
     return graph.hops_from(spark, edges, source)
 
 
+def friend_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(handle, score): who gets most attention, from people who get much themselves."""
+    lists = friend_lists(spark, tables_dir)
+    edges = friends.adjacency_to_edges(lists).where("person <> friend")
+    return graph.influence(edges, circles.all_handles(lists, friends.adjacency_to_edges(lists)))
+
+
+def friend_triangles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(handle, neighbours, triangles): how closely knit everyone's circle is."""
+    lists = friend_lists(spark, tables_dir)
+    edges = friends.adjacency_to_edges(lists)
+    return circles.triangles(edges, circles.all_handles(lists, edges))
+
+
+def friend_cores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(handle, core): how deep everyone sits in the friend graph."""
+    lists = friend_lists(spark, tables_dir)
+    edges = friends.adjacency_to_edges(lists)
+    return circles.cores(edges, circles.all_handles(lists, edges))
+
+
 # DuckDB statements stating what the friend queries return, over ``friend_lists``.
 EDGES_SQL = """
 edges AS (
@@ -117,3 +138,11 @@ walk(h, d) AS (SELECT s, 0 FROM source
                UNION SELECT e.friend, walk.d + 1 FROM walk JOIN edges e ON e.person = walk.h
                WHERE walk.d < (SELECT n FROM bound))
 SELECT h AS handle, CAST(min(d) AS INTEGER) AS hops FROM walk GROUP BY h"""
+
+FRIEND_TRIANGLES_SQL = f"""WITH {EDGES_SQL},
+links AS (SELECT DISTINCT least(person, friend) AS a, greatest(person, friend) AS b FROM edges WHERE person <> friend),
+trios AS (SELECT x.a, x.b, y.b AS c FROM links x JOIN links y ON x.b = y.a JOIN links z ON z.a = x.a AND z.b = y.b),
+handles AS (SELECT person AS handle FROM friend_lists WHERE person IS NOT NULL UNION SELECT friend FROM edges)
+SELECT handle, (SELECT count(*) FROM links WHERE a = handle OR b = handle) AS neighbours,
+       (SELECT count(*) FROM trios WHERE handle IN (a, b, c)) AS triangles
+FROM handles"""

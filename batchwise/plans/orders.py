@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from batchwise.operators import accounts, orders
+from batchwise.operators import accounts, orders, recommend
+from batchwise.session import fresh_path
+from batchwise.sources.filesystem import materialize
 from batchwise.sources.tables import read_table
 
 
@@ -65,6 +69,21 @@ def upsert_accounts(spark: SparkSession, tables_dir: str, table: str | None = No
     return accounts.upsert_accounts(spark, read_table(spark, tables_dir, "accounts"), target)
 
 
+def product_recommendations(spark: SparkSession, tables_dir: str, k: int = 5, report_out: str | None = None) -> DataFrame:
+    """(user_id, rank, product, score): the ``k`` products to offer each buyer next.
+
+    Logs and writes to ``report_out``, as JSON, how often such offers hold a purchase that was kept from the model,
+    and how often the most bought products do.
+    """
+    purchases, _ = materialize(recommend.bought(purchase_lines(spark, tables_dir)), "purchases")
+    report = report_out or fresh_path(spark, "offer-hit-rates")
+    recommend.hit_rates(purchases, k).write.json(report)
+    for rates in spark.read.json(report).collect():
+        logging.getLogger(__name__).info("%d buyers; hit rate %.3f, most bought products %.3f", rates.buyers, rates.model, rates.most_bought)
+    popular = purchases.groupBy("product").agg({"*": "count"}).withColumnRenamed("count(1)", "buyers")
+    return recommend.recommend(purchases, k, recommend.learn_pairs(purchases, popular))
+
+
 # DuckDB statements stating what the order queries return, over ``purchase_lines``,
 # ``order_heads`` and ``accounts``.
 TOP_LINES_PER_ORDER_SQL = """

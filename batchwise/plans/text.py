@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchwise.operators import index, words
+from batchwise.operators import index, phrases, words
+from batchwise.session import fresh_path
 from batchwise.sources.tables import read_table
 
 
@@ -65,6 +66,17 @@ def approx_distinct_words_per_doc(spark: SparkSession, tables_dir: str) -> DataF
     return index.approx_distinct_words_per_doc(corpus(spark, tables_dir))
 
 
+def phrase_search(spark: SparkSession, tables_dir: str, phrase: Sequence[str] = ("lumo", "elsora"), index_out: str | None = None) -> DataFrame:
+    """(doc, line_no, pos) wherever the words of ``phrase`` follow one another.
+
+    Stores the word positions of the corpus at ``index_out`` and answers from there; ``phrases.find_phrase`` answers
+    further phrases from the same index.
+    """
+    stored = index_out or fresh_path(spark, "word-positions")
+    phrases.store_positions(phrases.word_positions(corpus(spark, tables_dir)), stored)
+    return phrases.find_phrase(spark.read.parquet(stored), list(phrase))
+
+
 # DuckDB statements stating what the text queries return, over the table ``corpus_lines``.
 # Tokens follow Java's split(" "): an empty line is one empty token, trailing spaces none.
 CORPUS_TOKENS_SQL = """
@@ -117,3 +129,8 @@ WITH counts AS ({TERM_FREQUENCY_SQL}),
 held AS (SELECT word, count(*) AS docs FROM counts GROUP BY word)
 SELECT word, doc, n, n * ln((SELECT count(*) FROM (SELECT DISTINCT doc FROM corpus_lines)) / docs) AS weight
 FROM counts JOIN held USING (word)"""
+
+PHRASE_SEARCH_SQL = f"""WITH tokens AS ({TOKENIZE_SQL}),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY doc ORDER BY line_no, pos) AS at FROM tokens)
+SELECT x.doc, x.line_no, x.pos FROM numbered x JOIN numbered y ON x.doc = y.doc AND y.at = x.at + 1
+WHERE x.word = 'lumo' AND y.word = 'elsora'"""

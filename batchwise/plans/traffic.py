@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from batchwise.operators import traffic
+from batchwise.operators import activity, traffic
+from batchwise.session import fresh_path
 from batchwise.sinks.rejects import set_aside
 from batchwise.sources.tables import read_table
+from batchwise.sources.versions import read_latest
 
 
 def flow_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,6 +91,25 @@ def dedupe_flow_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.dedupe_records(flow_log(spark, tables_dir))
 
 
+def busiest_moments(spark: SparkSession, tables_dir: str, pause_minutes: int = 30) -> DataFrame:
+    """(region_id, sessions, busiest_at): the most sessions open at once in each home region, and when first."""
+    return activity.busiest_moments(flow_log(spark, tables_dir), prefixes(spark, tables_dir), pause_minutes)
+
+
+def phones_in_period(spark: SparkSession, tables_dir: str, days: int = 7, table: str | None = None) -> DataFrame:
+    """(first_day, last_day, phones): about how many different phones were active in each period of ``days`` days.
+
+    The records that arrived on the day they happened on are summed up in one small sketch per day at ``table``; those
+    that came later are then added to their day. The periods are answered from the sketches alone.
+    """
+    table = table or fresh_path(spark, "day-sketches")
+    records = flow_log(spark, tables_dir).select("ts_ms", "received_at", "phone")
+    late = traffic.arrival_day() > traffic.event_day()
+    for delivery in (records.where(~late), records.where(late)):
+        activity.add_to_day_sketches(delivery, table)
+    return activity.phones_in_period(read_latest(spark, table), days)
+
+
 # DuckDB statements stating what the traffic queries return, over ``flow_log``,
 # ``flow_lines`` and ``region_prefixes``.
 PHONE_TOTALS_SQL = """
@@ -186,3 +207,15 @@ SELECT phone, make_timestamp(min(ts_ms) * 1000) AS session_start, make_timestamp
        count(*) AS records, CAST(sum(up_bytes) AS BIGINT) AS up, CAST(sum(down_bytes) AS BIGINT) AS down,
        CAST(sum(up_bytes) + sum(down_bytes) AS BIGINT) AS total
 FROM numbered GROUP BY phone, session"""
+
+BUSIEST_MOMENTS_SQL = f"""
+WITH sessions AS (
+  SELECT s.*, coalesce(r.region_id, 9) AS region_id
+  FROM ({SUBSCRIBER_SESSIONS_SQL}) s LEFT JOIN region_prefixes r ON substr(s.phone, 1, 3) = r.prefix),
+open AS (
+  SELECT x.region_id, x.session_start AS moment, count(*) AS sessions
+  FROM (SELECT DISTINCT region_id, session_start FROM sessions) x JOIN sessions y
+    ON x.region_id = y.region_id AND x.session_start BETWEEN y.session_start AND y.session_end
+  GROUP BY ALL)
+SELECT region_id, sessions, moment AS busiest_at FROM open
+QUALIFY row_number() OVER (PARTITION BY region_id ORDER BY sessions DESC, moment) = 1"""

@@ -45,6 +45,9 @@ CASES = [
     (orders.enrich_orders_merge, orders.ENRICH_ORDERS_SQL),
     (orders.orders_without_account, orders.ORDERS_WITHOUT_ACCOUNT_SQL),
     (orders.upsert_accounts, orders.UPSERT_ACCOUNTS_SQL),
+    (text.phrase_search, text.PHRASE_SEARCH_SQL),
+    (traffic.busiest_moments, traffic.BUSIEST_MOMENTS_SQL),
+    (friends.friend_triangles, friends.FRIEND_TRIANGLES_SQL),
     (text.word_weights, text.WORD_WEIGHTS_SQL),
     (traffic.subscriber_sessions, traffic.SUBSCRIBER_SESSIONS_SQL),
     (orders.order_heads_duplicates, orders.ORDER_HEADS_DUPLICATES_SQL),
