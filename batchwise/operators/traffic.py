@@ -190,21 +190,32 @@ def subscriber_sessions(records: DataFrame, pause_minutes: int = 30) -> DataFram
     Records are first joined to runs inside single hours, then the runs of a phone to sessions. So a phone
     that holds a large part of all records is cut by many tasks.
     """
-    pause, hour = pause_minutes * 60_000, 3_600_000
-    moments = records.groupBy("phone", F.col("ts_ms").alias("start"), F.col("ts_ms").alias("end")).agg(
+    return join_runs(session_runs(records), pause_minutes)
+
+
+def session_runs(records: DataFrame) -> DataFrame:
+    """(phone, start, end, records, up, down): one run for each moment with records of a phone, in epoch milliseconds."""
+    return records.groupBy("phone", F.col("ts_ms").alias("start"), F.col("ts_ms").alias("end")).agg(
         F.count(F.lit(1)).alias("records"), F.sum(F.col("up_bytes").cast("bigint")).alias("up"),
         F.sum(F.col("down_bytes").cast("bigint")).alias("down"))
 
+
+def join_runs(runs: DataFrame, pause_minutes: int) -> DataFrame:
+    """The sessions that ``runs`` of records make up; runs may lie inside each other."""
+    pause, hour = pause_minutes * 60_000, 3_600_000
+
     def joined(parts: DataFrame, *keys: str) -> DataFrame:
-        in_time = Window.partitionBy(*keys).orderBy("start")
-        opens = F.coalesce(F.col("start") - F.lag("end").over(in_time) > pause, F.lit(True))
-        return (parts.withColumn("opens", opens.cast("int")).withColumn("session", F.sum("opens").over(in_time))
+        in_time = Window.partitionBy(*keys).orderBy("start", "end")
+        last = F.max("end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+        opens = F.coalesce(F.col("start") - last > pause, F.lit(True))
+        session = F.sum("opens").over(in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        return (parts.withColumn("opens", opens.cast("int")).withColumn("session", session)
                 .groupBy(*keys, "session")
                 .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("records").alias("records"),
                      F.sum("up").alias("up"), F.sum("down").alias("down")).drop("session"))
 
-    runs = joined(moments.withColumn("hour", F.floor(F.col("start") / hour)), "phone", "hour").drop("hour")
-    return joined(runs, "phone").select(
+    inside = joined(runs.withColumn("hour", F.floor(F.col("start") / hour)), "phone", "hour").drop("hour")
+    return joined(inside, "phone").select(
         "phone", F.timestamp_millis("start").alias("session_start"), F.timestamp_millis("end").alias("session_end"),
         "records", "up", "down", (F.col("up") + F.col("down")).alias("total"))
 

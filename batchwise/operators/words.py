@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchwise.functions.text import space_tokens
+from batchwise.operators.friends import shared_friend_pairs
 from batchwise.operators.ranking import top_k
 
 
@@ -58,3 +59,28 @@ def top_words(counts: DataFrame, k: int = 10) -> DataFrame:
     """(rank, word, n): the ``k`` most frequent words, ties by word in byte order."""
     order: list[Column] = [F.col("n").desc(), F.col("word").asc()]
     return top_k(counts, order, k).select("rank", "word", "n")
+
+
+def similar_words(counts: DataFrame) -> DataFrame:
+    """(word_a, word_b, n_a, n_b), word_a < word_b: all words of ``counts`` (word, n) that one edit turns into each other.
+
+    An edit inserts, removes or replaces one character. Each word is indexed by what is left of it without its i-th
+    character, for every i. Words that agree in this and in i differ there alone; a word that equals what is left of another
+    one lacks just that character. So only words that belong together ever meet. Left-over words are kept as two
+    hashes, and of any two words that meet the edit is checked in full.
+    """
+    rest = F.concat(F.expr("substr(word, 1, i - 1)"), F.expr("substr(word, i + 1)"))
+    words = counts.where("word <> ''").select("word")
+    shorter = words.select("word", F.explode(F.sequence(F.lit(1), F.char_length("word"))).alias("i"))
+    shorter = shorter.select("word", "i", _mark(rest).alias("rest"))
+    replaced = shared_friend_pairs(shorter.select(F.col("word").alias("person"), F.struct("rest", "i").alias("friend"))).select("a", "b")
+    whole = words.select(F.col("word").alias("a"), _mark(F.col("word")).alias("rest"))
+    grown = whole.join(shorter, "rest").select(F.least("a", "word").alias("a"), F.greatest("a", "word").alias("b"))
+    pairs = replaced.unionByName(grown).distinct().where(F.levenshtein("a", "b", 1) == 1)
+    one, two = (counts.select(F.col("word").alias(f"word_{c}"), F.col("n").alias(f"n_{c}")) for c in "ab")
+    return (pairs.withColumnsRenamed({"a": "word_a", "b": "word_b"}).join(one, "word_a").join(two, "word_b")
+            .select("word_a", "word_b", "n_a", "n_b"))
+
+
+def _mark(text: Column) -> Column:
+    return F.struct(F.xxhash64(text).alias("x"), F.hash(text).alias("y"))

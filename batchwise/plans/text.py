@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from batchwise.operators import index, phrases, words
 from batchwise.session import fresh_path
+from batchwise.sources.filesystem import materialize
 from batchwise.sources.tables import read_table
 
 
@@ -66,6 +67,12 @@ def approx_distinct_words_per_doc(spark: SparkSession, tables_dir: str) -> DataF
     return index.approx_distinct_words_per_doc(corpus(spark, tables_dir))
 
 
+def similar_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(word_a, word_b, n_a, n_b): words that differ by one inserted, removed or replaced character."""
+    counts, _ = materialize(word_count(spark, tables_dir), "word-counts")
+    return words.similar_words(counts)
+
+
 def phrase_search(spark: SparkSession, tables_dir: str, phrase: Sequence[str] = ("lumo", "elsora"), index_out: str | None = None) -> DataFrame:
     """(doc, line_no, pos) wherever the words of ``phrase`` follow one another.
 
@@ -134,3 +141,13 @@ PHRASE_SEARCH_SQL = f"""WITH tokens AS ({TOKENIZE_SQL}),
 numbered AS (SELECT *, row_number() OVER (PARTITION BY doc ORDER BY line_no, pos) AS at FROM tokens)
 SELECT x.doc, x.line_no, x.pos FROM numbered x JOIN numbered y ON x.doc = y.doc AND y.at = x.at + 1
 WHERE x.word = 'lumo' AND y.word = 'elsora'"""
+
+SIMILAR_WORDS_SQL = f"""WITH {CORPUS_TOKENS_SQL},
+counts AS (SELECT word, count(*) AS n FROM tokens WHERE word <> '' GROUP BY word),
+rest AS (SELECT word, n, unnest(range(1, length(word) + 1)) AS i FROM counts),
+shorter AS (SELECT word, n, i, substr(word, 1, i - 1) || substr(word, i + 1) AS rest FROM rest)
+SELECT a.word AS word_a, b.word AS word_b, a.n AS n_a, b.n AS n_b
+FROM shorter a JOIN shorter b ON a.rest = b.rest AND a.i = b.i AND a.word < b.word
+UNION
+SELECT least(a.word, b.word), greatest(a.word, b.word), if(a.word < b.word, a.n, b.n), if(a.word < b.word, b.n, a.n)
+FROM counts a JOIN shorter b ON a.word = b.rest"""

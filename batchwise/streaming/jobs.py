@@ -10,14 +10,14 @@ file sink, or ``foreachBatch`` writes keyed by batch id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from batchwise.operators import pages, traffic, words
 from batchwise.operators.orders import enrich_orders
 from batchwise.sources.filesystem import materialize
-from batchwise.streaming.sinks import keyed_batches
+from batchwise.streaming.sinks import keyed_batches, read_before, read_current
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -58,6 +58,42 @@ def word_count(lines: DataFrame, table: str, checkpoint: str,
                   checkpoint, trigger)
 
 
+SESSION = ("phone", "session_start")
+
+
+def subscriber_sessions(records: DataFrame, table: str, checkpoint: str, pause_minutes: int = 30,
+                        trigger: dict | None = None) -> StreamingQuery:
+    """Keep the sessions of all subscribers current after each micro-batch; see ``read_sessions``.
+
+    No record is too late. New records are joined with the stored sessions of their phones that they may touch;
+    these then grow or become one. Each micro-batch writes the sessions that it changed, and a row without
+    records for every session start that is gone.
+    """
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        runs, _ = materialize(traffic.session_runs(batch), "session-runs")
+        stored = read_before(batch.sparkSession, table, SESSION, batch_id)
+        if stored is None:
+            keyed_batches(table)(traffic.join_runs(runs, pause_minutes), batch_id)
+            return
+        start, end, pause = F.unix_millis("session_start"), F.unix_millis("session_end"), pause_minutes * 60_000
+        span = runs.groupBy("phone").agg((F.min("start") - pause).alias("low"), (F.max("end") + pause).alias("high"))
+        near, _ = materialize(stored.where("records > 0").join(span, "phone").where((end >= F.col("low")) & (start <= F.col("high")))
+                              .drop("low", "high"), "near-sessions")
+        old = near.select("phone", start.alias("start"), end.alias("end"), "records", "up", "down")
+        now, _ = materialize(traffic.join_runs(old.unionByName(runs), pause_minutes), "joined-sessions")
+        gone = near.join(now, list(SESSION), "left_anti").withColumn("records", F.lit(0).cast("bigint"))
+        changed = now.join(near.select(*SESSION, "records"), [*SESSION, "records"], "left_anti")
+        keyed_batches(table)(changed.unionByName(gone), batch_id)
+
+    return _start(records.writeStream.foreachBatch(update), checkpoint, trigger)
+
+
+def read_sessions(spark: SparkSession, table: str) -> DataFrame:
+    """(phone, session_start, session_end, records, up, down, total) as of the last micro-batch."""
+    return read_current(spark, table, SESSION).where("records > 0")
+
+
 def dedupe_records(records: DataFrame, table: str, checkpoint: str, event_time: str = "received_at",
                    delay: str = "1 hour", trigger: dict | None = None) -> StreamingQuery:
     """Append each distinct record once to a Parquet table.

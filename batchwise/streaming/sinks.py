@@ -69,6 +69,18 @@ def read_current(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFra
     return _merged(spark, path.rstrip("/"), keys, None)
 
 
+def read_before(spark: SparkSession, path: str, keys: Sequence[str], batch_id: int) -> DataFrame | None:
+    """The latest row of each key before micro-batch ``batch_id``, also when that batch is replayed; None before the
+    first. Fails when a snapshot already holds the batch, as its rows can't be taken out again."""
+    root = path.rstrip("/")
+    newest = _latest_snapshot(spark, root)
+    if newest and newest[0] >= batch_id:
+        raise RuntimeError(f"micro-batch {batch_id} is already part of {newest[1]}")
+    if not newest and not any(number < batch_id for number in _batch_ids(spark, root)):
+        return None
+    return _merged(spark, root, keys, batch_id - 1)
+
+
 def compact(spark: SparkSession, path: str, keys: Sequence[str]) -> str:
     """Write the current table as ``snapshots/upto=N``, N the last micro-batch it includes, and
     return that folder. Micro-batches written meanwhile stay in their delta folders; with no new

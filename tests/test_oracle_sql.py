@@ -45,6 +45,7 @@ CASES = [
     (orders.enrich_orders_merge, orders.ENRICH_ORDERS_SQL),
     (orders.orders_without_account, orders.ORDERS_WITHOUT_ACCOUNT_SQL),
     (orders.upsert_accounts, orders.UPSERT_ACCOUNTS_SQL),
+    (text.similar_words, text.SIMILAR_WORDS_SQL),
     (text.phrase_search, text.PHRASE_SEARCH_SQL),
     (traffic.busiest_moments, traffic.BUSIEST_MOMENTS_SQL),
     (friends.friend_triangles, friends.FRIEND_TRIANGLES_SQL),

@@ -138,3 +138,27 @@ def test_a_replayed_batch_replaces_itself(spark, scratch):
     for number, rows in ((0, [("a", 1), ("b", 1)]), (1, [("a", 5)]), (1, [("a", 2)])):
         write(spark.createDataFrame(rows, "word string, n long"), number)
     assert sorted(map(tuple, read_current(spark, f"{scratch}/table", ["word"]).collect())) == [("a", 2), ("b", 1)]
+
+
+def test_late_records_join_and_extend_sessions(spark, scratch):
+    # made-up records: the third run closes the gap between two stored sessions, the last one comes before all others
+    pieces = [[flow_row(0, "135a", 1, 2), flow_row(50, "135a", 1, 2), flow_row(300, "135a", 1, 2), flow_row(5, "", 3, 3)],
+              [flow_row(90, "135a", 4, 4), flow_row(400, "136b", 1, 1), flow_row(50, "135a", 1, 2)],
+              [flow_row(25, "135a", 7, 7, late_hours=9), flow_row(6, "", 1, 0)],
+              [flow_row(-500, "135a", 1, 1), flow_row(310, "135a", 1, 1)]]
+    for number in range(len(pieces)):
+        run_in_pieces(spark, f"{scratch}/{number}", FLOW, pieces[:number + 1],
+                      lambda s: jobs.subscriber_sessions(s, f"{scratch}/{number}/sessions", f"{scratch}/{number}/ckpt"))
+        got = jobs.read_sessions(spark, f"{scratch}/{number}/sessions")
+        batch = traffic.subscriber_sessions(spark.createDataFrame([r for p in pieces[:number + 1] for r in p], FLOW))
+        assert got.columns == batch.columns and sorted(map(tuple, got.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_a_replayed_batch_of_sessions_changes_nothing(spark, scratch):
+    def start(stream, checkpoint):
+        return jobs.subscriber_sessions(stream, f"{scratch}/sessions", checkpoint)
+
+    run_in_pieces(spark, scratch, FLOW, PIECES[:1], lambda s: start(s, f"{scratch}/one"))
+    before = sorted(map(tuple, jobs.read_sessions(spark, f"{scratch}/sessions").collect()))
+    jobs.finish(start(spark.readStream.schema(FLOW).parquet(f"{scratch}/in/chunk-*"), f"{scratch}/two"))
+    assert sorted(map(tuple, jobs.read_sessions(spark, f"{scratch}/sessions").collect())) == before
