@@ -40,13 +40,15 @@ def learn_languages(docs: DataFrame, *, texts_per_language: int = 400, max_text_
                     dictionary_bytes: int = 64_000, margin: float = 0.005) -> LanguageModel:
     """Build the dictionaries from the ``text`` and ``lang`` of labelled rows.
 
-    Reads a repeatable sample of about ``texts_per_language`` whole texts of each language, none
-    longer than ``max_text_chars``, which bounds what reaches the driver. Rows without a text,
-    language or doc_id teach nothing, nor do languages without a single letter. A table without labelled rows gives a model that knows no language.
+    Reads a repeatable sample of about ``texts_per_language`` texts of each language. Of a text longer than
+    ``max_text_chars`` it takes as many characters from a place that its doc_id draws, which bounds what
+    reaches the driver. Rows without a text, language or doc_id teach nothing, nor do languages without a
+    single letter. A table without labelled rows gives a model that knows no language.
     """
-    usable = docs.select("doc_id", "text", "lang").where(
-        F.col("text").isNotNull() & (F.length("text") <= max_text_chars))
-    sample = bounded_sample(usable, "doc_id", "lang", texts_per_language).select("lang", "text").distinct()
+    usable = docs.select("doc_id", "text", "lang").where(F.col("text").isNotNull())
+    places = F.greatest(F.char_length("text") - max_text_chars + 1, F.lit(1))
+    part = F.substring("text", (1 + F.pmod(F.xxhash64("doc_id"), places)).cast("int"), F.lit(max_text_chars))
+    sample = bounded_sample(usable, "doc_id", "lang", texts_per_language).select("lang", part.alias("text")).distinct()
     texts: dict[str, list[str]] = {}
     for lang, text in sorted(sample.toLocalIterator(), key=lambda r: (r[0], len(r[1]), r[1])):
         texts.setdefault(lang, []).append(text.lower())
@@ -75,7 +77,8 @@ def language_column(model: LanguageModel, text: str = "text") -> Column:
     """Struct (lang_pred, score, reliable) for the whole text in column ``text``.
 
     lang_pred is a language of the model, or ``und`` for a null text or one without letters.
-    score, from 0 to 1, is the share that the best dictionary saves against the runner-up. reliable
+    score, from 0 to 1, is the share that the best dictionary saves against the runner-up, or, in a model of
+    one language, against a dictionary in none. reliable
     is false for ``und`` and when score is under the model's margin. Of equal results the first
     language in alphabetical order wins.
     """
@@ -85,7 +88,7 @@ def language_column(model: LanguageModel, text: str = "text") -> Column:
         largest = max(model.dictionaries.values(), key=len, default=b"")
         coders = [_coder(model.dictionaries[n], len(largest)) for n in names]
         lengths = [len(model.dictionaries[n]) for n in names]
-        neutral = _in_no_language(largest) if len(set(lengths)) > 1 else b""
+        neutral = _in_no_language(largest) if len(set(lengths)) > 1 or len(names) == 1 else b""
         plain = {n: _coder(neutral[:n], len(largest)) for n in set(lengths)} if neutral else {}
         return pd.DataFrame([_decide(t, names, coders, lengths, plain, model) for t in texts], columns=["lang_pred", "score", "reliable"])
 
@@ -110,7 +113,7 @@ def _decide(text, names, coders, lengths, plain, model):
     fair = {n: by_length[max(by_length)] / size for n, size in by_length.items()}
     sizes = sorted((sum(len(coder.compress(p)) for p in parts) * fair.get(n, 1), name)
                    for coder, n, name in zip(coders, lengths, names))
-    score = 1 - sizes[0][0] / sizes[1][0] if len(sizes) > 1 else 1.0
+    score = max(0.0, 1 - sizes[0][0] / (sizes[1][0] if len(sizes) > 1 else by_length[lengths[0]]))
     return sizes[0][1], score, score >= model.margin
 
 

@@ -59,8 +59,9 @@ def pack_documents(docs: DataFrame, *, capacity: int = 8192, group_rows: int = 8
     have a place too. A document longer than a bin is cut into pieces: bytes ``start`` to start + n_bytes
     of its text lie at ``position`` of ``bin``. Every row gets at least one piece, repeated rows too.
     Duplicates are rows with equal ``cluster`` values, by default with equal texts. Only ids, sources and
-    lengths are shuffled. They are dealt evenly into groups of about ``group_rows`` rows, which are packed
-    apart from each other; a frequent source or text is thus spread over all groups.
+    lengths are shuffled. They are dealt by a hash into groups of about ``group_rows`` rows, which are packed
+    apart from each other; a frequent source or text is thus spread over all groups. The result doesn't depend
+    on how ``docs`` is partitioned.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     same = F.col(cluster) if cluster else F.when(text != "", F.xxhash64(text))
@@ -80,4 +81,5 @@ def pack_documents(docs: DataFrame, *, capacity: int = 8192, group_rows: int = 8
         yield pd.DataFrame([(p[0], p[3], p[4], p[5], first + b, at) for p, (b, at) in zip(pieces, placed)],
                            columns=[field.split()[0] for field in PACKED.split(", ")]).astype({"doc_id": "Int64"})
 
-    return items.repartition(groups).mapInPandas(run, PACKED)
+    order = ["doc_id", "size", "source", "cluster"]
+    return items.repartition(groups, *order).sortWithinPartitions(*order).mapInPandas(run, PACKED)

@@ -18,15 +18,19 @@ from batchwise.sources.filesystem import materialize
 _PARTS = 1 << 20
 
 
-def propagate(state: DataFrame, loads: dict[int, int], capacity: float) -> DataFrame:
+def propagate(state: DataFrame, loads: dict[int, int], capacity: float, attempt: int = 0) -> DataFrame:
     """One round over (text_key, shard, n): documents follow the majority of their text.
 
+    Where several shards hold equally many, each text draws one of them, anew in every ``attempt``, so that no shard is
+    asked by all and a text that was refused gets another chance.
+
     ``loads`` has the documents in each shard, linked or not. A shard admits movers up to ``capacity``,
     counting the places that its own leavers free. Where more ask, the same share of every text's movers
     is admitted; fractions are rounded by a draw that is equal for a whole text, so small groups move whole.
     """
-    best = state.groupBy("text_key").agg(F.max(F.struct("n", -F.col("shard"))).alias("top")).select(
-        "text_key", (-F.col("top.col2")).alias("target"))
+    lot = F.xxhash64(F.lit(attempt), "text_key", "shard").alias("lot")
+    best = state.groupBy("text_key").agg(F.max(F.struct("n", lot, "shard")).alias("top")).select(
+        "text_key", F.col("top.shard").alias("target"))
     asking = state.join(best, "text_key")
     moves = F.col("shard") != F.col("target")
     flows = asking.where(moves).groupBy("shard", "target").agg(F.sum("n").alias("n")).collect()
@@ -36,7 +40,7 @@ def propagate(state: DataFrame, loads: dict[int, int], capacity: float) -> DataF
         leaving = sum(f["n"] for f in flows if f["shard"] == shard)
         admitted = min(1.0, max(0.0, capacity - load + leaving) / wanted) if wanted else 0.0
         share = F.when(F.col("target") == shard, F.lit(admitted)).otherwise(share)
-    draw = F.pmod(F.xxhash64("text_key"), F.lit(_PARTS)) / _PARTS
+    draw = F.pmod(F.xxhash64(F.lit(-1 - attempt), "text_key"), F.lit(_PARTS)) / _PARTS
     moved = F.when(moves, F.least("n", F.floor(F.col("n") * share + draw))).otherwise(F.col("n"))
     parts = F.array(F.struct(F.col("target").alias("shard"), moved.alias("n")),
                     F.struct(F.col("shard").alias("shard"), (F.col("n") - moved).alias("n")))
@@ -66,11 +70,11 @@ def balanced_shards(docs: DataFrame, *, shards: int = 24, rounds: int = 4, slack
     single = {r["drawn"]: r["count"] for r in rows.groupBy("drawn").count().collect()}
     for r in state.groupBy("shard").agg(F.sum("n").alias("n")).collect():
         single[r["shard"]] -= r["n"]
-    for _ in range(rounds):
+    for attempt in range(rounds):
         loads = {s: single.get(s, 0) for s in range(shards)}
         for r in state.groupBy("shard").agg(F.sum("n").alias("n")).collect():
             loads[r["shard"]] += r["n"]
-        state, _ = materialize(propagate(state, loads, (1 + slack) * total / shards), "shard-state")
+        state, _ = materialize(propagate(state, loads, (1 + slack) * total / shards, attempt), "shard-state")
     return _cut_evenly(_follow(rows, state), total, shards, bucket_rows, max_buckets)
 
 
@@ -90,14 +94,17 @@ def _follow(rows: DataFrame, state: DataFrame) -> DataFrame:
 def _cut_evenly(rows: DataFrame, total: int, shards: int, bucket_rows: int, max_buckets: int) -> DataFrame:
     """Number the rows in the order of their planned shards, equal texts side by side, and cut evenly.
 
+    Texts without a copy lie at both ends of each planned shard, where the cuts fall.
+
     Buckets are numbered apart and then shifted by the rows before them. A text with more copies than a
     bucket should have gets further buckets of its own.
     """
     buckets = max(1, min(total // bucket_rows, max_buckets) // shards)
     limit = max(bucket_rows, total // max_buckets)
     apart = F.when(F.col("copies") > limit, 1 + F.pmod(F.xxhash64("doc_id", "size"), F.ceil(F.col("copies") / limit)))
-    key = ["planned", "bucket", "apart"]
-    rows, _ = materialize(rows.withColumn("bucket", F.pmod(F.xxhash64("text_key"), F.lit(buckets)))
+    key = ["planned", "zone", "bucket", "apart"]
+    zone = F.when(F.col("copies") > 1, 1).otherwise(2 * F.pmod(F.hash("text_key"), F.lit(2)))
+    rows, _ = materialize(rows.withColumn("zone", zone).withColumn("bucket", F.pmod(F.xxhash64("text_key"), F.lit(buckets)))
                           .withColumn("apart", F.coalesce(apart, F.lit(0))), "shard-plan")
     before = F.sum("rows").over(Window.orderBy(*key).rowsBetween(Window.unboundedPreceding, -1))
     offsets = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("rows")).select(*key, F.coalesce(before, F.lit(0)).alias("offset"))

@@ -131,8 +131,11 @@ def test_packing_keeps_every_byte_and_conflict(documents):
     draw = random.Random(6)
     rows = [(i, "x" * draw.choice([0, 10, 90, 150, 350]) + str(i % 50), None, f"s{draw.randrange(4)}") for i in range(300)]
     docs = documents([*rows, (400, None), (400, None), (None, "y")])
+    packed = packing.pack_documents(docs, capacity=200, group_rows=100).collect()
+    again = packing.pack_documents(docs.repartition(7, "text"), capacity=200, group_rows=100).collect()
+    assert sorted(map(str, packed)) == sorted(map(str, again)) and packing.pack_documents(docs.limit(0)).collect() == []
     bins, covered = defaultdict(list), Counter()
-    for r in packing.pack_documents(docs, capacity=200, group_rows=100).collect():
+    for r in packed:
         bins[r.bin].append(r)
         covered[r.doc_id] += r.n_bytes
     text, source = {r[0]: r[1] for r in rows}, {r[0]: r[3] for r in rows}
@@ -146,6 +149,24 @@ def test_packing_keeps_every_byte_and_conflict(documents):
         assert at <= 200 and len({source[i] for i in named}) == len(named) == len({text[i] for i in named})
 
 
+def test_best_fit_equals_trying_all_bins():
+    draw = random.Random(9)
+    for _ in range(200):
+        items = [(draw.randint(1, 30), draw.choice([None, "s", "t"]), draw.choice([None, 1, 2, 3])) for _ in range(draw.randint(0, 25))]
+        free, held, want = [], [], [None] * len(items)
+        for i in sorted(range(len(items)), key=lambda i: -items[i][0]):
+            size, *marks = items[i]
+            fits = [(free[b], b) for b in range(len(free)) if free[b] >= size and not any(m is not None and m == h for own in held[b] for m, h in zip(marks, own))]
+            at = min(fits)[1] if fits else len(free)
+            if not fits:
+                free.append(30)
+                held.append([])
+            want[i] = at, 30 - free[at]
+            free[at] -= size
+            held[at].append(marks)
+        assert packing.best_fit(items, 30) == want
+
+
 def test_shards_are_even_and_keep_copies_together(documents):
     rows = [(i, f"text {i // 3 if i < 300 else i}") for i in range(1000)] + [(i, "hot") for i in range(1000, 1500)]
     docs = documents([*rows, (None, None), (7, "text 2")])
@@ -157,5 +178,5 @@ def test_shards_are_even_and_keep_copies_together(documents):
     assert len(got) == 1502 and len(shards) == 8 and max(sizes) - min(sizes) <= 1
     assert all(sorted(s) == list(range(len(s))) for s in shards.values())
     where = {r.doc_id: r.shard for r in got}
-    assert sum(len({where[i], where[i + 1], where[i + 2]}) == 1 for i in range(0, 300, 3)) >= 75
+    assert sum(len({where[i], where[i + 1], where[i + 2]}) == 1 for i in range(0, 300, 3)) >= 95
     assert sharding.balanced_shards(docs.limit(0)).collect() == []

@@ -143,3 +143,17 @@ def test_a_rare_language_leaves_the_others_alone(documents):
     found = {r.doc_id: r for r in language.identify_language(docs, model).collect()}
     assert all(found[i].lang_pred == ["aa", "bb"][i % 2] and found[i].reliable for i in range(80, 120))
     assert found[201].lang_pred == "cc" and "empty" not in model.dictionaries
+
+
+def test_long_texts_teach_and_one_language_is_not_all(documents):
+    draw = random.Random(10)
+    parts = {"aa": ["tion", "the", "ing", "wh"], "bb": ["ción", "que", "ado", "ñ"]}  # made-up languages
+
+    def prose(lang, words):
+        return " ".join("".join(draw.choices(parts[lang], k=3)) for _ in range(words))
+
+    docs = documents([(i, prose("aa", 60), "aa") for i in range(20)] + [(20 + i, prose("bb", 4000), "bb") for i in range(20)])
+    both = {r.doc_id: r for r in language.identify_language(docs, language.learn_languages(docs)).collect()}
+    assert all(both[i].lang_pred == ("aa" if i < 20 else "bb") and both[i].reliable for i in both)
+    only = {r.doc_id: r for r in language.identify_language(docs, language.learn_languages(docs.where("lang = 'aa'"))).collect()}
+    assert all(r.lang_pred == "aa" and r.reliable == (i < 20) for i, r in only.items())
