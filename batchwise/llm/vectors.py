@@ -1,9 +1,12 @@
 """Near-duplicate vectors by lattice hashing.
 
-Vectors are projected at random to 16 dimensions, and each half is decoded to the nearest point of the
-E8 lattice, the densest packing in eight dimensions. Close vectors mostly share such a cell or lie in
+Vectors are projected at random to a few times eight dimensions, and each part of eight is decoded to the
+nearest point of the E8 lattice, the densest packing there. Close vectors mostly share such a cell or lie in
 neighbouring ones; each vector enters its own cell and the nearest neighbour cell, in several tables
 with different projections. Cosines are computed for the pairs that meet.
+
+The more vectors there are, the more parts name a cell. Cells then stay small, so that the vectors with which one is
+compared hardly grow with the table; more tables make up for the close pairs that a smaller cell parts.
 """
 
 from __future__ import annotations
@@ -21,16 +24,23 @@ from batchwise.llm.tiles import each_tile, in_tiles, shared_tiles
 from batchwise.operators.graph import connected_components
 from batchwise.sources.filesystem import materialize
 
-TABLES = 12
 CELLS = 2  # a vector's own cell and the nearest neighbour, in each table
-SCALE = 2.4  # cosine 0.93 then finds 99 % of pairs, while 1 of 2000 unrelated pairs meets
+SCALE = 3.2
+TABLES = {2: 8, 3: 14, 4: 27, 5: 50, 6: 96, 7: 180}  # by parts; cosine 0.93 then finds 99 % of pairs
+#: Of unrelated vectors, one in 160 meets another one in a table of two parts, and one in 11 of these with each part more.
+MEET, FEWER = 1 / 160, 11
+
+
+def parts_for(vectors: int) -> int:
+    """The parts of a cell's name with which a vector meets at most every other time one of ``vectors`` unrelated ones."""
+    return next((n for n in TABLES if vectors * MEET / FEWER ** (n - 2) <= 0.5), max(TABLES))
 
 
 @lru_cache(maxsize=8)
-def _projections(width: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each table, 16 random directions, and an offset of the lattice."""
+def _projections(width: int, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each table, eight random directions for each part, and an offset of the lattice."""
     draw = np.random.default_rng(8)
-    return draw.normal(size=(TABLES, width, 16)) / SCALE, draw.uniform(0, 2, size=(TABLES, 16))
+    return draw.normal(size=(TABLES[parts], width, 8 * parts)) / SCALE, draw.uniform(0, 2, size=(TABLES[parts], 8 * parts))
 
 
 def nearest_e8(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -55,35 +65,34 @@ def nearest_e8(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return best, np.sqrt(least)
 
 
-def lattice_cells(unit: np.ndarray) -> np.ndarray:
-    """Numbers of the cells that unit vectors (n, width) enter: (n, TABLES, CELLS).
+def lattice_cells(unit: np.ndarray, parts: int) -> np.ndarray:
+    """Numbers of the cells that unit vectors (n, width) enter: (n, tables, CELLS).
 
     The neighbour cell is found by decoding once more from a little beyond the point, away from its own
-    cell's centre, in the half where the point lies further out.
+    cell's centre, in the part where the point lies furthest out.
     """
-    directions, offsets = _projections(unit.shape[1])
-    out = np.empty((len(unit), TABLES, CELLS), np.int64)
-    for table in range(TABLES):
-        at = (unit[:, :, None] * directions[table]).sum(axis=1) + offsets[table]
-        halves = [at[:, :8], at[:, 8:]]
-        own = [nearest_e8(half) for half in halves]
-        beyond = [nearest_e8(half + 0.6 * (half - point / 2) / np.maximum(distance, 1e-9)[:, None])[0]
-                  for half, (point, distance) in zip(halves, own)]
-        first = (own[0][1] >= own[1][1])[:, None]
-        out[:, table, 0] = _number(table, own[0][0], own[1][0])
-        out[:, table, 1] = _number(table, np.where(first, beyond[0], own[0][0]), np.where(first, own[1][0], beyond[1]))
+    directions, offsets = _projections(unit.shape[1], parts)
+    rows, out = np.arange(len(unit)), np.empty((len(unit), len(offsets), CELLS), np.int64)
+    for table, offset in enumerate(offsets):
+        at = ((unit[:, :, None] * directions[table]).sum(axis=1) + offset).reshape(-1, 8)
+        own, distance = nearest_e8(at)
+        own, furthest = own.reshape(-1, parts, 8), distance.reshape(-1, parts).argmax(axis=1)
+        at, distance = at.reshape(-1, parts, 8)[rows, furthest], distance.reshape(-1, parts)[rows, furthest]
+        other = own.copy()
+        other[rows, furthest] = nearest_e8(at + 0.6 * (at - own[rows, furthest] / 2) / np.maximum(distance, 1e-9)[:, None])[0]
+        out[:, table, 0], out[:, table, 1] = (_number(table, cell.reshape(len(unit), -1)) for cell in (own, other))
     return out
 
 
-def _number(table: int, *halves: np.ndarray) -> np.ndarray:
-    total = np.full(len(halves[0]), table + 1, np.uint64)
-    for column in np.concatenate(halves, axis=1).T:
+def _number(table: int, cells: np.ndarray) -> np.ndarray:
+    total = np.full(len(cells), table + 1, np.uint64)
+    for column in cells.T:
         total = (total ^ column.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
         total ^= total >> np.uint64(29)
     return total.view(np.int64)
 
 
-def _enter_cells(vectors: pd.Series) -> pd.Series:
+def _enter_cells(vectors: pd.Series, parts: int, at_once: int = 512) -> pd.Series:
     """The cells of each vector; null for vectors that are null, zero, or hold anything but finite numbers."""
     out: list = [None] * len(vectors)
     widths: dict[int, list[tuple[int, np.ndarray]]] = {}
@@ -92,8 +101,10 @@ def _enter_cells(vectors: pd.Series) -> pd.Series:
         if values is not None and len(values) and np.isfinite(values).all() and (length := np.linalg.norm(values)) > 0:
             widths.setdefault(len(values), []).append((i, values / length))
     for rows in widths.values():
-        for (i, _), cells in zip(rows, lattice_cells(np.stack([unit for _, unit in rows]))):
-            out[i] = cells.reshape(-1)
+        for start in range(0, len(rows), at_once):
+            some = rows[start:start + at_once]
+            for (i, _), cells in zip(some, lattice_cells(np.stack([unit for _, unit in some]), parts)):
+                out[i] = cells.reshape(-1)
     return pd.Series(out)
 
 
@@ -101,7 +112,7 @@ def _meet_first_here(cells: np.ndarray, key: int, one: np.ndarray, other: np.nda
     """Whether ``key`` is the first cell, in the order of the tables, that the rows ``one`` and ``other`` share."""
     first = np.full(len(one), np.iinfo(np.int64).max)
     open_ = np.ones(len(one), bool)
-    for table in range(TABLES):
+    for table in range(cells.shape[1] // CELLS):
         shared = np.full(len(one), np.iinfo(np.int64).max)
         for a in range(CELLS):
             for b in range(CELLS):
@@ -170,8 +181,14 @@ def near_duplicate_vectors(vectors: DataFrame, *, cosine: float = 0.93, tile_row
     is always one.
     """
     spark = vectors.sparkSession
-    cells = F.pandas_udf(_enter_cells, "array<bigint>")("embedding")
-    equal = vectors.where("vec_id IS NOT NULL AND label IS NOT NULL").groupBy("label", "embedding").agg(
+    named = vectors.where("vec_id IS NOT NULL AND label IS NOT NULL")
+    parts = parts_for(named.groupBy("label").count().agg(F.coalesce(F.max("count"), F.lit(0))).first()[0])
+
+    def enter(rows: pd.Series) -> pd.Series:
+        return _enter_cells(rows, parts)
+
+    cells = F.pandas_udf(enter, "array<bigint>")("embedding")
+    equal = named.groupBy("label", "embedding").agg(
         F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies"))
     apart = F.transform(cells, lambda cell: F.xxhash64(cell, F.col("label")))  # labels never share a cell
     equal, _ = materialize(equal.withColumn("cells", apart).where("cells IS NOT NULL"), "vectors")

@@ -97,6 +97,26 @@ def test_near_duplicate_vectors_equal_brute_force(spark):
         assert all(got[i].component_id == want[i] and got[i].kept == (want[i] == i) for i in want)
 
 
+def test_cells_find_close_vectors_and_part_the_others():
+    draw = np.random.default_rng(6)
+
+    def unit(n):
+        rows = draw.normal(size=(n, 48))
+        return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+    for parts in (2, 3, 4):
+        one, other = unit(600), unit(600)
+        other -= (one * other).sum(1, keepdims=True) * one
+        other = 0.93 * one + (1 - 0.93 ** 2) ** 0.5 * other / np.linalg.norm(other, axis=1, keepdims=True)
+        a, b = vectors.lattice_cells(one, parts), vectors.lattice_cells(other, parts)
+        assert (a[:, :, :, None] == b[:, :, None, :]).any((1, 2, 3)).mean() > 0.975
+    met = {}
+    for n in (500, 8000):  # the more vectors, the smaller the cells
+        cells = np.concatenate([vectors.lattice_cells(unit(500), vectors.parts_for(n)) for _ in range(n // 500)])
+        met[n] = sum(int((c * (c - 1) // 2).sum()) for c in (np.unique(t, return_counts=True)[1] for t in cells.reshape(n, -1, 2).swapaxes(0, 1))) / n
+    assert met[8000] < 4 * met[500] + 1 and met[8000] < 15
+
+
 def test_class_model_scores(documents):
     draw = random.Random(5)
     nouns, verbs = [f"n{i}" for i in range(20)], [f"v{i}" for i in range(20)]
