@@ -35,20 +35,30 @@ def words_of(texts: list[str]) -> Iterable[list[bytes]]:
         yield [*text.encode().lower().split(), END]
 
 
+class Endings(dict):
+    """Word to the symbol of its last two bytes, remembered for the most recent words."""
+
+    def __init__(self, first: int, endings: int):
+        super().__init__()
+        self.first, self.endings = first, endings
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= 300_000:
+            self.clear()
+        self[word] = symbol = self.first + zlib.crc32(word[-2:]) % self.endings
+        return symbol
+
+
 class Symbols(dict):
     """Word to symbol: clustered words have their own, all others that of their last two bytes."""
 
     def __init__(self, clustered: list[bytes], endings: int):
         super().__init__((word, i) for i, word in enumerate(clustered))
-        self.first, self.endings, self.by_ending = len(clustered), endings, {}
+        self.first, self.ending = len(clustered), Endings(len(clustered), endings)
 
     def of(self, words: list[bytes]) -> np.ndarray:
-        return np.array([i if (i := self.get(w)) is not None else self.ending(w[-2:]) for w in words], np.int64)
-
-    def ending(self, last: bytes) -> int:
-        if (known := self.by_ending.get(last)) is None:
-            known = self.by_ending[last] = self.first + zlib.crc32(last) % self.endings
-        return known
+        found = [*map(self.get, words)]
+        return np.array([self.ending[words[i]] if symbol is None else symbol for i, symbol in enumerate(found)], np.int64)
 
 
 def exchange(follows: np.ndarray, movable: int, classes: int, sweeps: int = 8) -> np.ndarray:
@@ -110,14 +120,18 @@ class ClassModel:
     distinct: int
 
     def rare(self, words: list[bytes]) -> list[bytes]:
-        """The distinct words whose codes the model doesn't hold, in the order of the text."""
-        return [w for w in dict.fromkeys(words) if w not in self.known]
+        """The distinct words whose codes the model doesn't hold, in order."""
+        return sorted(set(words).difference(self.known))
 
     def codes(self, words: list[bytes], rare: dict[bytes, int]) -> np.ndarray:
         """The code of each word; those in neither dictionary have count 0 and the class of their ending."""
-        known, ending, own = self.known, self.symbols.ending, self.classes
-        return np.array([c if (c := known.get(w)) is not None else c if (c := rare.get(w)) is not None
-                         else own[ending(w[-2:])] for w in words], np.int64)
+        found = [*map(self.known.get, words)]
+        if None in found:
+            ending, own = self.symbols.ending, self.classes
+            for i, code in enumerate(found):
+                if code is None:
+                    found[i] = c if (c := rare.get(words[i])) is not None else own[ending[words[i]]]
+        return np.array(found, np.int64)
 
 
 def place_words(docs: DataFrame, *, clustered: int = 1000, classes: int = 48, endings: int = 96,
@@ -184,7 +198,7 @@ def _neighbours(docs: DataFrame, symbols: Symbols, size: int) -> DataFrame:
     return docs.select("text").mapInArrow(run, "pair bigint, n bigint")
 
 
-def _contexts(docs: DataFrame, symbols: Symbols, own: np.ndarray, total: int, at_once: int = 3_000_000) -> DataFrame:
+def _contexts(docs: DataFrame, symbols: Symbols, own: np.ndarray, total: int, at_once: int = 1_000_000) -> DataFrame:
     """(piece, near) for words without a symbol of their own: two bytes for each word beside them. These hold the
     class of a word before, or ``total`` more than the class of a word after."""
 
@@ -229,12 +243,17 @@ def _placed(contexts: DataFrame, symbols: Symbols, own: np.ndarray, between: np.
         return np.log((np.maximum(table, 0) + 0.1) / (np.maximum(table, 0).sum(0) + 0.1 * total))
 
     weights = np.concatenate([fit(between), fit(between.T)])
+    counts = np.concatenate([between, between.T])
+    sums = np.stack([between.sum(0), between.sum(1)])
 
     def best(pieces: list[bytes], near: np.ndarray) -> pa.RecordBatch:
         gain = near @ weights
-        old = own[[symbols.ending(w[-2:]) for w in pieces]]
-        rest = np.concatenate([fit(between[:, old] - near[:, :total].T), fit(between.T[:, old] - near[:, total:].T)])
-        gain[np.arange(len(old)), old] = (near * rest.T).sum(1)
+        old = own[[symbols.ending[w] for w in pieces]]
+        row, at = np.nonzero(near)
+        n, side = near[row, at], at // total
+        others = sums[side, old[row]] - np.stack([near[:, :total].sum(1), near[:, total:].sum(1)])[side, row]
+        rest = np.log((np.maximum(counts[at, old[row]] - n, 0) + 0.1) / (np.maximum(others, 0) + 0.1 * total))
+        gain[np.arange(len(old)), old] = np.bincount(row, n * rest, len(old))
         return pa.record_batch([pa.array(pieces, pa.binary()), pa.array(gain.argmax(1).astype(np.int32))], ["piece", "class"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
