@@ -36,16 +36,14 @@ def words_of(texts: list[str]) -> Iterable[list[bytes]]:
 
 
 class Endings(dict):
-    """Word to the symbol of its last two bytes, remembered for the most recent words."""
+    """The symbol for every two last bytes of words without one of their own."""
 
     def __init__(self, first: int, endings: int):
         super().__init__()
         self.first, self.endings = first, endings
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= 300_000:
-            self.clear()
-        self[word] = symbol = self.first + zlib.crc32(word[-2:]) % self.endings
+    def __missing__(self, last: bytes) -> int:
+        self[last] = symbol = self.first + zlib.crc32(last) % self.endings
         return symbol
 
 
@@ -57,8 +55,8 @@ class Symbols(dict):
         self.first, self.ending = len(clustered), Endings(len(clustered), endings)
 
     def of(self, words: list[bytes]) -> np.ndarray:
-        found = [*map(self.get, words)]
-        return np.array([self.ending[words[i]] if symbol is None else symbol for i, symbol in enumerate(found)], np.int64)
+        ending = self.ending
+        return np.array([ending[w[-2:]] if symbol is None else symbol for symbol, w in zip(map(self.get, words), words)], np.int64)
 
 
 def exchange(follows: np.ndarray, movable: int, classes: int, sweeps: int = 8) -> np.ndarray:
@@ -114,7 +112,7 @@ class ClassModel:
 
     known: dict[bytes, int]  # codes of the frequent words
     symbols: Symbols
-    classes: np.ndarray  # of each symbol
+    classes: list[int]  # of each symbol
     sizes: np.ndarray  # log10 of each class's smoothed number of tokens
     tokens: int
     distinct: int
@@ -127,10 +125,9 @@ class ClassModel:
         """The code of each word; those in neither dictionary have count 0 and the class of their ending."""
         found = [*map(self.known.get, words)]
         if None in found:
-            ending, own = self.symbols.ending, self.classes
-            for i, code in enumerate(found):
-                if code is None:
-                    found[i] = c if (c := rare.get(words[i])) is not None else own[ending[words[i]]]
+            ending, own, more = self.symbols.ending, self.classes, rare.get
+            found = [code if code is not None else c if (c := more(w)) is not None else own[ending[w[-2:]]]
+                     for code, w in zip(found, words)]
         return np.array(found, np.int64)
 
 
@@ -161,7 +158,7 @@ def place_words(docs: DataFrame, *, clustered: int = 1000, classes: int = 48, en
     for row in words.groupBy("class").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).toLocalIterator():
         inside[:, row["class"]] = row["n"], row["words"]
     sizes = np.log10(inside[0] + 0.5 * (inside[1] + 1))
-    return ClassModel(known, symbols, own, sizes, tokens, distinct), words, words_path
+    return ClassModel(known, symbols, own.tolist(), sizes, tokens, distinct), words, words_path
 
 
 def _square(pairs: DataFrame, size: int) -> np.ndarray:
@@ -248,7 +245,7 @@ def _placed(contexts: DataFrame, symbols: Symbols, own: np.ndarray, between: np.
 
     def best(pieces: list[bytes], near: np.ndarray) -> pa.RecordBatch:
         gain = near @ weights
-        old = own[[symbols.ending[w] for w in pieces]]
+        old = own[[symbols.ending[w[-2:]] for w in pieces]]
         row, at = np.nonzero(near)
         n, side = near[row, at], at // total
         others = sums[side, old[row]] - np.stack([near[:, :total].sum(1), near[:, total:].sum(1)])[side, row]
