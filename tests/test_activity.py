@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from batchwise.operators import activity, phrases, recommend
 from batchwise.operators.running import with_total_before
+from batchwise.operators.traffic import subscriber_sessions
 from batchwise.sources.versions import read_latest
 
 MINUTE = 60_000
@@ -98,3 +99,12 @@ def test_offers_are_new_and_follow_taste(spark):
     with pytest.raises(ValueError):
         recommend.recommend(purchases, 0)
     assert recommend.recommend(purchases.limit(0), 5).collect() == []
+
+
+def test_sessions_end_after_a_longer_pause(spark):
+    records = [("1", 0, 1), ("1", 30, 2), ("1", 61, 4), ("1", 61, 4), ("2", 10, 8)]
+    table = spark.createDataFrame([(p, m * MINUTE, n, 2 * n) for p, m, n in records], "phone string, ts_ms long, up_bytes long, down_bytes long")
+    start = dt.datetime(1970, 1, 1)
+    want = [("1", 0, 30, 2, 3, 6, 9), ("1", 61, 61, 2, 8, 16, 24), ("2", 10, 10, 1, 8, 16, 24)]
+    assert sorted(tuple(r) for r in subscriber_sessions(table).collect()) == [
+        (p, start + dt.timedelta(minutes=a), start + dt.timedelta(minutes=b), *rest) for p, a, b, *rest in want]
