@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The report layouts of the original jobs: template and the columns that fill it, in order.
+# The report layouts: template and the columns that fill it, in order.
 LAYOUTS: dict[str, tuple[str, tuple[str, ...]]] = {
     "traffic_ranking": ("phone=%s, upFlow=%s, downFlow=%s, amountFlow=%s",
                         ("phone", "up", "down", "total")),

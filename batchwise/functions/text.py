@@ -1,6 +1,6 @@
 """Column expressions for cutting raw text lines.
 
-The tokenizer follows the rules of Java's ``String.split(" ")``, which the original jobs used:
+The tokenizer follows the rules of Java's ``String.split(" ")``:
 
 * a line is cut at every single space, so doubled or leading spaces give empty tokens;
 * trailing empty tokens are dropped, so trailing spaces give no token and a line of spaces none;

@@ -2,7 +2,7 @@
 
 Every job takes the session, the folder of input tables and an output path (a fresh folder
 under the session's shared work folder when none is given). Two-step jobs hand over through
-files exactly like the original pipelines: the second step reads what the first one wrote.
+files: the second step reads what the first one wrote.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from batchwise.functions.records import key_value_line, labelled_line
 from batchwise.functions.text import split_last
-from batchwise.operators import friends, index, orders, pages, traffic, words
+from batchwise.operators import accounts, friends, index, orders, pages, traffic, words
 from batchwise.operators.ranking import check_positive
 from batchwise.plans import friends as friend_queries
 from batchwise.plans import orders as order_queries
@@ -281,6 +281,22 @@ def order_user_join_job(spark: SparkSession, tables_dir: str, out: str | None =
     return joined
 
 
+def account_history_job(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Merge the ``accounts`` change log into the stored history at ``table`` and return it: what each account said
+    from when until when."""
+    return accounts.merge_account_history(read_table(spark, tables_dir, "accounts"), _out(spark, table, "account-history"))
+
+
+ACCOUNT_HISTORY_SQL = """
+WITH versions AS (
+  SELECT * FROM accounts
+  QUALIFY row_number() OVER (PARTITION BY user_id, updated_at ORDER BY name DESC NULLS LAST, age DESC NULLS LAST,
+                             friend DESC NULLS LAST) = 1)
+SELECT user_id, updated_at AS valid_from, lead(updated_at) OVER (PARTITION BY user_id ORDER BY updated_at) AS valid_to,
+       name, age, friend
+FROM versions"""
+
+
 # friends -------------------------------------------------------------------------------------
 
 def friend_pairs_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:

@@ -192,6 +192,17 @@ def traffic_by_category_per_day(spark: SparkSession, tables_dir: str) -> DataFra
     return category_traffic_per_day(label_categories(flow_log(spark, tables_dir)))
 
 
+def subscriber_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(first_day, days_later, phones): how many of the phones first seen on a day are active again on each later day."""
+    return activity.subscriber_retention(flow_log(spark, tables_dir))
+
+
+SUBSCRIBER_RETENTION_SQL = """
+WITH active AS (SELECT DISTINCT phone, CAST(make_timestamp(ts_ms * 1000) AS DATE) AS day FROM flow_log),
+since AS (SELECT day, min(day) OVER (PARTITION BY phone) AS first_day FROM active)
+SELECT first_day, CAST(day - first_day AS INTEGER) AS days_later, count(*) AS phones FROM since GROUP BY ALL"""
+
+
 def subscriber_sessions(spark: SparkSession, tables_dir: str, pause_minutes: int = 30) -> DataFrame:
     """Length and volume of each subscriber's sessions."""
     return traffic.subscriber_sessions(flow_log(spark, tables_dir), pause_minutes)

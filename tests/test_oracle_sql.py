@@ -6,7 +6,7 @@ from functools import partial
 
 import pytest
 
-from batchwise.plans import friends, orders, pages, text, traffic
+from batchwise.plans import friends, jobs, orders, pages, text, traffic
 from tests.oracle import assert_same_rows, duck
 
 CASES = [
@@ -48,6 +48,8 @@ CASES = [
     (text.similar_words, text.SIMILAR_WORDS_SQL),
     (text.phrase_search, text.PHRASE_SEARCH_SQL),
     (traffic.busiest_moments, traffic.BUSIEST_MOMENTS_SQL),
+    (traffic.subscriber_retention, traffic.SUBSCRIBER_RETENTION_SQL),
+    (jobs.account_history_job, jobs.ACCOUNT_HISTORY_SQL),
     (friends.friend_triangles, friends.FRIEND_TRIANGLES_SQL),
     (text.word_weights, text.WORD_WEIGHTS_SQL),
     (traffic.subscriber_sessions, traffic.SUBSCRIBER_SESSIONS_SQL),
