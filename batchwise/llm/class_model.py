@@ -14,8 +14,9 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +48,14 @@ class Endings(dict):
         return symbol
 
 
+def look_up(numbers: dict[bytes, int], words: list[bytes], other: Callable[[bytes], int]) -> np.ndarray:
+    """The number of each word; ``other`` gives those that ``numbers``, none of them negative, doesn't hold."""
+    found = np.fromiter(map(numbers.get, words, repeat(-1)), np.int64, len(words))
+    missing = np.flatnonzero(found < 0)
+    found[missing] = [other(words[i]) for i in missing.tolist()]
+    return found
+
+
 class Symbols(dict):
     """Word to symbol: clustered words have their own, all others that of their last two bytes."""
 
@@ -56,7 +65,7 @@ class Symbols(dict):
 
     def of(self, words: list[bytes]) -> np.ndarray:
         ending = self.ending
-        return np.array([ending[w[-2:]] if symbol is None else symbol for symbol, w in zip(map(self.get, words), words)], np.int64)
+        return look_up(self, words, lambda w: ending[w[-2:]])
 
 
 def exchange(follows: np.ndarray, movable: int, classes: int, sweeps: int = 8) -> np.ndarray:
@@ -123,12 +132,8 @@ class ClassModel:
 
     def codes(self, words: list[bytes], rare: dict[bytes, int]) -> np.ndarray:
         """The code of each word; those in neither dictionary have count 0 and the class of their ending."""
-        found = [*map(self.known.get, words)]
-        if None in found:
-            ending, own, more = self.symbols.ending, self.classes, rare.get
-            found = [code if code is not None else c if (c := more(w)) is not None else own[ending[w[-2:]]]
-                     for code, w in zip(found, words)]
-        return np.array(found, np.int64)
+        ending, own, more = self.symbols.ending, self.classes, rare.get
+        return look_up(self.known, words, lambda w: code if (code := more(w)) is not None else own[ending[w[-2:]]])
 
 
 def place_words(docs: DataFrame, *, clustered: int = 1000, classes: int = 48, endings: int = 96,
@@ -175,11 +180,21 @@ def _counted(seen: np.ndarray) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(part), pa.array(seen[part])], ["pair", "n"])
 
 
+WORDS_AT_ONCE = 20_000
+
+
 def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[list[bytes]]:
-    """The words of each text."""
+    """The words of some whole texts at a time, end to end."""
+    held: list[bytes] = []
     for batch in batches:
         for start in range(0, batch.num_rows, ROWS):
-            yield from words_of([t or "" for t in batch.column("text").slice(start, ROWS).to_pylist()])
+            for words in words_of([t or "" for t in batch.column("text").slice(start, ROWS).to_pylist()]):
+                held += words
+                if len(held) >= WORDS_AT_ONCE:
+                    yield held
+                    held = []
+    if held:
+        yield held
 
 
 def _neighbours(docs: DataFrame, symbols: Symbols, size: int) -> DataFrame:
@@ -205,7 +220,7 @@ def _contexts(docs: DataFrame, symbols: Symbols, own: np.ndarray, total: int, at
         for words in _split(batches):
             found = symbols.of(words)
             classes, at = own[found], np.flatnonzero(found >= symbols.first)
-            ids = np.array([numbers.setdefault(words[i], len(numbers)) for i in at], np.int64) * (2 * total)
+            ids = np.array([numbers.setdefault(words[i], len(numbers)) for i in at.tolist()], np.int64) * (2 * total)
             keys += [ids + np.concatenate([start, classes[:-1]])[at], ids + total + np.append(classes[1:], start)[at]]
             held += 2 * len(at)
             if held >= at_once:
@@ -301,25 +316,40 @@ def _code_texts(docs: DataFrame, model: ClassModel, words: DataFrame) -> DataFra
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def coded(words: list[bytes], ends: list[int], rare: dict[bytes, int]) -> list[np.ndarray]:
+        """The numbers of some texts, the length of each one's list of pairs, and these lists end to end."""
         m, mask = shared.value, (1 << CLASS_BITS) - 1
-        start, total = m.codes([END], {}) & mask, len(m.sizes)
+        codes, starts, total = m.codes(words, rare), [0, *ends[:-1]], len(m.sizes)
+        seen, classes, lengths = codes >> CLASS_BITS, codes & mask, np.diff([0, *ends])
+        before = np.concatenate([classes[-1:], classes[:-1]])  # every text closes with an end, as it begins after one
+        pair, times = np.unique((np.repeat(np.arange(len(ends)), lengths) * total + before) * total + classes, return_counts=True)
+        return [lengths, np.add.reduceat((seen > 0).astype(np.int64), starts), np.add.reduceat(np.log10(seen + 0.5), starts),
+                np.add.reduceat(m.sizes[classes], starts), np.bincount(pair // total ** 2, minlength=len(ends)),
+                (pair % total ** 2).astype(np.int32), times.astype(np.int32)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        m = shared.value
         for batch in batches:
             for first in range(0, batch.num_rows, ROWS):
                 part = batch.slice(first, ROWS)
                 found = part.column("rare")
                 flat, ends = found.flatten(), np.cumsum([0, *(n or 0 for n in found.value_lengths().to_pylist())]).tolist()
                 at, code = flat.field("at").to_pylist(), flat.field("code").to_pylist()
-                numbers, pairs, times = [], [], []
+                done, words, texts, codes_of = [], [], [], {}
                 for own, a, b in zip(words_of([t or "" for t in part.column("text").to_pylist()]), ends, ends[1:]):
-                    rare = m.rare(own) if b > a else []
-                    codes = m.codes(own, {rare[i]: c for i, c in zip(at[a:b], code[a:b])})
-                    seen, classes = codes >> CLASS_BITS, codes & mask
-                    numbers.append((len(own), int((seen > 0).sum()), float(np.log10(seen + 0.5).sum()), float(m.sizes[classes].sum())))
-                    pair, n = np.unique(np.concatenate([start, classes[:-1]]) * total + classes, return_counts=True)
-                    pairs.append(pair.astype(np.int32))
-                    times.append(n.astype(np.int32))
-                yield pa.record_batch([part.column("doc_id"), part.column("learn"), *map(pa.array, zip(*numbers)), lists(pairs), lists(times)],
+                    if b > a:
+                        rare = m.rare(own)
+                        codes_of.update((rare[i], c) for i, c in zip(at[a:b], code[a:b]))
+                    words += own
+                    texts.append(len(words))
+                    if len(words) >= WORDS_AT_ONCE:
+                        done.append(coded(words, texts, codes_of))
+                        words, texts, codes_of = [], [], {}
+                if words:
+                    done.append(coded(words, texts, codes_of))
+                *numbers, sizes, pairs, times = map(np.concatenate, zip(*done))
+                yield pa.record_batch([part.column("doc_id"), part.column("learn"), *map(pa.array, numbers),
+                                       lists(sizes, pa.array(pairs)), lists(sizes, pa.array(times))],
                                       ["doc_id", "learn", "n_tokens", "n_known", "single", "inside", "pairs", "times"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
