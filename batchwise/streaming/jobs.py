@@ -27,18 +27,23 @@ def _start(writer, checkpoint: str, trigger: dict | None):
     return writer.trigger(**(trigger or AVAILABLE_NOW)).start()
 
 
-def finish(query: StreamingQuery) -> None:
+def finish(query: StreamingQuery, poll_seconds: float = 1.0) -> None:
     """Wait for a query that ends by itself, and fail if it failed or dropped rows behind its watermark.
 
-    Such rows reach neither the table nor the table of late rows. The counts come from the progress
-    reports that Spark keeps, by default the last 100.
+    Such rows reach neither the table nor the table of late rows. Spark keeps only the last progress reports,
+    by default 100, so they are read every ``poll_seconds`` while the query runs; call this right after its start.
     """
-    query.awaitTermination()
+    dropped: dict[int, int] = {}  # by batch, as an idle trigger reports its last batch again
+    ended = False
+    while not ended:
+        ended = query.awaitTermination(poll_seconds)
+        for report in query.recentProgress:
+            rows = sum(state.numRowsDroppedByWatermark for state in report.stateOperators)
+            dropped[report.batchId] = max(rows, dropped.get(report.batchId, 0))
     if query.exception():
         raise query.exception()
-    dropped = sum(state.numRowsDroppedByWatermark for report in query.recentProgress for state in report.stateOperators)
-    if dropped:
-        raise RuntimeError(f"{dropped} rows arrived behind the watermark and were dropped; allow a longer delay")
+    if total := sum(dropped.values()):
+        raise RuntimeError(f"{total} rows arrived behind the watermark and were dropped; allow a longer delay")
 
 
 def traffic_totals(records: DataFrame, table: str, checkpoint: str,

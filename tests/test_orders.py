@@ -121,3 +121,36 @@ def test_upsert_is_idempotent_and_order_free(spark, scratch):
     assert sorted(tuple(r) for r in twice.collect()) == expect
     assert sorted(tuple(r) for r in later.collect()) == expect
     assert sorted(tuple(r) for r in accounts.read_current_table(spark, once).collect()) == expect
+
+
+def test_orders_get_the_account_of_their_time(spark):
+    import datetime as dt
+    t = [dt.datetime(2026, 1, d) for d in range(1, 7)]
+    # Made-up account versions for the test: two at the same moment, one repeated, one without values.
+    versions = [(1, "ada", 30, "lin", t[1]), (1, "ada", 30, "lin", t[1]), (1, "ada", 31, None, t[3]), (1, "ada", None, "x", t[3]),
+                (1, None, None, None, t[4]), (2, "bo", 5, "y", t[5])]
+    heads = [(10, "f1", 1, t[0]), (11, "f1", 1, t[1]), (11, "f2", 1, t[2]), (12, "f1", 1, t[3]), (13, "f1", 1, t[5]),
+             (14, "f1", 2, t[4]), (15, "f1", None, t[5]), (16, "f1", 9, t[5])]
+    found = orders.enrich_orders_as_of(
+        spark.createDataFrame(heads, "order_id long, source_file string, user_id long, placed_at timestamp"),
+        spark.createDataFrame(versions, ACCOUNTS))
+    assert sorted((tuple(r) for r in found.collect()), key=lambda r: r[:2]) == [
+        (11, "f1", 1, t[1], "ada", 30, "lin", t[1]), (11, "f2", 1, t[2], "ada", 30, "lin", t[1]),
+        (12, "f1", 1, t[3], "ada", 31, None, t[3]), (13, "f1", 1, t[5], None, None, None, t[4])]
+
+
+def test_products_bought_together(spark):
+    rows = [(order, None, product, None, 0) for order, products in
+            {1: ["tea", "cup", "tea", None], 2: ["cup", "tea"], 3: ["tea"], 4: ["Tea", "cup", "jam"], None: ["jam", "tea"]}.items()
+            for product in products]
+    assert sorted(map(tuple, orders.products_bought_together(lines(spark, rows)).collect())) == [
+        ("Tea", "cup", 1, 1, 3), ("Tea", "jam", 1, 1, 1), ("cup", "jam", 1, 3, 1), ("cup", "tea", 2, 3, 3)]
+
+
+def test_orders_listed_in_two_files(spark):
+    import datetime as dt
+    t = dt.datetime(2026, 1, 1)
+    rows = [(1, "f1", 7, t), (1, "f2", None, t), (2, "f1", 7, t), (3, "f2", 8, t), (4, "f1", 9, t), (4, "F1", 9, t)]
+    heads = spark.createDataFrame(rows, "order_id long, source_file string, user_id long, placed_at timestamp")
+    assert sorted((tuple(r) for r in orders.order_heads_duplicates(heads).collect()), key=lambda r: r[:2]) == [
+        (1, "f1", 7, t), (1, "f2", None, t), (4, "F1", 9, t), (4, "f1", 9, t)]

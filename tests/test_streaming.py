@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from batchwise.operators import traffic, words
@@ -162,3 +163,22 @@ def test_a_replayed_batch_of_sessions_changes_nothing(spark, scratch):
     before = sorted(map(tuple, jobs.read_sessions(spark, f"{scratch}/sessions").collect()))
     jobs.finish(start(spark.readStream.schema(FLOW).parquet(f"{scratch}/in/chunk-*"), f"{scratch}/two"))
     assert sorted(map(tuple, jobs.read_sessions(spark, f"{scratch}/sessions").collect())) == before
+
+
+def test_dropped_rows_count_after_their_reports_are_gone(spark, scratch):
+    # made-up events: the third file comes long after its time, six files before the end
+    schema = "at timestamp, n int"
+    for number, minute in enumerate([1000, 1001, 1, *range(1002, 1008)]):
+        rows = spark.createDataFrame([(BASE + dt.timedelta(minutes=minute), number)], schema)
+        rows.coalesce(1).write.parquet(f"{scratch}/in/chunk-{number:03d}")
+    events = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/in/chunk-*")
+    hourly = events.withWatermark("at", "1 minute").groupBy(F.window("at", "1 hour")).count()
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "3")
+    try:
+        query = (hourly.writeStream.format("noop").outputMode("append").option("checkpointLocation", f"{scratch}/ckpt")
+                 .trigger(availableNow=True).start())
+        with pytest.raises(RuntimeError, match="1 rows arrived behind the watermark"):
+            jobs.finish(query, poll_seconds=0.02)
+        assert not any(s.numRowsDroppedByWatermark for p in query.recentProgress for s in p.stateOperators)
+    finally:
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")

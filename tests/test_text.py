@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 
 import pytest
@@ -125,3 +126,13 @@ def test_approx_vocabulary_within_five_percent(spark, sf001):
     assert approx.keys() == exact.keys()
     for doc, value in exact.items():
         assert abs(approx[doc] - value) <= 0.05 * value, doc
+
+
+def test_word_weights(spark):
+    rows = [("a", 1, "tea tea cup"), ("a", 2, "tea"), ("b", 1, "cup"), ("c", 1, "  "), ("d", 1, "cup jam")]
+    found = {(r.word, r.doc): (r.n, r.weight) for r in index.word_weights(
+        spark.createDataFrame(rows, "doc string, line_no int, line string")).collect()}
+    # four documents, one of them without a word: tea and jam are in one of them, cup in three
+    want = {("tea", "a"): (3, 3 * math.log(4)), ("cup", "a"): (1, math.log(4 / 3)), ("cup", "b"): (1, math.log(4 / 3)),
+            ("cup", "d"): (1, math.log(4 / 3)), ("jam", "d"): (1, math.log(4))}
+    assert found == {k: (n, pytest.approx(weight)) for k, (n, weight) in want.items()}
