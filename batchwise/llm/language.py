@@ -37,10 +37,11 @@ class LanguageModel:
 
 
 def learn_languages(docs: DataFrame, *, texts_per_language: int = 400, max_text_chars: int = 20_000,
-                    dictionary_bytes: int = 64_000, margin: float = 0.005) -> LanguageModel:
+                    dictionary_bytes: int = 64_000, margin: float = 0.005, max_languages: int = 100) -> LanguageModel:
     """Build the dictionaries from the ``text`` and ``lang`` of labelled rows.
 
-    Reads a repeatable sample of about ``texts_per_language`` texts of each language. Of a text longer than
+    Reads a repeatable sample of about ``texts_per_language`` texts of each language, or of the ``max_languages``
+    most frequent ones if there are more. Of a text longer than
     ``max_text_chars`` it takes as many characters from a place that its doc_id draws, which bounds what
     reaches the driver. Rows without a text, language or doc_id teach nothing, nor do languages without a
     single letter. A table without labelled rows gives a model that knows no language.
@@ -48,7 +49,8 @@ def learn_languages(docs: DataFrame, *, texts_per_language: int = 400, max_text_
     usable = docs.select("doc_id", "text", "lang").where(F.col("text").isNotNull())
     places = F.greatest(F.char_length("text") - max_text_chars + 1, F.lit(1))
     part = F.substring("text", (1 + F.pmod(F.xxhash64("doc_id"), places)).cast("int"), F.lit(max_text_chars))
-    sample = bounded_sample(usable, "doc_id", "lang", texts_per_language).select("lang", part.alias("text")).distinct()
+    sample = bounded_sample(usable, "doc_id", "lang", texts_per_language, max_languages)
+    sample = sample.select("lang", part.alias("text")).distinct()
     texts: dict[str, list[str]] = {}
     for lang, text in sorted(sample.toLocalIterator(), key=lambda r: (r[0], len(r[1]), r[1])):
         texts.setdefault(lang, []).append(text.lower())

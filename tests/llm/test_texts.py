@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from batchwise.llm import bpe, chat, language, quality, token_counts
 from batchwise.llm.pretokens import cut_texts
+from batchwise.llm.sampling import bounded_sample
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ODD_TEXTS = [None, "", " ", "a", "it's  we'll\n\n'tis ''s", "é🙂 ́　\x85x", "<|endoftext|> a<|endoftext|>", "a" * 5000, "a b " * 3000]
@@ -157,3 +158,13 @@ def test_long_texts_teach_and_one_language_is_not_all(documents):
     assert all(both[i].lang_pred == ("aa" if i < 20 else "bb") and both[i].reliable for i in both)
     only = {r.doc_id: r for r in language.identify_language(docs, language.learn_languages(docs.where("lang = 'aa'"))).collect()}
     assert all(r.lang_pred == "aa" and r.reliable == (i < 20) for i, r in only.items())
+
+
+def test_samples_take_the_most_frequent_labels(documents):
+    rows = [(i, "x", "aa") for i in range(3000)] + [(4000 + i, "x", "bb") for i in range(40)] + [(5000 + i, "x", f"typo{i}") for i in range(500)]
+    docs = documents(rows + [(None, "x", "aa"), (6000, "x", None)])
+    sample = bounded_sample(docs, "doc_id", "lang", 100, max_labels=2)
+    counts = {r.lang: r["count"] for r in sample.groupBy("lang").count().collect()}
+    assert sample.columns == docs.columns
+    assert counts["bb"] == 40 and 50 < counts["aa"] < 150 and len(counts) == 2
+    assert bounded_sample(docs, "doc_id", "lang", 100).where("lang LIKE 'typo%'").count() == 500
