@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from batchwise.sources.filesystem import delete, materialize
+from batchwise.sources.filesystem import delete, discard, materialize, materialize_by
 
 
 def all_handles(lists: DataFrame, edges: DataFrame) -> DataFrame:
@@ -50,21 +50,30 @@ def cores(edges: DataFrame, handles: DataFrame) -> DataFrame:
     to at least k others of the set; 0 without links.
 
     Everyone starts with their number of links. In every round each person lowers theirs to the largest h such that h
-    of the people linked with them still have h or more, until no number changes. A person's neighbours are
-    counted by number first, so the neighbours of a popular person are never in one task.
+    of the people linked with them still have h or more, until no number changes.
+
+    Handles are numbered first, and the links are stored by the person whose number of links they pass on. A round
+    moves numbers only, from executor to executor. A person's neighbours are counted as they come, never gathered.
     """
     spark = edges.sparkSession
-    both, _ = materialize(_both_ways(links(edges)), "linked")
-    state, path = materialize(both.groupBy("handle").agg(F.count(F.lit(1)).alias("core")).withColumn("changed", F.lit(True)), "cores")
+    pairs, pairs_path = materialize(links(edges), "links")
+    names, _ = materialize(_both_ways(pairs).select("handle").distinct().withColumn("id", F.monotonically_increasing_id()), "linked-names")
+    one, two = (names.select(F.col("handle").alias(c), F.col("id").alias(f"id_{c}")) for c in "ab")
+    numbered = pairs.join(one, "a").join(two, "b").select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
+    both, both_kept = materialize_by(_both_ways(numbered), "linked", "other")
+    delete(spark, pairs_path)
+    state, path = materialize(both.groupBy(F.col("other").alias("handle")).agg(F.count(F.lit(1)).alias("core")).withColumn("changed", F.lit(True)), "cores")
     while not state.where("changed").isEmpty():
-        others = state.select(F.col("handle").alias("other"), F.col("core").alias("its"))
-        own = state.select("handle", "core")
-        counts = (both.join(others, "other").join(own, "handle").groupBy("handle", "core", F.least("its", "core").alias("its"))
-                  .agg(F.count(F.lit(1)).alias("n")))
+        others = state.select(F.col("handle").alias("other"), F.col("core").alias("its")).hint("shuffle_hash")
+        own = state.select("handle", "core").hint("shuffle_hash")
+        counts = (both.join(others, "other").select("handle", "its").join(own, "handle")
+                  .groupBy("handle", "core", F.least("its", "core").alias("its")).agg(F.count(F.lit(1)).alias("n")))
         as_high = F.sum("n").over(Window.partitionBy("handle").orderBy(F.desc("its")))
         lowered = (counts.withColumn("h", F.least(F.col("its"), as_high)).groupBy("handle", "core").agg(F.max("h").alias("h"))
                    .select("handle", F.col("h").alias("core"), (F.col("h") < F.col("core")).alias("changed")))
         state, next_path = materialize(lowered, "cores")
         delete(spark, path)
         path = next_path
-    return handles.join(state, "handle", "left").select("handle", F.coalesce("core", F.lit(0)).cast("int").alias("core"))
+    discard(spark, both_kept)
+    found = names.join(state.select(F.col("handle").alias("id"), "core"), "id").select("handle", "core")
+    return handles.join(found, "handle", "left").select("handle", F.coalesce("core", F.lit(0)).cast("int").alias("core"))

@@ -63,3 +63,22 @@ def test_cores_equal_peeling(small):
         for other in near.pop(least):
             near[other].discard(least)
     assert {r.handle: r.core for r in circles.cores(edges, handles).collect()} == want
+
+
+@pytest.mark.parametrize("module, run, label", [(circles, circles.cores, "cores")])
+def test_rounds_read_links_in_place_and_broadcast_nothing(spark, monkeypatch, module, run, label):
+    plans = []
+    write = module.materialize
+
+    def watched(df, name):
+        if name == label:
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, name)
+
+    monkeypatch.setattr(module, "materialize", watched)
+    edges = spark.createDataFrame([("a", "b"), ("c", "b"), ("d", "b")], "person string, friend string")
+    handles = spark.createDataFrame([(h,) for h in "abcd"], "handle string")
+    assert run(edges, handles).count() == 4
+    assert len(plans) > 1
+    assert all("Broadcast" not in plan and "Bucketed: true" in plan for plan in plans[1:])
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith(("linked_", "influence_"))]
