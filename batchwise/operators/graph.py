@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchwise.session import shared_root
-from batchwise.sources.filesystem import delete, materialize
+from batchwise.sources.filesystem import delete, discard, materialize, materialize_by
 
 MAX_ROUNDS = 200
 
@@ -115,20 +115,30 @@ def influence(edges: DataFrame, handles: DataFrame, damping: float = 0.85, error
 
     ``error`` bounds how far a score may be off, relative to its exact value. If no handle's gain is more than g times
     its last one, with g below 1, then all later gains together are at most g / (1 - g) times the present one.
+
+    Handles are numbered first, and the links are stored by the person who passes attention on. A round then moves only
+    numbers: the gains to the links, and what they add up to for each friend.
     """
-    listed = edges.groupBy("person").agg(F.count(F.lit(1)).alias("listed"))
-    links, links_path = materialize(edges.join(listed, "person").select("person", "friend", (F.lit(damping) / F.col("listed")).alias("share")), "influence-links")
-    state, path = materialize(handles.select("handle", F.lit(1.0).alias("score"), F.lit(1.0).alias("gain"), F.lit(0.0).alias("growth")), "influence")
+    spark = edges.sparkSession
+    names, _ = materialize(handles.select("handle", F.monotonically_increasing_id().alias("id")), "influence-names")
+    pairs, pairs_kept = materialize_by(
+        edges.join(names.select(F.col("handle").alias("person"), F.col("id").alias("source")), "person")
+        .join(names.select(F.col("handle").alias("friend"), F.col("id").alias("target")), "friend", "left")
+        .select("source", "target"), "influence-pairs", "source")
+    listed = pairs.groupBy("source").agg((F.lit(damping) / F.count(F.lit(1))).alias("share"))
+    state, path = materialize(names.select("id", F.lit(1.0).alias("score"), F.lit(1.0).alias("gain"), F.lit(0.0).alias("growth"))
+                              .join(listed.withColumnRenamed("source", "id"), "id", "left"), "influence")
     while True:
-        passed = (links.join(state.where("gain > 0").select(F.col("handle").alias("person"), "gain"), "person")
-                  .groupBy(F.col("friend").alias("handle")).agg(F.sum(F.col("gain") * F.col("share")).alias("new")))
+        passing = state.where("gain > 0 AND share IS NOT NULL").select(F.col("id").alias("source"), (F.col("gain") * F.col("share")).alias("part"))
+        passed = (pairs.join(passing.hint("shuffle_hash"), "source")
+                  .groupBy(F.col("target").alias("id")).agg(F.sum("part").alias("new")))
         new = F.coalesce("new", F.lit(0.0))
-        grown = state.join(passed, "handle", "left").select(
-            "handle", (F.col("score") + new).alias("score"), new.alias("gain"), F.coalesce(F.try_divide(new, "gain"), F.lit(0.0)).alias("growth"))
+        grown = state.join(passed.hint("merge"), "id", "left").select(
+            "id", (F.col("score") + new).alias("score"), new.alias("gain"), F.coalesce(F.try_divide(new, "gain"), F.lit(0.0)).alias("growth"), "share")
         state, next_path = materialize(grown, "influence")
-        delete(edges.sparkSession, path)
+        delete(spark, path)
         path = next_path
         growth, gain, total = state.agg(F.max("growth"), F.max(F.col("gain") / F.col("score")), F.sum("score")).first()
         if total is None or growth < 1 and gain * growth / (1 - growth) <= error / 2:
-            delete(edges.sparkSession, links_path)
-            return state.select("handle", (F.col("score") / F.lit(total or 1.0)).alias("score"))
+            discard(spark, pairs_kept)
+            return names.join(state, "id").select("handle", (F.col("score") / F.lit(total or 1.0)).alias("score"))

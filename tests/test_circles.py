@@ -65,7 +65,7 @@ def test_cores_equal_peeling(small):
     assert {r.handle: r.core for r in circles.cores(edges, handles).collect()} == want
 
 
-@pytest.mark.parametrize("module, run, label", [(circles, circles.cores, "cores")])
+@pytest.mark.parametrize("module, run, label", [(graph, graph.influence, "influence"), (circles, circles.cores, "cores")])
 def test_rounds_read_links_in_place_and_broadcast_nothing(spark, monkeypatch, module, run, label):
     plans = []
     write = module.materialize
