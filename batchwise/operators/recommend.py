@@ -7,15 +7,17 @@ with one purchase, or with unusual ones, still get sensible offers, and products
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from batchwise.operators.ranking import check_positive, top_n_per_group
+from batchwise.operators.ranking import check_positive, numbered, top_n_per_group
 from batchwise.operators.running import with_total_before
 from batchwise.sources.filesystem import materialize
 
 BASKET = 256  # products of one buyer that are compared with each other
 DOUBT = 5.0  # joint purchases by chance that a pair must outweigh
+FEW_PRODUCTS = 100_000  # up to so many, every task holds the products' numbers and partners
+TASK_PURCHASES = 50_000  # purchases whose buyers are served by one task
 
 
 def bought(lines: DataFrame) -> DataFrame:
@@ -31,31 +33,42 @@ def learn_pairs(purchases: DataFrame, popular: DataFrame, partners: int = 20, ba
     that meets in one of n baskets counts n times, which gives the same counts on average.
 
     Each pair of a buyer counts 1 / (m - 1) for m products. If people bought at random, some more and some less, two
-    products with a and b buyers would then meet a * b / (all purchases) times.
+    products with a and b buyers would then meet a * b / (all purchases) times. Pairs are counted by the products' numbers.
     """
+    products, _ = materialize(numbered(popular, "product", "id"), "numbered-products")
+    held = _holding(products)
     baskets = (purchases.groupBy("user_id").agg(F.count(F.lit(1)).alias("m")).where("m > 1")
                .withColumn("baskets", F.ceil(F.col("m") / F.lit(basket)).cast("int"))
                .select("user_id", "baskets", (F.col("baskets") / (F.col("m") - 1)).alias("weight")))
-    dealt = purchases.join(baskets, "user_id").withColumn("basket", F.pmod(F.xxhash64("product", "user_id"), F.col("baskets")))
-    one = dealt.select("user_id", "basket", "weight", F.col("product").alias("a"))
-    two = dealt.select("user_id", "basket", F.col("product").alias("b"))
+    dealt = (purchases.join(baskets, "user_id").withColumn("basket", F.pmod(F.xxhash64("product", "user_id"), F.col("baskets")))
+             .join(held(products), "product"))
+    one = dealt.select("user_id", "basket", "weight", F.col("id").alias("a"))
+    two = dealt.select("user_id", "basket", F.col("id").alias("b"))
     both = one.join(two, ["user_id", "basket"]).where("a < b").groupBy("a", "b").agg(F.sum("weight").alias("joint"))
     total = popular.agg(F.sum("buyers").alias("purchases"))
     expected = F.col("one.buyers") * F.col("two.buyers") / F.col("purchases")
     gain = F.log((F.col("joint") + DOUBT) / (expected + DOUBT))
-    known = (both.join(popular.alias("one"), F.col("a") == F.col("one.product")).join(popular.alias("two"), F.col("b") == F.col("two.product"))
+    known = (both.join(held(products).alias("one"), F.col("a") == F.col("one.id")).join(held(products).alias("two"), F.col("b") == F.col("two.id"))
              .join(F.broadcast(total)).select("a", "b", gain.alias("gain")).where("gain > 0"))
-    ways = known.select("gain", F.inline(F.array(F.struct(F.col("a").alias("owned"), F.col("b").alias("product")),
-                                                 F.struct(F.col("b").alias("owned"), F.col("a").alias("product")))))
-    return top_n_per_group(ways, ["owned"], [F.desc("gain"), F.asc("product")], partners)
+    ways = known.select("gain", F.inline(F.array(F.struct(F.col("a").alias("from"), F.col("b").alias("to")),
+                                                 F.struct(F.col("b").alias("from"), F.col("a").alias("to")))))
+    best = top_n_per_group(ways, ["from"], [F.desc("gain"), F.asc("to")], partners)
+    names = [products.select(F.col("id").alias(number), F.col("product").alias(name)) for number, name in (("from", "owned"), ("to", "product"))]
+    return best.join(names[0], "from").join(names[1], "to").select("owned", "product", "gain")
+
+
+def _holding(products: DataFrame):
+    """What marks a table of one row per product to be held by every task, if there are few products."""
+    return F.broadcast if products.count() <= FEW_PRODUCTS else lambda table: table
 
 
 def _by_buyers(popular: DataFrame) -> DataFrame:
-    """(place, product): products from the most bought one, place 1, downwards; equal ones in a fixed mixed order."""
-    rows = popular.select("product", F.struct((-F.col("buyers")).alias("less"), F.xxhash64("product").alias("mix"), "product").alias("order"),
-                          F.lit(1).alias("one"))
+    """(place, product, buyers): products from the most bought one, place 1, downwards; equal ones in a fixed mixed order."""
+    rows = popular.select("product", "buyers", F.lit(1).alias("one"),
+                          F.struct((-F.col("buyers")).alias("less"), F.xxhash64("product").alias("mix"), "product").alias("order"))
     block = F.struct("order.less", F.shiftright("order.mix", 54).alias("part"))
-    return with_total_before(rows, [], "order", block, "one", "before").select((F.col("before") + 1).cast("int").alias("place"), "product")
+    return with_total_before(rows, [], "order", block, "one", "before").select(
+        (F.col("before") + 1).cast("int").alias("place"), "product", "buyers")
 
 
 def recommend(purchases: DataFrame, k: int = 5, pairs: DataFrame | None = None) -> DataFrame:
@@ -63,19 +76,38 @@ def recommend(purchases: DataFrame, k: int = 5, pairs: DataFrame | None = None)
 
     Without ``pairs``, the most bought products are offered. Fewer than ``k`` come only where fewer are left. A buyer
     of m products is sure to find k new ones among the m + k most bought, so no more than these are looked at.
+
+    A buyer's purchases are brought together once, with places for product names. All offers to the buyer are made and
+    weighed there, so they are never moved.
     """
     check_positive(k, "K")
     popular, _ = materialize(purchases.groupBy("product").agg(F.count(F.lit(1)).alias("buyers")), "product-buyers")
-    owned = purchases.groupBy("user_id").agg(F.count(F.lit(1)).cast("int").alias("owned"))
-    ranked = _by_buyers(popular)
-    offers = (owned.select("user_id", F.explode(F.sequence(F.lit(1), F.col("owned") + k)).alias("place"))
-              .join(ranked, "place").select("user_id", "product", F.lit(0.0).alias("gain")))
+    products, _ = materialize(numbered(_by_buyers(popular), "product", "by_name"), "product-places")
+    held = _holding(products)
+    places = products.select("product", "place")
+    tasks = 8 + purchases.count() // TASK_PURCHASES
+    nth = F.row_number().over(Window.partitionBy("user_id").orderBy("place"))
+    owned = (purchases.join(held(places), "product").select("user_id", "place").repartition(tasks, "user_id").withColumn("nth", nth))
+
+    def offer(place: Column, bought: bool, gain: Column) -> Column:
+        return F.struct(place.alias("offer"), F.lit(bought).alias("bought"), gain.alias("gain"))
+
+    # the n-th purchase brings in place n + k, the first one also all before
+    most_bought = F.sequence(F.when(F.col("nth") == 1, 1).otherwise(F.col("nth") + k), F.col("nth") + k)
+    offers = [F.array(offer(F.col("place"), True, F.lit(0.0))), F.transform(most_bought, lambda p: offer(p, False, F.lit(0.0)))]
     if pairs is not None:
-        near = purchases.select("user_id", F.col("product").alias("owned")).join(pairs, "owned").select("user_id", "product", "gain")
-        offers = offers.unionByName(near)
-    new = (offers.groupBy("user_id", "product").agg(F.sum("gain").alias("gain")).join(purchases, ["user_id", "product"], "left_anti")
-           .join(popular, "product").select("user_id", "product", (F.log("buyers") + F.col("gain")).alias("score")))
-    return top_n_per_group(new, ["user_id"], [F.desc("score"), F.asc("product")], k, "rank").select("user_id", "rank", "product", "score")
+        near = (pairs.join(held(places), "product").withColumnRenamed("place", "near").drop("product")
+                .join(held(places), F.col("owned") == F.col("product"))
+                .groupBy("place").agg(F.collect_list(offer(F.col("near"), False, F.col("gain"))).alias("partners")))
+        owned = owned.join(held(near), "place", "left")
+        offers.append(F.coalesce("partners", F.array()))
+    new = (owned.select("user_id", F.inline(F.concat(*offers))).groupBy("user_id", "offer")
+           .agg(F.sum("gain").alias("gain"), F.bool_or("bought").alias("bought")).where("NOT bought")
+           .join(held(products.select(F.col("place").alias("offer"), "buyers", "by_name")), "offer")
+           .select("user_id", "offer", "by_name", (F.log("buyers") + F.col("gain")).alias("score")))
+    best = top_n_per_group(new, ["user_id"], [F.desc("score"), F.asc("by_name")], k, "rank")
+    return (best.join(held(products.select(F.col("place").alias("offer"), "product")), "offer")
+            .select("user_id", "rank", "product", "score"))
 
 
 def hit_rates(purchases: DataFrame, k: int = 5) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -13,6 +14,7 @@ from batchwise.operators import activity, phrases, recommend
 from batchwise.operators.running import with_total_before
 from batchwise.operators.traffic import subscriber_sessions
 from batchwise.sources.versions import read_latest
+from tests.test_plans import plan_of
 
 MINUTE = 60_000
 
@@ -101,6 +103,16 @@ def test_offers_are_new_and_follow_taste(spark):
     assert recommend.recommend(purchases.limit(0), 5).collect() == []
 
 
+def test_offers_stay_where_their_buyer_is(spark):
+    """Each purchase gives some twenty offers, so only the purchases may be moved."""
+    purchases = spark.createDataFrame([(u, f"p{(u * i) % 11}") for u in range(1, 9) for i in range(6)], "user_id long, product string")
+    pairs = spark.createDataFrame([("p1", "p2", 1.0), ("p2", "p1", 1.0)], "owned string, product string, gain double")
+    offers = recommend.recommend(purchases, 2, pairs)
+    assert offers.count() == 16
+    plan = plan_of(offers)
+    assert "hashpartitioning(user_id" in plan and not re.search(r"hashpartitioning\(user_id#\d+L, [a-z]+#", plan)
+
+
 def test_sessions_end_after_a_longer_pause(spark):
     records = [("1", 0, 1), ("1", 30, 2), ("1", 61, 4), ("1", 61, 4), ("2", 10, 8)]
     table = spark.createDataFrame([(p, m * MINUTE, n, 2 * n) for p, m, n in records], "phone string, ts_ms long, up_bytes long, down_bytes long")
