@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from batchwise.functions.text import drop_one_cr
 from batchwise.operators.friends import shared_friend_pairs
-from batchwise.operators.ranking import check_positive, top_k, top_n_per_group
+from batchwise.operators.ranking import check_positive, numbered, top_k, top_n_per_group
 from batchwise.sources.filesystem import materialize
 
 LINE_COLUMNS = ("order_id", "user_id", "product", "price", "qty", "amount")
@@ -170,13 +170,16 @@ def enrich_orders_as_of(orders: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def products_bought_together(lines: DataFrame) -> DataFrame:
     """(product_a, product_b, orders, orders_a, orders_b): in how many orders two products appear
-    together and singly, product_a before product_b. Very large orders are spread over several tasks."""
+    together and singly, product_a before product_b. Very large orders are spread over several tasks.
+    Pairs are counted by the products' numbers; names come back once they are counted."""
     baskets, _ = materialize(
         lines.where(F.col("product").isNotNull() & F.col("order_id").isNotNull()).select("order_id", "product")
         .distinct(), "baskets")
-    pairs = shared_friend_pairs(baskets.select(F.col("product").alias("person"), F.col("order_id").alias("friend")))
+    single, _ = materialize(numbered(baskets.groupBy("product").agg(F.count(F.lit(1)).alias("n")), "product", "id"),
+                            "products")
+    pairs = shared_friend_pairs(baskets.join(single, "product").select(
+        F.col("id").alias("person"), F.col("order_id").alias("friend")))
     together = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("orders"))
-    single = baskets.groupBy("product").agg(F.count(F.lit(1)).alias("n"))
-    return (together.join(single.select(F.col("product").alias("a"), F.col("n").alias("orders_a")), "a")
-            .join(single.select(F.col("product").alias("b"), F.col("n").alias("orders_b")), "b")
-            .select(F.col("a").alias("product_a"), F.col("b").alias("product_b"), "orders", "orders_a", "orders_b"))
+    one, two = (single.select(F.col("id").alias(c), F.col("product").alias(f"product_{c}"), F.col("n").alias(f"orders_{c}"))
+                for c in "ab")
+    return together.join(one, "a").join(two, "b").select("product_a", "product_b", "orders", "orders_a", "orders_b")
