@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchwise.operators.index import term_frequency
+from batchwise.operators.index import spread, term_frequency
 from batchwise.sources import filesystem
 
 STORED = "word string, doc string, n bigint, delivery int"
@@ -46,7 +46,7 @@ def apply_delivery(spark: SparkSession, table: str, lines: DataFrame | None = No
         documents = documents.unionByName(withdrawn.select("doc").where("doc IS NOT NULL"))
     table = table.rstrip("/")
     number = max(_numbers(spark, table, "delivery", finished=False), default=0) + 1
-    _write(term_frequency(lines), documents, number, f"{table}/delivery={number}")
+    _write(term_frequency(spread(lines)), documents, number, f"{table}/delivery={number}")
 
 
 def read_index(spark: SparkSession, table: str) -> DataFrame:

@@ -9,6 +9,7 @@ import random
 from pyspark.sql import functions as F
 
 from batchwise.operators import accounts, activity, live_index
+from batchwise.operators.index import term_frequency
 
 ACCOUNTS = "user_id long, name string, age int, friend string, updated_at timestamp"
 
@@ -59,6 +60,19 @@ def test_index_passes_over_a_delivery_that_broke_off(spark, scratch):
     assert rows(live_index.read_index(spark, table)) == [("z", "a", 1)]
 
 
+def test_words_of_a_delivery_are_counted_in_tasks_of_bounded_size(spark, scratch, monkeypatch):
+    counted = []
+
+    def count(lines):
+        counted.append(lines.rdd.getNumPartitions())
+        return term_frequency(lines)
+
+    monkeypatch.setattr(live_index, "term_frequency", count)
+    live_index.apply_delivery(spark, scratch + "/index", spark.createDataFrame([("a", "x y"), ("b", "x")], "doc string, line string").coalesce(1))
+    assert counted == [8]
+    assert rows(live_index.read_index(spark, scratch + "/index")) == [("x", "a", 1), ("x", "b", 1), ("y", "a", 1)]
+
+
 def test_history_is_the_same_in_any_order(spark, scratch):
     at = [dt.datetime(2026, 1, d, h) for d in (1, 2, 9) for h in (0, 5)]
     changes = [(1, "a", 1, None, at[0]), (1, "a", 1, None, at[1]), (1, "b", None, "f", at[4]), (1, "b", 2, None, at[4]),

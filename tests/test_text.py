@@ -136,3 +136,11 @@ def test_word_weights(spark):
     want = {("tea", "a"): (3, 3 * math.log(4)), ("cup", "a"): (1, math.log(4 / 3)), ("cup", "b"): (1, math.log(4 / 3)),
             ("cup", "d"): (1, math.log(4 / 3)), ("jam", "d"): (1, math.log(4))}
     assert found == {k: (n, pytest.approx(weight)) for k, (n, weight) in want.items()}
+
+
+def test_lines_are_spread_over_tasks_of_bounded_size(spark):
+    rows = [(f"d{i % 3}", "a b" if i % 2 else None) for i in range(1000)]
+    lines = spark.createDataFrame(rows, "doc string, line string").coalesce(1)
+    dealt = index.spread(lines, 50)
+    assert dealt.rdd.getNumPartitions() == 28
+    assert Counter(map(tuple, dealt.collect())) == Counter(rows)
