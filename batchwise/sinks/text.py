@@ -8,8 +8,12 @@ by accident; ``replace=True`` switches to ``overwrite`` for jobs that are rerun
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+import zlib
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,15 +47,44 @@ def write_labelled_records(df: DataFrame, path: str, layout: str,
 _PART = re.compile(r"^part-(\d+)")
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(shard, at, lines): runs of sorted lines of one shard, compressed, with the place of the first."""
+    for batch in batches:
+        rows = zip(*(column.to_pylist() for column in batch.columns))
+        runs = [(shard, list(run)) for shard, run in groupby(rows, itemgetter(0))]
+        yield pa.RecordBatch.from_arrays([
+            pa.array([shard for shard, _ in runs], pa.int32()), pa.array([run[0][1] for _, run in runs], pa.int64()),
+            pa.array([zlib.compress("\n".join(line for *_, line in run).encode(), 1) for _, run in runs], pa.binary())],
+            ["shard", "at", "lines"])
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(value): the lines of each run as one text, a few runs at a time."""
+    for batch in batches:
+        for lines in batch.column("lines"):
+            yield pa.RecordBatch.from_arrays([pa.array([zlib.decompress(lines.as_py()).decode()], pa.string())], ["value"])
+
+
+def sorted_runs(df: DataFrame, key: str, shards: int, line: Column) -> DataFrame:
+    """(shard, at, lines): the rendered rows of ``df``, sorted by ``key`` inside each shard, in compressed runs of
+    thousands of lines. ``at`` rises along a shard. All tasks share the sorting, however few the shards."""
+    shard = F.pmod(F.hash(key), F.lit(shards)).alias("shard")
+    rows = df.select(shard, F.col(key).alias("key"), F.coalesce(line, F.lit("")).alias("line"))
+    return (rows.repartitionByRange("shard", "key").sortWithinPartitions("shard", "key")
+            .select("shard", F.monotonically_increasing_id().alias("at"), "line")
+            .mapInArrow(_packed, "shard int, at long, lines binary"))
+
+
 def write_sharded(df: DataFrame, path: str, key: str, shards: int = 3,
                   line: Column | None = None, replace: bool = False) -> None:
     """Write exactly ``shards`` text files: rows are hash-partitioned by ``key`` so each key
     lands in one file, and every file is sorted by ``key`` in byte order. ``line`` renders a
-    row (default: the ``value`` column). Shards that received no rows get an empty file."""
+    row (default: the ``value`` column). Shards that received no rows get an empty file.
+
+    The few tasks that write the files only put compressed runs of sorted lines in order."""
     check_positive(shards, "shards")
-    rendered = line if line is not None else F.col("value")
-    laid_out = (df.repartition(shards, key).sortWithinPartitions(key)
-                .select(rendered.alias("value")))
+    runs = sorted_runs(df, key, shards, line if line is not None else F.col("value"))
+    laid_out = runs.repartitionById(shards, "shard").sortWithinPartitions("shard", "at").mapInArrow(_unpacked, "value string")
     laid_out.write.mode(save_mode(replace)).option("lineSep", "\n").text(path)
     fill_missing_shards(df.sparkSession, path, shards)
 

@@ -4,6 +4,7 @@ SequenceFiles, using files written here."""
 from __future__ import annotations
 
 import os
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -109,6 +110,16 @@ def test_write_sharded_exact_files_each_sorted(spark, scratch):
     assert len([f for f in os.listdir(few) if f.startswith("part-")]) == 7
 
 
+def test_few_shards_are_sorted_by_all_tasks(spark):
+    """The tasks that write the files get runs of lines, not single rows."""
+    df = spark.range(60_000).select(F.format_string("k%06d", F.col("id") * 7919 % 60_000).alias("value"))
+    runs = sinks.sorted_runs(df, "value", 3, F.col("value")).orderBy("shard", "at").collect()
+    assert len(runs) < 60 and {r.shard for r in runs} == {0, 1, 2}
+    texts = [[zlib.decompress(r.lines).decode() for r in runs if r.shard == shard] for shard in range(3)]
+    keys = ["\n".join(runs_of_one).split("\n") for runs_of_one in texts]
+    assert all(k == sorted(k) for k in keys) and sorted(sum(keys, [])) == [f"k{i:06d}" for i in range(60_000)]
+
+
 def test_write_by_region_sorted_per_region(spark, scratch):
     rows = [(i % 10, f"{(i * 7919) % 1000:04d}", i, i, 2 * i) for i in range(400)]
     df = spark.createDataFrame(rows, "region_id int, phone string, up long, down long, total long").repartition(6)
