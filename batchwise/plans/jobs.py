@@ -101,7 +101,7 @@ def index_term_count_job(spark: SparkSession, tables_dir: str, out: str | None =
     """First index step: ``word/doc<TAB>n`` term counts in 3 text shards. ``/`` cannot occur
     in a file base name, so splitting the key at its last ``/`` recovers word and doc."""
     out = _out(spark, out, "term-counts")
-    counts = index.term_frequency(corpus(spark, tables_dir))
+    counts = index.term_frequency(index.spread(corpus(spark, tables_dir)))
     keyed = counts.select(index.term_key(TERM_SEPARATOR).alias("key"), "n")
     sinks.write_sharded(keyed, out, "key", 3, line=key_value_line("key", "n"))
     return index.load_postings(read_key_counts(spark, out), separator=TERM_SEPARATOR)
@@ -126,7 +126,7 @@ def index_term_count_seqfile_job(spark: SparkSession, tables_dir: str,
     """First index step, binary variant: term counts stored as a SequenceFile of Text keys
     ``word/doc`` and IntWritable counts; a count beyond 32 bits fails the job."""
     out = _out(spark, out, "term-counts-seq")
-    counts = index.term_frequency(corpus(spark, tables_dir))
+    counts = index.term_frequency(index.spread(corpus(spark, tables_dir)))
     sequence.write_sequence_file(counts.select(index.term_key(TERM_SEPARATOR).alias("key"), "n"), out)
     return index.load_postings(sequence.read_sequence_file(spark, out), separator=TERM_SEPARATOR)
 
