@@ -1,7 +1,8 @@
 """Readers for delimited text written by people or by earlier jobs.
 
 All readers scan a directory with Spark's text source, which skips files whose names start
-with ``_`` or ``.`` and splits the work by file and block across executors.
+with ``_`` or ``.`` and splits the work by file and block across executors. Small files are
+read many to a task.
 """
 
 from __future__ import annotations
@@ -12,16 +13,29 @@ from pyspark.sql import functions as F
 from batchwise.functions.text import split_last
 
 
-def _text(spark: SparkSession, path: str, line_sep: str | None) -> DataFrame:
+SMALL_FILE_BYTES = 128 * 1024
+JOINED_TASKS = 32
+
+
+def _text(spark: SparkSession, path: str, line_sep: str | None, *columns: Column) -> DataFrame:
+    """``columns`` of every line under ``path``. Spark counts each file as 4 MB or more when it deals files out to
+    tasks, so a folder of many small files would be read in tasks of a few kilobytes, each with its own
+    output file later on. Up to ``JOINED_TASKS`` such tasks are therefore joined into one."""
     reader = spark.read.option("lineSep", line_sep) if line_sep else spark.read
-    return reader.text(path)
+    lines = reader.text(path)
+    is_small = F.col("_metadata.file_size") < SMALL_FILE_BYTES
+    small = lines.where(is_small).select(*columns)
+    dealt, least = small.rdd.getNumPartitions(), 4 * spark.sparkContext.defaultParallelism
+    if dealt <= least:
+        return lines.select(*columns)
+    return lines.where(~is_small).select(*columns).union(small.coalesce(max(least, -(-dealt // JOINED_TASKS))))
 
 
 def read_lines(spark: SparkSession, path: str, line_sep: str | None = "\n") -> DataFrame:
     """(line): one row per line of every file under ``path``, without its line end. Repeated
     and empty lines are kept; with the default separator a lone CR stays inside the line. Without a
     separator a line ends at LF, CR or CRLF."""
-    return _text(spark, path, line_sep).select(F.col("value").alias("line"))
+    return _text(spark, path, line_sep, F.col("value").alias("line"))
 
 
 def file_base_name() -> Column:
@@ -34,7 +48,7 @@ def file_base_name() -> Column:
 
 def read_documents(spark: SparkSession, path: str, line_sep: str | None = "\n") -> DataFrame:
     """(doc, line): every line tagged with its file's base name."""
-    return _text(spark, path, line_sep).select(file_base_name().alias("doc"), F.col("value").alias("line"))
+    return _text(spark, path, line_sep, file_base_name().alias("doc"), F.col("value").alias("line"))
 
 
 def _blank_to_null(c: Column) -> Column:
@@ -48,9 +62,8 @@ def read_tagged_tables(spark: SparkSession, path: str, order_prefix: str = "orde
     (kind ``orders``); all other files hold ``user_id,name,age,friend`` lines (kind ``users``).
     Empty fields read as null; a line with the wrong field count fails the job.
     """
-    raw = spark.read.option("lineSep", "\n").text(path).select(
-        file_base_name().startswith(order_prefix).alias("is_order"),
-        F.split(F.col("value"), ",", -1).alias("f"), F.col("value"))
+    raw = _text(spark, path, "\n", file_base_name().startswith(order_prefix).alias("is_order"),
+                F.split(F.col("value"), ",", -1).alias("f"), F.col("value"))
     expected = F.when(F.col("is_order"), F.lit(2)).otherwise(F.lit(4))
     checked = raw.where(F.when(F.size("f") == expected, F.lit(True)).otherwise(
         F.raise_error(F.concat(F.lit("malformed table line: "), F.col("value")))))

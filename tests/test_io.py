@@ -40,6 +40,25 @@ def test_read_documents_keeps_odd_file_names(spark, scratch):
     assert got == sorted([(n, f"first {n}") for n in names] + [(n, "second") for n in names])
 
 
+@pytest.fixture()
+def many_files(spark, scratch):
+    """A folder of 200 small files and a larger one, read while Spark deals out one file to a task."""
+    folder = f"{scratch}/many"
+    for i in range(200):
+        write_file(folder, f"{i}.txt", f"{i}\nlast")
+    write_file(folder, "large.txt", "a longer line\n" * 20_000)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4m")
+    yield folder
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_read_documents_reads_many_small_files_in_a_task(spark, many_files):
+    got = readers.read_documents(spark, many_files)
+    assert got.rdd.getNumPartitions() <= 4 * spark.sparkContext.defaultParallelism + 1
+    want = [(f"{i}.txt", line) for i in range(200) for line in (str(i), "last")] + [("large.txt", "a longer line")] * 20_000
+    assert sorted(map(tuple, got.collect())) == sorted(want)
+
+
 def test_read_tagged_tables(spark, scratch):
     folder = f"{scratch}/join"
     # Made-up orders and accounts for the test.
