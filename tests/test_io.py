@@ -59,6 +59,14 @@ def test_read_documents_reads_many_small_files_in_a_task(spark, many_files):
     assert sorted(map(tuple, got.collect())) == sorted(want)
 
 
+def test_read_lines_reads_many_small_files_in_a_task(spark, many_files):
+    write_file(many_files, "_hidden", "skip\n")
+    got = readers.read_lines(spark, many_files)
+    assert got.rdd.getNumPartitions() <= 4 * spark.sparkContext.defaultParallelism + 1
+    want = [line for i in range(200) for line in (str(i), "last")] + ["a longer line"] * 20_000
+    assert sorted(r.line for r in got.collect()) == sorted(want)
+
+
 def test_read_tagged_tables(spark, scratch):
     folder = f"{scratch}/join"
     # Made-up orders and accounts for the test.
