@@ -1,34 +1,54 @@
 """Readers for delimited text written by people or by earlier jobs.
 
-All readers scan a directory with Spark's text source, which skips files whose names start
-with ``_`` or ``.`` and splits the work by file and block across executors. Small files are
-read many to a task.
+All readers scan a directory with Spark's file sources, which skip files whose names start
+with ``_`` or ``.`` and split the work by file and block across executors. Small files are
+read whole, many to a task.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchwise.functions.text import split_last
+from batchwise.sources import filesystem
 
 
 SMALL_FILE_BYTES = 128 * 1024
 JOINED_TASKS = 32
+BYTE_ORDER_MARK = b"\xef\xbb\xbf"
+
+
+def _whole_file_lines(files: DataFrame, line_sep: str | None) -> DataFrame:
+    """(_metadata, value): the lines of files read whole, cut as Spark's text source cuts them. Bytes are handled as
+    Latin-1 characters meanwhile, so those that are not valid UTF-8 stay as they are."""
+    marked = F.substring("content", 1, 3) == F.lit(BYTE_ORDER_MARK)
+    content = F.when(marked, F.substring("content", 4, SMALL_FILE_BYTES)).otherwise(F.col("content"))
+    end = re.escape(line_sep.encode().decode("latin-1")) if line_sep else "\r\n|\r|\n"
+    cut = files.select("_metadata", F.split(F.decode(content, "ISO-8859-1"), end, -1).alias("parts"))
+    after_last_end = (F.element_at("parts", -1) == "").cast("int")
+    lines = cut.select("_metadata", F.explode(F.slice("parts", F.lit(1), F.size("parts") - after_last_end)).alias("part"))
+    return lines.select("_metadata", F.encode("part", "ISO-8859-1").cast("string").alias("value"))
 
 
 def _text(spark: SparkSession, path: str, line_sep: str | None, *columns: Column) -> DataFrame:
     """``columns`` of every line under ``path``. Spark counts each file as 4 MB or more when it deals files out to
     tasks, so a folder of many small files would be read in tasks of a few kilobytes, each with its own
-    output file later on. Up to ``JOINED_TASKS`` such tasks are therefore joined into one."""
+    output file later on. Up to ``JOINED_TASKS`` such tasks are therefore joined into one. They read each file whole,
+    since the text source copies all Hadoop settings for every file it opens, which takes longer than reading a small one."""
     reader = spark.read.option("lineSep", line_sep) if line_sep else spark.read
-    lines = reader.text(path)
-    is_small = F.col("_metadata.file_size") < SMALL_FILE_BYTES
-    small = lines.where(is_small).select(*columns)
-    dealt, least = small.rdd.getNumPartitions(), 4 * spark.sparkContext.defaultParallelism
+    files = spark.read.format("binaryFile").load(path)
+    is_packed = F.lower("_metadata.file_name").rlike(filesystem.packed_names(spark))
+    is_small = (F.col("_metadata.file_size") < SMALL_FILE_BYTES) & ~is_packed
+    dealt, least = files.where(is_small).rdd.getNumPartitions(), 4 * spark.sparkContext.defaultParallelism
     if dealt <= least:
-        return lines.select(*columns)
-    return lines.where(~is_small).select(*columns).union(small.coalesce(max(least, -(-dealt // JOINED_TASKS))))
+        return reader.text(path).select(*columns)
+    small = _whole_file_lines(files.where(is_small), line_sep).select(*columns).coalesce(max(least, -(-dealt // JOINED_TASKS)))
+    if files.where(~is_small).rdd.getNumPartitions() == 0:  # saves listing the folder again
+        return small
+    return reader.text(path).where(~is_small).select(*columns).union(small)
 
 
 def read_lines(spark: SparkSession, path: str, line_sep: str | None = "\n") -> DataFrame:

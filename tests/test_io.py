@@ -3,6 +3,7 @@ SequenceFiles, using files written here."""
 
 from __future__ import annotations
 
+import gzip
 import os
 import zlib
 
@@ -67,6 +68,39 @@ def test_read_lines_reads_many_small_files_in_a_task(spark, many_files):
     assert sorted(r.line for r in got.collect()) == sorted(want)
 
 
+def test_small_files_are_read_whole(spark, many_files):
+    plan = readers.read_lines(spark, many_files)._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan binaryFile" in plan
+
+
+def test_a_folder_of_small_files_only_is_listed_once(spark, many_files):
+    os.remove(f"{many_files}/large.txt")
+    got = readers.read_lines(spark, many_files)
+    assert "FileScan text" not in got._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.line for r in got.collect()) == sorted(line for i in range(200) for line in (str(i), "last"))
+
+
+@pytest.mark.parametrize("line_sep", ["\n", None, "||", "é"])
+def test_files_read_whole_give_the_lines_of_the_text_source(spark, many_files, line_sep):
+    # Made up for the test: odd line ends, byte order marks and bytes that are not valid UTF-8.
+    odd = [b"", b"\n", b"\n\n", b"a\n\n", b"\r", b"a\r\nb\rc\n\r", b"\xef\xbb\xbf", b"\xef\xbb\xbf\n", b"\xef\xbb\xbfx\n\xef\xbb\xbfy",
+           b"\xff bad \x80\nok\n", b"\x00\n\xc2\x85z\xe2\x80\xa8q\n", "报告 é\n一".encode(), b"x|||y||"]
+    for i, content in enumerate(odd):
+        with open(f"{many_files}/odd {i}", "wb") as handle:
+            handle.write(content)
+    with gzip.open(f"{many_files}/packed.gz", "wb") as handle:
+        handle.write(b"packed\nlines\n")
+    reader = spark.read.option("lineSep", line_sep) if line_sep else spark.read
+    want = reader.text(many_files).select(readers.file_base_name().alias("doc"), F.col("value").alias("line"))
+    got = readers.read_documents(spark, many_files, line_sep)
+    assert "FileScan binaryFile" in got._jdf.queryExecution().executedPlan().toString()
+
+    def rows(df):
+        return sorted(map(tuple, df.select("doc", F.hex(F.col("line").cast("binary"))).collect()))
+
+    assert rows(got) == rows(want)
+
+
 def test_read_tagged_tables(spark, scratch):
     folder = f"{scratch}/join"
     # Made-up orders and accounts for the test.
