Update stored sessions from those of the batch's own time

Symptom: streaming_subscriber_sessions read, sorted and shuffled every session stored so far in each micro-batch. It also wrote the joined sessions to a scratch table and read that twice to find what had changed.
Evidence: In the last of four micro-batches over 2.5 million records, 1.49 million stored rows were read and shuffled twice to find the 10,000 sessions that new records could touch, and 505,000 joined sessions were written and read back twice.
Fix: Reads of stored sessions skip files and rows outside the time that the new records span; for that, session times are stored in a format that has minimum and maximum values. One full join finds changed and vanished sessions, without a scratch table.
Effect: at 1 GB of input CPU 1230 -> 1173 s, shuffle 5.69 -> 4.39 GB, spill 0.00 -> 0.00 GB, read 6.44 -> 5.34 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 5149 -> 4192 s, shuffle 38.14 -> 26.51 GB, spill 0.00 -> 0.00 GB, read 38.95 -> 32.13 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1413 -> 1098 s, shuffle 4.94 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 5.09 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -10,7 +10,7 @@ file sink, or ``foreachBatch`` writes keyed by batch id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -76,20 +76,30 @@ def subscriber_sessions(records: DataFrame, table: str, checkpoint: str, pause_m
     """
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        runs, _ = materialize(traffic.session_runs(batch), "session-runs")
-        stored = read_before(batch.sparkSession, table, SESSION, batch_id)
+        # Files get the least and largest of a time only in this format; by these, reads skip files of other times.
+        batch.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+        times = Observation()
+        runs, _ = materialize(traffic.session_runs(batch).observe(times, F.min("start").alias("first"), F.max("end").alias("last")),
+                              "session-runs")
+        start, end, pause = F.unix_millis("session_start"), F.unix_millis("session_end"), pause_minutes * 60_000
+        first, last = (F.lit(times.get[name]).cast("bigint") for name in ("first", "last"))
+        # A session never gets shorter, so if a stored row of it lies in this time, the later ones do too.
+        in_time = (F.col("session_end") >= F.timestamp_millis(first - pause)) & (F.col("session_start") <= F.timestamp_millis(last + pause))
+        stored = read_before(batch.sparkSession, table, SESSION, batch_id, in_time)
         if stored is None:
             keyed_batches(table)(traffic.join_runs(runs, pause_minutes), batch_id)
             return
-        start, end, pause = F.unix_millis("session_start"), F.unix_millis("session_end"), pause_minutes * 60_000
         span = runs.groupBy("phone").agg((F.min("start") - pause).alias("low"), (F.max("end") + pause).alias("high"))
         near, _ = materialize(stored.where("records > 0").join(span, "phone").where((end >= F.col("low")) & (start <= F.col("high")))
                               .drop("low", "high"), "near-sessions")
         old = near.select("phone", start.alias("start"), end.alias("end"), "records", "up", "down")
-        now, _ = materialize(traffic.join_runs(old.unionByName(runs), pause_minutes), "joined-sessions")
-        gone = near.join(now, list(SESSION), "left_anti").withColumn("records", F.lit(0).cast("bigint"))
-        changed = now.join(near.select(*SESSION, "records"), [*SESSION, "records"], "left_anti")
-        keyed_batches(table)(changed.unionByName(gone), batch_id)
+        now = traffic.join_runs(old.unionByName(runs), pause_minutes)
+        both = now.alias("now").join(near.alias("old"), list(SESSION), "full")
+        gone = F.col("now.records").isNull()
+        values = [F.when(gone, F.col(f"old.{c}")).otherwise(F.col(f"now.{c}")).alias(c) for c in ("session_end", "up", "down", "total")]
+        changed = (both.where(~F.col("now.records").eqNullSafe(F.col("old.records")))
+                   .select(*SESSION, F.coalesce("now.records", F.lit(0)).alias("records"), *values))
+        keyed_batches(table)(changed, batch_id)
 
     return _start(records.writeStream.foreachBatch(update), checkpoint, trigger)
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchwise.sources import filesystem
@@ -42,8 +42,9 @@ def _batch_ids(spark: SparkSession, root: str) -> list[int]:
     return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("batch_id="))
 
 
-def _merged(spark: SparkSession, root: str, keys: Sequence[str], upto: int | None) -> DataFrame:
-    """Latest row per key from the newest snapshot and the deltas after it, up to ``upto``."""
+def _merged(spark: SparkSession, root: str, keys: Sequence[str], upto: int | None,
+            where: Column | None = None) -> DataFrame:
+    """Latest row per key, among the rows that meet ``where``, from the newest snapshot and the deltas after it, up to ``upto``."""
     since, folder = _latest_snapshot(spark, root) or (None, None)
     parts = []
     if _batch_ids(spark, root):
@@ -59,6 +60,8 @@ def _merged(spark: SparkSession, root: str, keys: Sequence[str], upto: int | Non
     if not parts:
         raise FileNotFoundError(f"no micro-batch has been written under {root}")
     stored = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    if where is not None:
+        stored = stored.where(where)
     values = [c for c in stored.columns if c not in keys and c != "batch_id"]
     latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("v")
     return stored.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
@@ -69,16 +72,19 @@ def read_current(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFra
     return _merged(spark, path.rstrip("/"), keys, None)
 
 
-def read_before(spark: SparkSession, path: str, keys: Sequence[str], batch_id: int) -> DataFrame | None:
+def read_before(spark: SparkSession, path: str, keys: Sequence[str], batch_id: int,
+                where: Column | None = None) -> DataFrame | None:
     """The latest row of each key before micro-batch ``batch_id``, also when that batch is replayed; None before the
-    first. Fails when a snapshot already holds the batch, as its rows can't be taken out again."""
+    first. Fails when a snapshot already holds the batch, as its rows can't be taken out again.
+
+    Only stored rows that meet ``where`` are moved and compared. If a row meets it, the later rows of its key must too."""
     root = path.rstrip("/")
     newest = _latest_snapshot(spark, root)
     if newest and newest[0] >= batch_id:
         raise RuntimeError(f"micro-batch {batch_id} is already part of {newest[1]}")
     if not newest and not any(number < batch_id for number in _batch_ids(spark, root)):
         return None
-    return _merged(spark, root, keys, batch_id - 1)
+    return _merged(spark, root, keys, batch_id - 1, where)
 
 
 def compact(spark: SparkSession, path: str, keys: Sequence[str]) -> str:

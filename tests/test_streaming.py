@@ -4,12 +4,15 @@ the job on the same checkpoint."""
 from __future__ import annotations
 
 import datetime as dt
+import glob
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from batchwise.operators import traffic, words
-from batchwise.streaming import jobs
+from batchwise.sources import filesystem
+from batchwise.streaming import jobs, sinks
 from batchwise.streaming.sinks import read_current
 
 FLOW = ("ts_ms long, phone string, access_point string, ip string, host string, category string, "
@@ -165,6 +168,50 @@ def test_a_replayed_batch_of_sessions_changes_nothing(spark, scratch):
     assert sorted(map(tuple, jobs.read_sessions(spark, f"{scratch}/sessions").collect())) == before
 
 
+def test_sessions_are_updated_from_those_of_the_same_time(spark, scratch, monkeypatch):
+    # made-up records: the second run comes a month later and meets one session of its own time
+    pieces = [[flow_row(0, "135a", 1, 1), flow_row(60 * 24 * 30, "135a", 1, 1)], [flow_row(60 * 24 * 30 + 5, "135a", 2, 2)]]
+    found, stored = [], []
+
+    def read_before(*args):
+        sessions = sinks.read_before(*args)
+        found.append(sessions and [r.session_start for r in sessions.collect()])
+        assert not sessions or "GreaterThanOrEqual(session_end," in sessions._jdf.queryExecution().executedPlan().toString()
+        return sessions
+
+    def materialize(df, label):
+        stored.append(label)
+        return filesystem.materialize(df, label)
+
+    monkeypatch.setattr(jobs, "read_before", read_before)
+    monkeypatch.setattr(jobs, "materialize", materialize)
+    setting = "spark.sql.parquet.outputTimestampType"
+    kept = spark.conf.get(setting)
+    run_in_pieces(spark, scratch, FLOW, pieces, lambda s: jobs.subscriber_sessions(s, f"{scratch}/sessions", f"{scratch}/ckpt"))
+    assert spark.conf.get(setting) == kept
+    assert found == [None, [BASE + dt.timedelta(days=30)]]
+    assert stored == ["session-runs", "session-runs", "near-sessions"]
+    for file in glob.glob(f"{scratch}/sessions/deltas/*/*.parquet"):
+        assert all(pq.read_metadata(file).row_group(0).column(i).statistics.has_min_max for i in (1, 2))
+    assert sorted((r.session_start, r.records) for r in jobs.read_sessions(spark, f"{scratch}/sessions").collect()) == [
+        (BASE, 1), (BASE + dt.timedelta(days=30), 2)]
+
+
+def test_records_without_phone_or_time_meet_no_stored_session(spark, scratch):
+    # made-up records, without a phone, a time or byte counts
+    def without(row, *places):
+        return tuple(None if i in places else value for i, value in enumerate(row))
+
+    pieces = [[without(flow_row(0, "", 1, 1), 1), without(flow_row(0, "135a", 1, 1), 0), without(flow_row(0, "136b", 1, 1), 8, 9)],
+              [without(flow_row(5, "", 2, 2), 1), without(flow_row(5, "135a", 2, 2), 0), without(flow_row(5, "136b", 2, 2), 8)],
+              [without(flow_row(9, "135a", 4, 4), 0)]]
+    run_in_pieces(spark, scratch, FLOW, pieces, lambda s: jobs.subscriber_sessions(s, f"{scratch}/sessions", f"{scratch}/ckpt"))
+    got = jobs.read_sessions(spark, f"{scratch}/sessions").selectExpr(
+        "phone", "minute(session_start)", "minute(session_end)", "records", "up", "down", "total").collect()
+    assert sorted(map(tuple, got), key=str) == [
+        ("135a", None, None, 1, 4, 4, 8), ("136b", 0, 5, 2, None, 2, None), (None, 0, 0, 1, 1, 1, 2), (None, 5, 5, 1, 2, 2, 4)]
+
+
 def test_dropped_rows_count_after_their_reports_are_gone(spark, scratch):
     # made-up events: the third file comes long after its time, six files before the end
     schema = "at timestamp, n int"
